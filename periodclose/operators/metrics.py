@@ -16,7 +16,9 @@ from periodclose.functions.numbers import percent
 from periodclose.functions.time import elapsed_hours
 from periodclose.operators.history import latest_snapshot, slice_history, snapshot_periods
 
-_DONE = F.col("status_group") == config.PROCESSED
+
+def _done():
+    return F.col("status_group") == config.PROCESSED
 
 
 def current_slice(history: DataFrame, products=None, channels=None) -> DataFrame:
@@ -30,7 +32,7 @@ def total_volume(current: DataFrame) -> DataFrame:
 
 def finished_rate(current: DataFrame) -> DataFrame:
     """Processed share of n in percent, two decimals, ties to even; null when empty."""
-    processed = F.sum(F.when(_DONE, F.col("n")).otherwise(0))
+    processed = F.sum(F.when(_done(), F.col("n")).otherwise(0))
     return current.agg(percent(processed, F.sum("n")).alias("rate"))
 
 
@@ -43,7 +45,7 @@ def status_breakdown(current: DataFrame) -> DataFrame:
 
 
 def pending_breakdown(current: DataFrame) -> DataFrame:
-    pending = current.where(~_DONE | F.col("status_group").isNull())
+    pending = current.where(~_done() | F.col("status_group").isNull())
     return pending.groupBy("status_group", "status").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -54,7 +56,7 @@ def volume_series(sliced: DataFrame) -> DataFrame:
 def backlog_series(sliced: DataFrame) -> DataFrame:
     """Per snapshot: backlog (n not yet processed) and volume (all n)."""
     return sliced.groupBy("snapshot_ts").agg(
-        F.sum(F.when(~_DONE, F.col("n")).otherwise(0)).cast("bigint").alias("backlog"),
+        F.sum(F.when(~_done(), F.col("n")).otherwise(0)).cast("bigint").alias("backlog"),
         F.sum("n").cast("bigint").alias("volume"))
 
 
@@ -70,7 +72,7 @@ def slice_kpis(history: DataFrame) -> DataFrame:
     """Volume, processed and finished rate of every (product group, channel) at once."""
     cur = latest_snapshot(history).where(F.col("status_group").isNotNull()
                                          & F.col("product_group").isNotNull())
-    processed = F.sum(F.when(_DONE, F.col("n")).otherwise(0)).cast("bigint")
+    processed = F.sum(F.when(_done(), F.col("n")).otherwise(0)).cast("bigint")
     out = cur.groupBy("product_group", "channel").agg(
         F.sum("n").cast("bigint").alias("volume"), processed.alias("processed"))
     return out.withColumn("finished_rate", percent("processed", "volume"))
@@ -190,7 +192,7 @@ def period_close_summary(history: DataFrame, cal: DataFrame) -> DataFrame:
     sliced = slice_history(history)
     at_ts = sliced.groupBy("snapshot_ts").agg(
         F.sum("n").cast("bigint").alias("volume"),
-        F.sum(F.when(_DONE, F.col("n")).otherwise(0)).cast("bigint").alias("processed"))
+        F.sum(F.when(_done(), F.col("n")).otherwise(0)).cast("bigint").alias("processed"))
     out = per_period.join(at_ts, per_period["last_snapshot"] == at_ts["snapshot_ts"], "left")
     return out.select(
         "period", "snapshots", "first_snapshot", "last_snapshot",

@@ -115,19 +115,35 @@ def nonlife_contract_minimums(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("contract_id").agg(*[F.min(d).alias(d) for d in DATES])
 
 
+def eligible_allocation_keys(allocations: DataFrame) -> DataFrame:
+    """(proposal_id, receipt_id, booked_at) of allocations that count as premium."""
+    return (allocations.where(eligible_allocation_filter() & F.col("proposal_id").isNotNull())
+            .select("proposal_id", "receipt_id", "booked_at"))
+
+
+def eligible_receipt_minimums(receipts: DataFrame) -> DataFrame:
+    """Per eligible receipt id: minimum paid and received date.  Repeated and
+    re-posted receipts collapse here, before any join."""
+    return (receipts.where(eligible_receipt_filter())
+            .groupBy("receipt_id")
+            .agg(F.min("paid_at").alias("paid_at"), F.min("received_at").alias("received_at")))
+
+
+def pair_minimums(allocation_keys: DataFrame, receipt_minimums: DataFrame) -> DataFrame:
+    """Per proposal over matched (allocation, receipt) pairs: minimum receipt paid
+    and received date and minimum allocation booking date."""
+    pairs = allocation_keys.join(receipt_minimums, "receipt_id")
+    return pairs.groupBy("proposal_id").agg(*[F.min(d).alias(d) for d in DATES])
+
+
 def life_proposal_minimums(allocations: DataFrame, receipts: DataFrame,
                            proposal_ids: DataFrame | None = None) -> DataFrame:
     """Per proposal, over eligible allocation and receipt pairs: minimum receipt
     paid and received date and minimum allocation booking date."""
-    alloc = (allocations.where(eligible_allocation_filter() & F.col("proposal_id").isNotNull())
-             .select("proposal_id", "receipt_id", "booked_at"))
+    alloc = eligible_allocation_keys(allocations)
     if proposal_ids is not None:
         alloc = alloc.join(proposal_ids.select("proposal_id"), "proposal_id", "left_semi")
-    rec = (receipts.where(eligible_receipt_filter())
-           .groupBy("receipt_id")
-           .agg(F.min("paid_at").alias("paid_at"), F.min("received_at").alias("received_at")))
-    pairs = alloc.join(rec, "receipt_id")
-    return pairs.groupBy("proposal_id").agg(*[F.min(d).alias(d) for d in DATES])
+    return pair_minimums(alloc, eligible_receipt_minimums(receipts))
 
 
 def first_nonlife_premium(routing: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from periodclose import config, schemas
 from periodclose.functions.numbers import strict_mean
@@ -52,19 +52,30 @@ def period_snapshot(proposals: DataFrame, cal: DataFrame, first_premium: DataFra
     return snapshot_columns(rows, snapshot_hour(as_timestamp(as_of)))
 
 
+def _age(latest_close) -> Column:
+    return F.when(F.col("arrival_period") < latest_close, F.lit(config.EARLIER)) \
+        .otherwise(F.lit(config.CURRENT))
+
+
 def add_arrival_age(snapshot: DataFrame) -> DataFrame:
     """'Korabbi' when the arrival period is before the snapshot's greatest close
     period, else 'Aktualis' (also when nothing in the snapshot has closed).
 
-    The greatest close period is one row per snapshot, bounded by the number of
-    snapshot instants, and is broadcast back, so a snapshot's rows never meet
-    in one task.
+    A period snapshot holds one snapshot time, so the greatest close period is
+    a scalar subquery, evaluated once; the snapshot's rows never meet in one task.
     """
-    latest_close = snapshot.groupBy("snapshot_ts").agg(F.max("close_period").alias("_m"))
-    joined = snapshot.join(F.broadcast(latest_close), "snapshot_ts", "left")
-    age = F.when(F.col("arrival_period") < F.col("_m"), F.lit(config.EARLIER)) \
-        .otherwise(F.lit(config.CURRENT))
-    return joined.withColumn("arrival_age", age).drop("_m")
+    return snapshot.withColumn("arrival_age", _age(snapshot.agg(F.max("close_period")).scalar()))
+
+
+def add_arrival_age_by_snapshot(snapshots: DataFrame) -> DataFrame:
+    """As add_arrival_age for input holding many snapshot times.
+
+    The greatest close period per snapshot has one row per snapshot time,
+    bounded by the instants requested, and is broadcast back.
+    """
+    latest_close = snapshots.groupBy("snapshot_ts").agg(F.max("close_period").alias("_m"))
+    joined = snapshots.join(F.broadcast(latest_close), "snapshot_ts", "left")
+    return joined.withColumn("arrival_age", _age(F.col("_m"))).drop("_m")
 
 
 def add_premium_flag(snapshot: DataFrame) -> DataFrame:

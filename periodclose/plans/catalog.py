@@ -363,3 +363,41 @@ def status_close_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paying_contracts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.paying_contracts_approx(read_one(spark, tables_dir, "nonlife_ledger"))
 
+
+
+# --- streaming ---------------------------------------------------------------
+
+def streaming_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from periodclose.streaming import history_stream
+    root = storage.run_folder(spark, "history_stream")
+    queries = history_stream.start_history_ingest(
+        spark, f"{tables_dir.rstrip('/')}/closing_log*.parquet", f"{root}/history",
+        f"{root}/quarantine", f"{root}/checkpoints")
+    for q in queries:
+        q.awaitTermination()
+    return history_stream.read_ingested_history(spark, f"{root}/history")
+
+
+def streaming_volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from periodclose.streaming import history_stream
+    root = storage.run_folder(spark, "volume_stream")
+    q = history_stream.start_volume_series(
+        spark, f"{tables_dir.rstrip('/')}/closing_log*.parquet", f"{root}/series", f"{root}/checkpoint")
+    q.awaitTermination()
+    return storage.read_current(spark, f"{root}/series")
+
+
+def streaming_first_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from periodclose.streaming import premium_stream
+    base = tables_dir.rstrip("/")
+    root = storage.run_folder(spark, "premium_stream")
+    q = premium_stream.start_first_premium_stream(
+        read_sources(spark, tables_dir), AS_OF, f"{base}/nonlife_ledger*.parquet",
+        f"{base}/life_receipts*.parquet", f"{base}/life_allocations*.parquet", root)
+    q.awaitTermination()
+    return premium_stream.read_first_premium(spark, root)
+
+
+def source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from periodclose.plans.ingest import ingest_sources
+    return ingest_sources(spark, tables_dir, storage.run_folder(spark, "sources"))

@@ -220,6 +220,8 @@ QUERIES = {
     "first_nonlife_premium": NONLIFE,
     "first_life_premium": LIFE,
     "first_premium_refresh": FIRST_PREMIUM,
+    "streaming_first_premium": FIRST_PREMIUM,
+    "first_premium_upsert": FIRST_PREMIUM,
     "first_premium_by_contract": BY_CONTRACT,
     "period_snapshot": SNAPSHOT,
     "arrival_age": f"SELECT proposal_id, arrival_period, arrival_age FROM ({AGED})",
