@@ -5,21 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 # Largest lookup table that is broadcast to every task.  Calendar-derived day
-# tables hold one row per calendar day (about 365 a year), far below it.
+# tables hold one row per calendar day (about 365 a year), far below it; their
+# size follows from the first and last cutoff before they are built.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    Counting runs a small job over ``df``; only use it for lookup tables derived
-    from dimensions.  A larger table is left to the adaptive planner, which
-    joins it by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def empty_like(df: DataFrame) -> DataFrame:
     """No rows, same schema; keeps the plan lazy."""
     return df.where(F.lit(False))

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from periodclose.functions.time import as_timestamp, month_floor
-from periodclose.operators.common import broadcast_if_small
+from periodclose.operators.common import BROADCAST_MAX_ROWS
 
 
 def current_period(cal: DataFrame, as_of) -> DataFrame:
@@ -62,14 +62,21 @@ def _day_table(cal: DataFrame, cutoff: str, smallest_later_label: bool) -> DataF
 
 
 def _assign(df: DataFrame, cal: DataFrame, ts: str, cutoff: str, out: str,
-            smallest_later_label: bool) -> DataFrame:
-    days = broadcast_if_small(_day_table(cal, cutoff, smallest_later_label)
-                              .withColumnRenamed("day", f"_{out}_day")
-                              .withColumnRenamed("label", out))
-    first_cutoff = cal.agg(F.min(cutoff)).scalar()
+              smallest_later_label: bool) -> DataFrame:
+    # One small job over the calendar gives the first and last cutoff: the day
+    # table has one row per day between them, so its size is known before it
+    # is built, and the first cutoff becomes a literal for the clamp below.
+    first_cutoff, last_cutoff = cal.agg(F.min(cutoff), F.max(cutoff)).first()
+    days = (_day_table(cal, cutoff, smallest_later_label)
+            .withColumnRenamed("day", f"_{out}_day")
+            .withColumnRenamed("label", out))
+    if first_cutoff is None:
+        return df.withColumn(out, F.lit(None).cast("date"))
+    if (last_cutoff - first_cutoff).days + 1 <= BROADCAST_MAX_ROWS:
+        days = F.broadcast(days)
     day = F.to_date(F.col(ts))
     # greatest() skips nulls, so guard it: a null time must keep a null period.
-    key = F.when(day.isNotNull(), F.greatest(day, first_cutoff))
+    key = F.when(day.isNotNull(), F.greatest(day, F.lit(first_cutoff)))
     keyed = df.withColumn(f"_{out}_key", key)
     joined = keyed.join(days, keyed[f"_{out}_key"] == days[f"_{out}_day"], "left")
     return joined.drop(f"_{out}_key", f"_{out}_day")

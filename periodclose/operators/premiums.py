@@ -50,6 +50,23 @@ def contract_map(proposal_contracts: DataFrame, proposal_ids: DataFrame | None =
         F.count(F.lit(1)).alias("map_rows"), F.min("contract_id").alias("contract_id"))
 
 
+def look_up_contract(rows: DataFrame, proposal_contracts: DataFrame) -> DataFrame:
+    """``rows`` with ``contract_id`` and ``map_rows`` of their proposal (null
+    when the proposal has no map row); split it with ``split_by_contract``."""
+    return rows.join(contract_map(proposal_contracts, rows), "proposal_id", "left")
+
+
+def split_by_contract(looked_up: DataFrame, proposal_contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows with their single contract, quarantine of ambiguously mapped rows)."""
+    good = (looked_up.where(F.coalesce(F.col("map_rows"), F.lit(0)) <= 1)
+            .withColumn("contract_id", F.when(F.col("map_rows") == 1, F.col("contract_id")))
+            .drop("map_rows"))
+    bad_ids = looked_up.where(F.col("map_rows") >= 2).drop("map_rows", "contract_id")
+    map_rows = proposal_contracts.select("proposal_id", "contract_id").distinct()
+    quarantine = bad_ids.join(map_rows, "proposal_id")
+    return good, quarantine
+
+
 def attach_contract(rows: DataFrame, proposal_contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach the single contract of each row's proposal.
 
@@ -57,15 +74,7 @@ def attach_contract(rows: DataFrame, proposal_contracts: DataFrame) -> tuple[Dat
     contract; a proposal with two or more distinct map rows goes to the
     quarantine with its map rows instead.
     """
-    cmap = contract_map(proposal_contracts, rows)
-    joined = rows.join(cmap, "proposal_id", "left")
-    good = (joined.where(F.coalesce(F.col("map_rows"), F.lit(0)) <= 1)
-            .withColumn("contract_id", F.when(F.col("map_rows") == 1, F.col("contract_id")))
-            .drop("map_rows"))
-    bad_ids = joined.where(F.col("map_rows") >= 2).drop("map_rows", "contract_id")
-    map_rows = proposal_contracts.select("proposal_id", "contract_id").distinct()
-    quarantine = bad_ids.join(map_rows, "proposal_id")
-    return good, quarantine
+    return split_by_contract(look_up_contract(rows, proposal_contracts), proposal_contracts)
 
 
 def cohort_contracts(cohort: DataFrame, proposal_contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,6 +178,14 @@ def union_premiums(nonlife: DataFrame, life: DataFrame, with_route: bool = False
     return nonlife.unionByName(life).distinct()
 
 
+def premiums_of_routing(routing: DataFrame, ledger: DataFrame, allocations: DataFrame,
+                        receipts: DataFrame, with_route: bool = False) -> DataFrame:
+    """First premium dates of routed cohort rows, from both ledgers."""
+    nonlife = first_nonlife_premium(routing, ledger)
+    life = first_life_premium(routing, allocations, receipts)
+    return union_premiums(nonlife, life, with_route)
+
+
 def first_premium(proposals: DataFrame, proposal_contracts: DataFrame, ledger: DataFrame,
                   allocations: DataFrame, receipts: DataFrame, cur: dt.date | None,
                   months: int = config.PREMIUM_LOOKBACK_MONTHS,
@@ -181,6 +198,4 @@ def first_premium(proposals: DataFrame, proposal_contracts: DataFrame, ledger: D
     cohort = premium_cohort(proposals, cur, months)
     with_contract, quarantine = cohort_contracts(cohort, proposal_contracts)
     routing = product_routing(with_contract)
-    nonlife = first_nonlife_premium(routing, ledger)
-    life = first_life_premium(routing, allocations, receipts)
-    return union_premiums(nonlife, life, with_route), quarantine
+    return premiums_of_routing(routing, ledger, allocations, receipts, with_route), quarantine

@@ -16,15 +16,22 @@ from periodclose import config
 from periodclose.functions.text import ascii_fold, channel_category
 from periodclose.operators.periods import current_period_value, with_periods
 from periodclose.operators.premiums import (
-    DATES, attach_contract, life_proposal_minimums, nonlife_contract_minimums,
+    DATES, life_proposal_minimums, look_up_contract, nonlife_contract_minimums, split_by_contract,
 )
 from periodclose.operators.proposals import in_closing_scope, proposals_since
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
 
 
-def contract_scope(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START) -> tuple[DataFrame, DataFrame]:
-    """(in-period proposals since ``start`` with their contract, ambiguous ones)."""
+def contract_scope(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START,
+                   materialized: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(in-period proposals since ``start`` with their contract, ambiguous ones).
+
+    With ``materialized`` the scope is computed once and kept in the shared
+    checkpoint folder: the extract reads it in five places (both ledgers, the
+    rows with and without a contract, and the quarantine), which would
+    otherwise each scan the proposals and look up their periods again.
+    """
     cur = current_period_value(src.calendar, as_of)
     rows = proposals_since(src.proposals, start)
     if cur is None:
@@ -32,7 +39,10 @@ def contract_scope(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START) ->
             {"arrival_period": F.lit(None).cast("date"), "close_period": F.lit(None).cast("date")})
     else:
         rows = in_closing_scope(with_periods(rows, src.calendar), cur)
-    return attach_contract(rows, src.proposal_contracts)
+    looked_up = look_up_contract(rows, src.proposal_contracts)
+    if materialized:
+        looked_up = storage.materialize(looked_up)
+    return split_by_contract(looked_up, src.proposal_contracts)
 
 
 def first_premium_by_contract(scope: DataFrame, src: Sources,
@@ -55,11 +65,12 @@ def premium_label(booked_at: str = "booked_at"):
         .otherwise(F.lit(config.NOT_BOOKED_LABEL))
 
 
-def contract_status(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START) -> tuple[DataFrame, DataFrame]:
+def contract_status(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START,
+                    materialized: bool = False) -> tuple[DataFrame, DataFrame]:
     """(extract, quarantine).  The quarantine names ambiguously mapped proposals
     (``reason`` 'ambiguous_map') and proposals of conflicting contracts
-    ('conflicting_contract')."""
-    scope, ambiguous = contract_scope(src, as_of, start)
+    ('conflicting_contract').  ``materialized`` as for ``contract_scope``."""
+    scope, ambiguous = contract_scope(src, as_of, start, materialized)
     by_contract = first_premium_by_contract(scope, src)
     counted = by_contract.groupBy("contract_id").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.min(d).alias(d) for d in DATES])
@@ -92,7 +103,7 @@ def contract_status(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START) ->
 def write_contract_status(src: Sources, as_of, table_root: str, quarantine_root: str,
                           start: dt.datetime = config.CONTRACT_EXTRACT_START) -> str:
     """Write the extract as a new version of its table (replacing the previous one)."""
-    extract, quarantine = contract_status(src, as_of, start)
+    extract, quarantine = contract_status(src, as_of, start, materialized=True)
     path = storage.write_version(extract, table_root)
     storage.write_version(quarantine, quarantine_root)
     return path

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 from periodclose import schemas
 from periodclose.operators.periods import current_period_value
 from periodclose.operators.premiums import (
-    DATES, cohort_contracts, first_nonlife_premium, first_premium, life_proposal_minimums,
-    premium_cohort, product_routing,
+    DATES, cohort_contracts, first_nonlife_premium, life_proposal_minimums, look_up_contract,
+    premium_cohort, premiums_of_routing, product_routing, split_by_contract,
 )
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
@@ -30,10 +30,18 @@ def published(stored: DataFrame) -> DataFrame:
 def refresh_first_premium(src: Sources, as_of, table_root: str,
                           quarantine_root: str | None = None) -> str:
     """Rebuild the first-premium table for the cohort at ``as_of`` and publish it
-    as a new version; readers switch when the write has committed."""
+    as a new version; readers switch when the write has committed.
+
+    The cohort with its contract lookup is computed once and kept in the
+    shared checkpoint folder: both ledgers' branches, the life key filter and
+    the quarantine read it.
+    """
     cur = current_period_value(src.calendar, as_of)
-    fp, quarantine = first_premium(src.proposals, src.proposal_contracts, src.nonlife_ledger,
-                                   src.life_allocations, src.life_receipts, cur, with_route=True)
+    looked_up = storage.materialize(
+        look_up_contract(premium_cohort(src.proposals, cur), src.proposal_contracts))
+    with_contract, quarantine = split_by_contract(looked_up, src.proposal_contracts)
+    fp = premiums_of_routing(product_routing(with_contract), src.nonlife_ledger,
+                             src.life_allocations, src.life_receipts, with_route=True)
     path = storage.write_version(fp.select(*STORED_COLUMNS), table_root)
     if quarantine_root is not None:
         storage.write_version(quarantine, quarantine_root)

@@ -19,6 +19,7 @@ from periodclose.operators.history import history_write_mode
 from periodclose.operators.periods import assign_current_period, current_period_value
 from periodclose.operators.premiums import first_premium
 from periodclose.operators.snapshot import period_snapshot, snapshot_rollup
+from periodclose.plans.first_premium import published
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
 
@@ -30,16 +31,29 @@ def in_business_hours(as_of: dt.datetime) -> bool:
             and config.RUN_FIRST_HOUR <= as_of.hour <= config.RUN_LAST_HOUR)
 
 
-def snapshot_at(src: Sources, as_of) -> DataFrame:
-    """The period snapshot at ``as_of``, first premiums computed in the same plan."""
+def snapshot_at(src: Sources, as_of, first_premium_root: str | None = None) -> DataFrame:
+    """The period snapshot at ``as_of``.
+
+    With ``first_premium_root`` the snapshot joins the table the daily premium
+    job published there, as the hourly run should: the ledgers, the largest
+    sources, are then read once a day instead of every hour.  Without it (or
+    before the first publication) first premiums are computed in the same
+    plan from the sources.
+    """
     cur = current_period_value(src.calendar, as_of)
-    fp, _ = first_premium(src.proposals, src.proposal_contracts, src.nonlife_ledger,
-                          src.life_allocations, src.life_receipts, cur)
+    fp = None
+    if first_premium_root is not None:
+        stored = storage.read_current(src.proposals.sparkSession, first_premium_root,
+                                      schemas.FIRST_PREMIUM_STORED)
+        fp = None if stored is None else published(stored)
+    if fp is None:
+        fp, _ = first_premium(src.proposals, src.proposal_contracts, src.nonlife_ledger,
+                              src.life_allocations, src.life_receipts, cur)
     return period_snapshot(src.proposals, src.calendar, fp, cur, as_of)
 
 
-def rollup_at(src: Sources, as_of) -> DataFrame:
-    return snapshot_rollup(snapshot_at(src, as_of))
+def rollup_at(src: Sources, as_of, first_premium_root: str | None = None) -> DataFrame:
+    return snapshot_rollup(snapshot_at(src, as_of, first_premium_root))
 
 
 def read_history(spark, history_root: str) -> DataFrame | None:
@@ -58,14 +72,15 @@ def store_history(df: DataFrame, history_root: str, mode: str = "append") -> str
 
 
 def record_snapshot(src: Sources, history_root: str, as_of: dt.datetime,
-                    rule: str = "literal") -> DataFrame:
+                    rule: str = "literal", first_premium_root: str | None = None) -> DataFrame:
     """Roll up the snapshot at ``as_of`` and store it; returns the stored rows.
 
     Outside business hours nothing is stored and no rows are returned.  A
-    missing history is created.
+    missing history is created.  ``first_premium_root`` names the published
+    first-premium table (see ``snapshot_at``).
     """
     spark = src.proposals.sparkSession
-    rollup = rollup_at(src, as_of)
+    rollup = rollup_at(src, as_of, first_premium_root)
     if not in_business_hours(as_of):
         return rollup.limit(0)
     stored = read_history(spark, history_root)

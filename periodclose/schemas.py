@@ -58,6 +58,9 @@ FIRST_PREMIUM = _schema(
     ("proposal_id", _L), ("contract_id", _S), ("paid_at", _TS),
     ("received_at", _TS), ("booked_at", _TS))
 
+# The stored first-premium table also keeps the ledger of each row.
+FIRST_PREMIUM_STORED = T.StructType(FIRST_PREMIUM.fields + [T.StructField("route", _S)])
+
 HISTORY_KEYS = ("snapshot_ts", "product_group", "channel", "status", "status_group",
                 "premium_flag", "arrival_period", "arrival_age", "close_period")
 

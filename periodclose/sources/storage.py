@@ -98,10 +98,9 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
     return reader.load(path)
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's stored tables and streaming checkpoints.
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    It lies under the shared folder the cluster names in ``spark.checkpoint.dir``.
     Only a local session without that setting gets a folder of its own.
     """
     sc = spark.sparkContext
@@ -110,9 +109,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="periodclose-")
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir()
-    return f"{base.rstrip('/')}/{name}-{new_version_id()}"
+    return sc.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's stored tables and streaming checkpoints,
+    under the shared checkpoint folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{new_version_id()}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an intermediate result that several branches of a job read: it is
+    computed once, and a lost executor costs a re-read, not a recomputation
+    from the sources.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def local_path(path: str) -> str:
@@ -120,5 +136,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["committed_versions", "current_version_path", "local_path", "new_version_id",
-           "path_exists", "read_current", "replace_partitions", "run_folder", "write_version"]
+__all__ = ["committed_versions", "current_version_path", "local_path", "materialize",
+           "new_version_id", "path_exists", "read_current", "replace_partitions", "run_folder",
+           "shared_folder", "write_version"]

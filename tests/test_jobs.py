@@ -30,6 +30,26 @@ def test_record_snapshot_twice_keeps_one_copy(spark, data_dir):
     assert stored.agg(F.sum("n")).first()[0] == snapshot_job.snapshot_at(src, DEFAULT_AS_OF).count()
 
 
+def rounded(df):
+    """Rows as comparable text, means to 9 decimals (their summation order varies)."""
+    return sorted(repr(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
+                  for r in df.collect())
+
+
+def test_record_snapshot_from_published_first_premium(spark, data_dir):
+    """The hourly run joining the daily table gives the rows of the inline computation."""
+    src = read_sources(spark, f"{data_dir}/sf0.01")
+    fp_root = fresh("first-premium")
+    inline = snapshot_job.record_snapshot(src, fresh("history"), DEFAULT_AS_OF)
+    # Before the first publication the job falls back to the inline computation.
+    before = snapshot_job.rollup_at(src, DEFAULT_AS_OF, fp_root)
+    assert rounded(before) == rounded(inline)
+    fp_job.refresh_first_premium(src, DEFAULT_AS_OF, fp_root)
+    stored = snapshot_job.record_snapshot(src, fresh("history"), DEFAULT_AS_OF,
+                                          first_premium_root=fp_root)
+    assert rounded(stored) == rounded(inline)
+
+
 def test_record_snapshot_outside_business_hours_stores_nothing(spark, data_dir):
     src = read_sources(spark, f"{data_dir}/sf0.001")
     root = fresh("history")
