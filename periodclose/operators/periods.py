@@ -100,6 +100,29 @@ def assign_current_period(df: DataFrame, cal: DataFrame, ts: str,
     return _assign(df, cal, ts, "close_cutoff", out, False)
 
 
+def register_period_functions(spark, cal: DataFrame) -> None:
+    """Make ``arrival_period_of(ts)`` and ``close_period_of(ts)`` callable from SQL.
+
+    Each is a temporary SQL function over a temporary day -> period view
+    (``arrival_period_days``, ``close_period_days``).  The lookup is an
+    equality on the day, so Spark plans a call as a hash join against the
+    view (broadcast, its size known from the calendar) rather than comparing
+    every time with every cutoff.  Re-registering replaces both.
+    """
+    for cutoff, kind in (("arrival_cutoff", "arrival"), ("close_cutoff", "close")):
+        first_cutoff, last_cutoff = cal.agg(F.min(cutoff), F.max(cutoff)).first()
+        days = _day_table(cal, cutoff, True)
+        if first_cutoff is not None and (last_cutoff - first_cutoff).days + 1 <= BROADCAST_MAX_ROWS:
+            days = F.broadcast(days)
+        days.createOrReplaceTempView(f"{kind}_period_days")
+        # A null time has no period; other days before the first cutoff take its period.
+        clamp = "NULL" if first_cutoff is None else f"greatest(to_date(ts), DATE'{first_cutoff}')"
+        spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {kind}_period_of(ts TIMESTAMP_NTZ)
+            RETURNS DATE
+            RETURN (SELECT max(label) FROM {kind}_period_days
+                    WHERE day = CASE WHEN ts IS NOT NULL THEN {clamp} END)""")
+
+
 def proposal_periods(proposals: DataFrame, cal: DataFrame) -> DataFrame:
     """Arrival and close period of each distinct (proposal_id, arrived_at, closed_at)."""
     keys = proposals.select("proposal_id", "arrived_at", "closed_at").distinct()

@@ -63,6 +63,15 @@ def proposal_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
                     read_one(spark, tables_dir, "cutoff_calendar"))
 
 
+def proposal_periods_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """proposal_periods written in SQL with the registered period functions."""
+    _p.register_period_functions(spark, read_one(spark, tables_dir, "cutoff_calendar"))
+    return spark.sql("""SELECT proposal_id, arrived_at, closed_at,
+        arrival_period_of(arrived_at) AS arrival_period, close_period_of(closed_at) AS close_period
+        FROM (SELECT DISTINCT proposal_id, arrived_at, closed_at FROM {proposals})""",
+                     proposals=read_one(spark, tables_dir, "proposals"))
+
+
 def ascii_fold_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proposals.ascii_fold_values(read_one(spark, tables_dir, "proposals"))
 

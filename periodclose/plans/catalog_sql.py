@@ -205,6 +205,7 @@ PERIOD_ARRIVALS = f"""SELECT arrival_period, {fold('product_group')} AS product_
 QUERIES = {
     "current_period": CURRENT_PERIOD,
     "proposal_periods": PROPOSAL_PERIODS,
+    "proposal_periods_sql": PROPOSAL_PERIODS,
     "ascii_fold_values": ASCII_FOLD_VALUES,
     "normalize_proposals": NORMALIZE_PROPOSALS,
     "channel_category": CHANNEL_CATEGORY,

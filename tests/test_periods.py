@@ -3,6 +3,7 @@ import random
 
 from periodclose.operators.periods import (
     assign_arrival_period, assign_close_period, assign_current_period, current_period,
+    register_period_functions,
 )
 from periodclose.operators.snapshot import snapshot_members
 
@@ -84,6 +85,27 @@ def test_lookup_matches_brute_force_on_random_calendars(spark):
             assert r.close_period == brute(rows, 2, r.closed_at)
 
 
+def test_sql_period_functions_match_brute_force(spark):
+    rnd = random.Random(11)
+    for k in range(4):
+        rows = []
+        for _ in range(rnd.randint(1, 6)):
+            p = D(2021, rnd.randint(1, 12), 1)
+            a = D(2021, 1, 1) + dt.timedelta(days=rnd.randint(0, 300))
+            c = None if rnd.random() < 0.2 else a + dt.timedelta(days=rnd.randint(-3, 10))
+            rows.append((p, a, c))
+        if k == 0:
+            rows = [(p, a, None) for p, a, _ in rows]  # no close cutoff at all
+        cal = spark.createDataFrame(rows, CAL_SCHEMA)
+        register_period_functions(spark, cal)
+        stamps = [None] + [T(2020, 12, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 400)) for _ in range(40)]
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(stamps)], "i int, ts timestamp_ntz")
+        out = spark.sql("SELECT ts, arrival_period_of(ts) AS a, close_period_of(ts) AS c FROM {df}", df=df)
+        for r in out.collect():
+            assert r.a == brute(rows, 1, r.ts)
+            assert r.c == brute(rows, 2, r.ts)
+
+
 def test_current_period_per_row_matches_scalar(spark):
     cal = three_months(spark)
     stamps = [T(2018, 4, 3), T(2018, 5, 25, 23), T(2018, 5, 26), T(2018, 6, 30), T(2018, 7, 25), T(2018, 7, 26)]
