@@ -78,12 +78,9 @@ def replace_partitions(df: DataFrame, root: str, partition_by: tuple[str, ...])
     path = current_version_path(spark, root)
     if path is None:
         return write_version(df, root, partition_by=partition_by)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Per-write option: the session's own setting stays as it is for other jobs.
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
     return path
 
 
