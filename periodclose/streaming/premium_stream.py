@@ -1,18 +1,23 @@
 """First premiums kept current while ledger, receipt and allocation rows arrive.
 
 The three sources are read as one stream of tagged rows; ineligible life rows
-are dropped on the way in.  Each micro-batch is merged into three stored
-tables, each a new version per batch:
+are dropped on the way in.  Each micro-batch adds its own minimums to three
+append-only state folders, one ``batch_id=<n>`` partition per batch:
 
 * ``receipts``: per eligible receipt, the minimum paid and received date;
-* ``allocations``: per (proposal, receipt) of eligible allocations, the
-  minimum booking date;
-* ``first_premium``: per (proposal, contract, ledger), the three minimums.
-
-Every merge takes minimums, which ignore order and repeats: late rows still
-lower the dates, nothing is cut off for lateness, and a batch replayed after a
-stop changes nothing.  The static tables give the routing of cohort
-proposals, stored once at start so every batch reads the same routing.
+* ``allocations``: per (proposal, receipt) of eligible allocations of cohort
+  life proposals, the minimum booking date;
+* ``first_premium``: per (proposal, contract, ledger), the three minimums the
+  batch's rows take part in.
+
+Nothing already stored is rewritten, so a batch costs in proportion to its
+own rows plus one scan of the receipt and allocation state (filtered to the
+ids the batch touches).  Readers take the minimum over all partitions.
+Minimums ignore order and repeats: late rows still lower the dates, nothing
+is cut off for lateness, and a batch replayed after a stop replaces its own
+partition with the same rows.  The routing of cohort proposals is stored
+once at start, so every batch reads the same routing; the stream of a new
+period starts in a new folder.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from periodclose.operators.premiums import (
     DATES, eligible_allocation_filter, eligible_receipt_filter, nonlife_contract_minimums,
     pair_minimums,
 )
-from periodclose.plans.first_premium import STORED_COLUMNS, cohort_routing, merge_first_premium
+from periodclose.plans.first_premium import KEYS, STORED_COLUMNS, cohort_routing
 from periodclose.operators.periods import current_period_value
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
@@ -41,9 +46,13 @@ def _tagged(df: DataFrame, kind: str, **cols) -> DataFrame:
 
 
 def premium_row_stream(spark: SparkSession, ledger_path: str, receipts_path: str,
-                       allocations_path: str) -> DataFrame:
+                       allocations_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The three append-only sources as one stream of tagged, eligible rows."""
-    read = lambda path, schema: spark.readStream.schema(schema).parquet(path)
+    def read(path, schema):
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
     ledger = read(ledger_path, schemas.NONLIFE_LEDGER)
     receipts = read(receipts_path, schemas.LIFE_RECEIPTS).where(eligible_receipt_filter())
     allocs = read(allocations_path, schemas.LIFE_ALLOCATIONS).where(
@@ -57,65 +66,84 @@ def premium_row_stream(spark: SparkSession, ledger_path: str, receipts_path: str
                                  receipt_id=c("receipt_id"), booked_at=c("booked_at"))))
 
 
-def _merge_min(old: DataFrame | None, new: DataFrame, keys, values) -> DataFrame:
-    both = new if old is None else old.select(*keys, *values).unionByName(new.select(*keys, *values))
-    return both.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
+RECEIPT_STATE = "receipt_id bigint, paid_at timestamp_ntz, received_at timestamp_ntz, batch_id long"
+ALLOCATION_STATE = "proposal_id bigint, receipt_id bigint, booked_at timestamp_ntz, batch_id long"
+PREMIUM_STATE = ("proposal_id bigint, contract_id string, paid_at timestamp_ntz, "
+                 "received_at timestamp_ntz, booked_at timestamp_ntz, route string, batch_id long")
 
 
-def apply_batch(batch: DataFrame, routing: DataFrame, root: str) -> None:
-    """Merge one micro-batch into the stored state (see the module docstring)."""
+def _append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Store ``df`` as the partition of ``batch_id``, replacing it on a replay."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(folder))
+
+
+def _state(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    if not storage.path_exists(spark, folder):
+        return None
+    return spark.read.schema(schema).parquet(folder).drop("batch_id")
+
+
+def apply_batch(batch: DataFrame, batch_id: int, routing: DataFrame, root: str) -> None:
+    """Add one micro-batch's minimums to the state (see the module docstring)."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
+        life_keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id").distinct()
+        life_ids = life_keys.select("proposal_id").distinct()
         new_ledger = batch.where(F.col("kind") == "ledger")
         new_rec = (batch.where(F.col("kind") == "receipt").groupBy("receipt_id")
                    .agg(F.min("paid_at").alias("paid_at"), F.min("received_at").alias("received_at")))
         new_alloc = (batch.where(F.col("kind") == "allocation")
+                     .join(life_ids, "proposal_id", "left_semi")
                      .groupBy("proposal_id", "receipt_id").agg(F.min("booked_at").alias("booked_at")))
 
-        rec_root, alloc_root, fp_root = f"{root}/receipts", f"{root}/allocations", f"{root}/first_premium"
-        storage.write_version(_merge_min(storage.read_current(spark, rec_root), new_rec,
-                                         ["receipt_id"], ["paid_at", "received_at"]), rec_root)
-        storage.write_version(_merge_min(storage.read_current(spark, alloc_root), new_alloc,
-                                         ["proposal_id", "receipt_id"], ["booked_at"]), alloc_root)
-        all_rec = storage.read_current(spark, rec_root)
-        all_alloc = storage.read_current(spark, alloc_root)
+        rec_dir, alloc_dir, fp_dir = f"{root}/receipts", f"{root}/allocations", f"{root}/first_premium"
+        _append_batch(new_rec, rec_dir, batch_id)
+        _append_batch(new_alloc, alloc_dir, batch_id)
+        all_rec = _state(spark, rec_dir, RECEIPT_STATE)
+        all_alloc = _state(spark, alloc_dir, ALLOCATION_STATE)
 
         nonlife_keys = (routing.where((F.col("route") == "nonlife") & F.col("contract_id").isNotNull())
                         .select("proposal_id", "contract_id").distinct())
         nonlife = (nonlife_keys.join(nonlife_contract_minimums(new_ledger), "contract_id")
                    .withColumn("route", F.lit("nonlife")))
-        life_keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id").distinct()
-        touched = (pair_minimums(new_alloc.join(life_keys.select("proposal_id"), "proposal_id", "left_semi"),
-                                 all_rec)
-                   .unionByName(pair_minimums(all_alloc.join(life_keys.select("proposal_id"),
-                                                             "proposal_id", "left_semi"), new_rec))
+        # Pairs with at least one side in this batch; the stored side is first
+        # cut down to the receipt ids the batch touches.
+        rec_hit = all_rec.join(new_alloc.select("receipt_id").distinct(), "receipt_id", "left_semi")
+        alloc_hit = all_alloc.join(new_rec.select("receipt_id"), "receipt_id", "left_semi")
+        touched = (pair_minimums(new_alloc, rec_hit).unionByName(pair_minimums(alloc_hit, new_rec))
                    .groupBy("proposal_id").agg(*[F.min(d).alias(d) for d in DATES]))
         life = life_keys.join(touched, "proposal_id").withColumn("route", F.lit("life"))
         increment = nonlife.select(*STORED_COLUMNS).unionByName(life.select(*STORED_COLUMNS))
-
-        stored = storage.read_current(spark, fp_root)
-        if stored is None:
-            stored = increment.limit(0)
-        storage.write_version(merge_first_premium(stored, increment, routing), fp_root)
+        _append_batch(increment, fp_dir, batch_id)
     finally:
         batch.unpersist()
 
 
 def start_first_premium_stream(src: Sources, as_of, ledger_path: str, receipts_path: str,
-                               allocations_path: str, root: str, available_now: bool = True):
-    """Store the routing of the cohort at ``as_of`` and start the stream."""
+                               allocations_path: str, root: str, available_now: bool = True,
+                               max_files_per_trigger: int | None = None):
+    """Store the routing of the cohort at ``as_of`` (once per ``root``) and start
+    the stream; a restart with the same ``root`` resumes from its checkpoint."""
     spark = src.proposals.sparkSession
-    cur = current_period_value(src.calendar, as_of)
-    storage.write_version(cohort_routing(src, cur), f"{root}/routing")
     routing = storage.read_current(spark, f"{root}/routing")
-    rows = premium_row_stream(spark, ledger_path, receipts_path, allocations_path)
+    if routing is None:
+        cur = current_period_value(src.calendar, as_of)
+        storage.write_version(cohort_routing(src, cur), f"{root}/routing")
+        routing = storage.read_current(spark, f"{root}/routing")
+    rows = premium_row_stream(spark, ledger_path, receipts_path, allocations_path,
+                              max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (rows.writeStream.foreachBatch(lambda df, bid: apply_batch(df, routing, root))
+    return (rows.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, routing, root))
             .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
 
 
 def read_first_premium(spark: SparkSession, root: str) -> DataFrame | None:
     """The maintained first premiums, five columns, identical rows once."""
-    stored = storage.read_current(spark, f"{root}/first_premium")
-    return None if stored is None else stored.select(*schemas.FIRST_PREMIUM_COLUMNS).distinct()
+    stored = _state(spark, f"{root}/first_premium", PREMIUM_STATE)
+    if stored is None:
+        return None
+    merged = stored.groupBy(*KEYS).agg(*[F.min(d).alias(d) for d in DATES])
+    return merged.select(*schemas.FIRST_PREMIUM_COLUMNS).distinct()
