@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from periodclose import config, schemas
 from periodclose.functions.numbers import strict_mean
@@ -57,14 +57,18 @@ def _age(latest_close) -> Column:
         .otherwise(F.lit(config.CURRENT))
 
 
-def add_arrival_age(snapshot: DataFrame) -> DataFrame:
+def add_arrival_age(snapshot: DataFrame, latest_close: Column | None = None) -> DataFrame:
     """'Korabbi' when the arrival period is before the snapshot's greatest close
     period, else 'Aktualis' (also when nothing in the snapshot has closed).
 
     A period snapshot holds one snapshot time, so the greatest close period is
-    a scalar subquery, evaluated once; the snapshot's rows never meet in one task.
+    a scalar subquery, evaluated once; the snapshot's rows never meet in one
+    task.  ``latest_close`` may give that subquery over a cheaper input with
+    the same close periods, such as the members before premiums are joined.
     """
-    return snapshot.withColumn("arrival_age", _age(snapshot.agg(F.max("close_period")).scalar()))
+    if latest_close is None:
+        latest_close = snapshot.agg(F.max("close_period")).scalar()
+    return snapshot.withColumn("arrival_age", _age(latest_close))
 
 
 def add_arrival_age_by_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -86,11 +90,19 @@ def add_premium_flag(snapshot: DataFrame) -> DataFrame:
 
 
 def snapshot_rollup(snapshot: DataFrame) -> DataFrame:
-    """Count and strict mean turnaround by the nine history keys; nulls are groups."""
-    rows = add_arrival_age(add_premium_flag(snapshot))
-    out = rows.groupBy(*schemas.HISTORY_KEYS).agg(
+    """Count and strict mean turnaround by the nine history keys; nulls are groups.
+
+    Arrival age depends only on the arrival period and the snapshot's greatest
+    close period, both rollup keys, so it is added after grouping: the
+    greatest close period per snapshot is taken over the snapshot's rollup
+    rows (one per key combination, bounded by the key values, not by the
+    number of proposals).  The snapshot is computed once, in one plan.
+    """
+    keys = [k for k in schemas.HISTORY_KEYS if k != "arrival_age"]
+    rolled = add_premium_flag(snapshot).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), strict_mean("turnaround_days").alias("avg_turnaround"))
-    return out.select(*schemas.HISTORY_COLUMNS)
+    latest_close = F.max("close_period").over(Window.partitionBy("snapshot_ts"))
+    return rolled.withColumn("arrival_age", _age(latest_close)).select(*schemas.HISTORY_COLUMNS)
 
 
 def order_by_arrival(snapshot: DataFrame) -> DataFrame:

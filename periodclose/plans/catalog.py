@@ -16,7 +16,7 @@ from periodclose import config, schemas
 from periodclose.operators import analytics, checks, history, metrics, premiums, proposals
 from periodclose.operators.periods import current_period_value, proposal_periods as _periods
 from periodclose.operators import periods as _p
-from periodclose.operators.snapshot import add_arrival_age, snapshot_rollup as _rollup
+from periodclose.operators.snapshot import add_arrival_age, snapshot_members, snapshot_rollup as _rollup
 from periodclose.plans import contract_extract, first_premium as fp_job, history_jobs, snapshot_job
 from periodclose.sources import storage
 from periodclose.sources.tables import read_one, read_sources
@@ -183,7 +183,10 @@ def period_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return add_arrival_age(period_snapshot(spark, tables_dir)).select(
+    src = read_sources(spark, tables_dir)
+    members = snapshot_members(src.proposals, src.calendar, current_period_value(src.calendar, AS_OF))
+    latest_close = members.agg(F.max("close_period")).scalar()
+    return add_arrival_age(snapshot_job.snapshot_at(src, AS_OF), latest_close).select(
         "proposal_id", "arrival_period", "arrival_age")
 
 
