@@ -53,6 +53,26 @@ def volume_series(sliced: DataFrame) -> DataFrame:
     return sliced.groupBy("snapshot_ts").agg(F.sum("n").cast("bigint").alias("volume"))
 
 
+def status_shift(history: DataFrame, products=None, channels=None) -> DataFrame:
+    """Volume per status group and status at the latest snapshot and at the one
+    before it, and the change between them: where the backlog moved in the last
+    hour.  Both times are found on the whole history before the selection, as
+    for the current slice; a status present in only one of them counts 0 in the
+    other.  No rows when the history holds fewer than two snapshots.
+    """
+    ts = F.col("snapshot_ts")
+    latest = history.agg(F.max("snapshot_ts")).scalar()
+    previous = history.where(ts < latest).agg(F.max("snapshot_ts")).scalar()
+    both = history.where(previous.isNotNull() & ts.isin(latest, previous))
+    pair = slice_history(both, products, channels)
+    n_at = lambda t: F.coalesce(F.sum(F.when(ts == t, F.col("n"))), F.lit(0)).cast("bigint")
+    out = pair.groupBy("status_group", "status").agg(
+        n_at(previous).alias("n_previous"), n_at(latest).alias("n_latest"))
+    return out.select(latest.alias("snapshot_ts"), previous.alias("previous_ts"), "status_group",
+                      "status", "n_previous", "n_latest",
+                      (F.col("n_latest") - F.col("n_previous")).alias("change"))
+
+
 def backlog_series(sliced: DataFrame) -> DataFrame:
     """Per snapshot: backlog (n not yet processed) and volume (all n)."""
     return sliced.groupBy("snapshot_ts").agg(

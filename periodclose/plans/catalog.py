@@ -304,6 +304,10 @@ def closing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.closing_report(_clean_history(spark, tables_dir)).as_rows()
 
 
+def status_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.status_shift(_clean_history(spark, tables_dir))
+
+
 def slice_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.slice_kpis(_clean_history(spark, tables_dir))
 

@@ -252,6 +252,18 @@ QUERIES = {
         GROUP BY status_group""",
     "pending_breakdown": f"""SELECT status_group, status, CAST(sum(n) AS BIGINT) AS n FROM ({CURRENT_SLICE})
         WHERE status_group <> 'Feldolgozott' GROUP BY status_group, status""",
+    "status_shift": f"""WITH h AS ({CLEAN}),
+        t AS (SELECT max(snapshot_ts) AS latest FROM h),
+        p AS (SELECT max(snapshot_ts) AS prev FROM h, t WHERE snapshot_ts < latest),
+        s AS (SELECT h.*, t.latest, p.prev FROM h, t, p
+              WHERE prev IS NOT NULL AND snapshot_ts IN (latest, prev) AND status_group IS NOT NULL
+                AND product_group IS NOT NULL AND channel IS NOT NULL)
+        SELECT any_value(latest) AS snapshot_ts, any_value(prev) AS previous_ts, status_group, status,
+            CAST(coalesce(sum(CASE WHEN snapshot_ts = prev THEN n END), 0) AS BIGINT) AS n_previous,
+            CAST(coalesce(sum(CASE WHEN snapshot_ts = latest THEN n END), 0) AS BIGINT) AS n_latest,
+            CAST(coalesce(sum(CASE WHEN snapshot_ts = latest THEN n END), 0)
+                 - coalesce(sum(CASE WHEN snapshot_ts = prev THEN n END), 0) AS BIGINT) AS change
+        FROM s GROUP BY status_group, status""",
     "volume_series": f"SELECT snapshot_ts, CAST(sum(n) AS BIGINT) AS volume FROM ({SLICED}) GROUP BY 1",
     "streaming_volume_series": f"SELECT snapshot_ts, CAST(sum(n) AS BIGINT) AS volume FROM ({SLICED}) GROUP BY 1",
     "burn_rate": f"""SELECT snapshot_ts, backlog, volume AS total, backlog / volume AS to_burn_rate

@@ -8,7 +8,7 @@ from periodclose.operators.history import (
 )
 from periodclose.operators.metrics import (
     burn_rate, current_slice, finished_rate, last_refresh, pending_breakdown, status_breakdown,
-    total_volume,
+    status_shift, total_volume,
 )
 
 T = dt.datetime
@@ -93,3 +93,20 @@ def test_write_mode_rules(spark):
     assert per.mode == "overwrite"
     empty = h.where(F.lit(False))
     assert history_write_mode(empty, cal, as_of, "literal").first().mode == "append"
+
+
+def test_status_shift_between_the_two_latest_snapshots(spark):
+    rows = [row("2025-11-17 08:00:00", sg="Fuggo", n=10, st="Vár"),
+            row("2025-11-17 08:00:00", sg="Feldolgozott", n=5),
+            row("2025-11-17 09:00:00", sg="Fuggo", n=7, st="Vár"),
+            row("2025-11-17 09:00:00", sg="Feldolgozott", n=6),
+            row("2025-11-17 09:00:00", sg="Feldolgozott", n=2),
+            row("2025-11-17 09:00:00", sg="Uj", n=1, st="Beerkezett"),
+            row("2025-11-17 07:00:00", sg="Fuggo", n=99, st="Vár")]
+    got = {(r.status_group, r.status): (r.n_previous, r.n_latest, r.change)
+           for r in status_shift(typed(spark, rows)).collect()}
+    assert got[("Fuggo", "Vár")] == (10, 7, -3)
+    assert got[("Feldolgozott", "Kesz")] == (5, 8, 3)
+    assert got[("Uj", "Beerkezett")] == (0, 1, 1)
+    assert len(got) == 3
+    assert status_shift(typed(spark, rows[:2])).count() == 0  # one snapshot only
