@@ -71,17 +71,6 @@ def add_arrival_age(snapshot: DataFrame, latest_close: Column | None = None) ->
     return snapshot.withColumn("arrival_age", _age(latest_close))
 
 
-def add_arrival_age_by_snapshot(snapshots: DataFrame) -> DataFrame:
-    """As add_arrival_age for input holding many snapshot times.
-
-    The greatest close period per snapshot has one row per snapshot time,
-    bounded by the instants requested, and is broadcast back.
-    """
-    latest_close = snapshots.groupBy("snapshot_ts").agg(F.max("close_period").alias("_m"))
-    joined = snapshots.join(F.broadcast(latest_close), "snapshot_ts", "left")
-    return joined.withColumn("arrival_age", _age(F.col("_m"))).drop("_m")
-
-
 def add_premium_flag(snapshot: DataFrame) -> DataFrame:
     """'I' when a booking date exists, else 'N'; the other two dates are ignored."""
     flag = F.when(F.col("booked_at").isNotNull(), F.lit(config.PREMIUM_YES)) \

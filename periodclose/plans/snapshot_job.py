@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from periodclose import config, schemas
 from periodclose.functions.time import as_timestamp, in_run_window, snapshot_hour
+from periodclose.operators.common import BROADCAST_MAX_ROWS
 from periodclose.operators.history import history_write_mode
 from periodclose.operators.periods import assign_current_period, current_period_value
 from periodclose.operators.premiums import first_premium
@@ -127,8 +128,9 @@ def history_backfill(src: Sources, start: dt.datetime, end: dt.datetime,
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], schemas.HISTORY)
-    # Instants are bounded by the requested range, so broadcasting them is safe.
-    stamped = out.join(F.broadcast(instants), "cur")
+    # One instant per hour of the range at most: broadcast when that bound is small.
+    hours = int((end - start).total_seconds() // 3600) + 1
+    stamped = out.join(F.broadcast(instants) if hours <= BROADCAST_MAX_ROWS else instants, "cur")
     return stamped.withColumnRenamed("as_of", "snapshot_ts").select(*schemas.HISTORY_COLUMNS)
 
 
