@@ -72,10 +72,13 @@ def contract_status(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START,
     ('conflicting_contract').  ``materialized`` as for ``contract_scope``."""
     scope, ambiguous = contract_scope(src, as_of, start, materialized)
     by_contract = first_premium_by_contract(scope, src)
+    # Per contract: its number of distinct date rows and their minimums (used
+    # only when there is exactly one).  One row per in-scope contract: when
+    # materialized, the ledgers are aggregated once for extract and quarantine.
     counted = by_contract.groupBy("contract_id").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.min(d).alias(d) for d in DATES])
-    single = counted.where(F.col("_rows") == 1).drop("_rows")
-    conflicting = counted.where(F.col("_rows") > 1).select("contract_id")
+    if materialized:
+        counted = storage.materialize(counted)
 
     rows = scope.select(
         "proposal_id", ascii_fold("product_group").alias("product_group"),
@@ -85,16 +88,14 @@ def contract_status(src: Sources, as_of, start=config.CONTRACT_EXTRACT_START,
     # Rows without a contract skip the join: a shared null key would meet in one task.
     no_contract = rows.where(F.col("contract_id").isNull()).withColumns(
         {d: F.lit(None).cast("timestamp_ntz") for d in DATES})
-    with_contract = rows.where(F.col("contract_id").isNotNull())
-    clean = with_contract.join(conflicting, "contract_id", "left_anti")
-    looked_up = clean.join(single, "contract_id", "left")
+    looked_up = rows.where(F.col("contract_id").isNotNull()).join(counted, "contract_id", "left")
+    single = looked_up.where(F.coalesce(F.col("_rows"), F.lit(0)) <= 1)
     cols = ["proposal_id", "product_group", "channel", "status_group", "status", "arrived_at",
             "closed_at", "arrival_period", "close_period", "contract_id", *DATES]
-    extract = no_contract.select(*cols).unionByName(looked_up.select(*cols))
+    extract = no_contract.select(*cols).unionByName(single.select(*cols))
     extract = extract.withColumn("premium_label", premium_label())
 
-    q_conflict = (with_contract.join(conflicting, "contract_id", "left_semi")
-                  .select("proposal_id", "contract_id")
+    q_conflict = (looked_up.where(F.col("_rows") > 1).select("proposal_id", "contract_id")
                   .withColumn("reason", F.lit("conflicting_contract")))
     q_map = ambiguous.select("proposal_id", "contract_id").withColumn("reason", F.lit("ambiguous_map"))
     return extract, q_map.unionByName(q_conflict).distinct()
