@@ -61,12 +61,18 @@ def _day_table(cal: DataFrame, cutoff: str, smallest_later_label: bool) -> DataF
     return cuts.select(F.explode(F.sequence("first_day", "cutoff")).alias("day"), "label")
 
 
+def _cutoff_bounds(cal: DataFrame, *cutoffs: str) -> dict:
+    """First and last date of each cutoff column, in one small job."""
+    row = cal.agg(*[f(c) for c in cutoffs for f in (F.min, F.max)]).first()
+    return {c: (row[2 * i], row[2 * i + 1]) for i, c in enumerate(cutoffs)}
+
+
 def _assign(df: DataFrame, cal: DataFrame, ts: str, cutoff: str, out: str,
-              smallest_later_label: bool) -> DataFrame:
-    # One small job over the calendar gives the first and last cutoff: the day
-    # table has one row per day between them, so its size is known before it
-    # is built, and the first cutoff becomes a literal for the clamp below.
-    first_cutoff, last_cutoff = cal.agg(F.min(cutoff), F.max(cutoff)).first()
+            smallest_later_label: bool, bounds: tuple | None = None) -> DataFrame:
+    # The first and last cutoff come from one small job over the calendar:
+    # the day table has one row per day between them, so its size is known
+    # before it is built, and the first cutoff becomes a literal for the clamp.
+    first_cutoff, last_cutoff = bounds or _cutoff_bounds(cal, cutoff)[cutoff]
     days = (_day_table(cal, cutoff, smallest_later_label)
             .withColumnRenamed("day", f"_{out}_day")
             .withColumnRenamed("label", out))
@@ -109,8 +115,9 @@ def register_period_functions(spark, cal: DataFrame) -> None:
     view (broadcast, its size known from the calendar) rather than comparing
     every time with every cutoff.  Re-registering replaces both.
     """
+    bounds = _cutoff_bounds(cal, "arrival_cutoff", "close_cutoff")
     for cutoff, kind in (("arrival_cutoff", "arrival"), ("close_cutoff", "close")):
-        first_cutoff, last_cutoff = cal.agg(F.min(cutoff), F.max(cutoff)).first()
+        first_cutoff, last_cutoff = bounds[cutoff]
         days = _day_table(cal, cutoff, True)
         if first_cutoff is not None and (last_cutoff - first_cutoff).days + 1 <= BROADCAST_MAX_ROWS:
             days = F.broadcast(days)
@@ -126,12 +133,15 @@ def register_period_functions(spark, cal: DataFrame) -> None:
 def proposal_periods(proposals: DataFrame, cal: DataFrame) -> DataFrame:
     """Arrival and close period of each distinct (proposal_id, arrived_at, closed_at)."""
     keys = proposals.select("proposal_id", "arrived_at", "closed_at").distinct()
-    return assign_close_period(assign_arrival_period(keys, cal), cal)
+    return with_periods(keys, cal)
 
 
 def with_periods(df: DataFrame, cal: DataFrame) -> DataFrame:
     """Add arrival_period and close_period to proposal rows."""
-    return assign_close_period(assign_arrival_period(df, cal), cal)
+    bounds = _cutoff_bounds(cal, "arrival_cutoff", "close_cutoff")
+    df = _assign(df, cal, "arrived_at", "arrival_cutoff", "arrival_period", True,
+                 bounds["arrival_cutoff"])
+    return _assign(df, cal, "closed_at", "close_cutoff", "close_period", True, bounds["close_cutoff"])
 
 
 def lookback_start(cur: dt.date | None, months: int) -> dt.datetime | None:
