@@ -91,16 +91,22 @@ def unmatched_allocations(allocations: DataFrame, receipts: DataFrame) -> DataFr
 
 
 def status_close_mismatch(proposals: DataFrame) -> DataFrame:
-    """Distinct proposals whose folded status group disagrees with their closing time."""
-    rows = proposals.distinct().withColumn("status_group", ascii_fold("status_group"))
-    done = F.coalesce(F.col("status_group") == config.PROCESSED, F.lit(False))
+    """Distinct proposals whose folded status group disagrees with their closing time.
+
+    The issues of a row depend only on its own columns, so rows without an
+    issue are dropped before the distinct: only the problem rows are shuffled.
+    """
+    status_group = ascii_fold("status_group")
+    done = F.coalesce(status_group == config.PROCESSED, F.lit(False))
     closed = F.col("closed_at").isNotNull()
     issues = F.array_compact(F.array(
         F.when(done & ~closed, F.lit("processed_open")),
         F.when(closed & ~done, F.lit("closed_unprocessed")),
         F.when(F.col("closed_at") < F.col("arrived_at"), F.lit("closed_before_arrival"))))
-    return rows.select("proposal_id", "status_group", "arrived_at", "closed_at",
-                       F.explode(issues).alias("issue"))
+    flagged = proposals.select(*schemas.PROPOSAL_COLUMNS, issues.alias("_issues"))
+    rows = flagged.where(F.size("_issues") > 0).distinct()
+    return rows.select("proposal_id", status_group.alias("status_group"), "arrived_at", "closed_at",
+                       F.explode("_issues").alias("issue"))
 
 
 def calendar_anomalies(cal: DataFrame) -> DataFrame:
