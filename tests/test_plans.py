@@ -1,9 +1,15 @@
 """Plan checks: the end-to-end jobs stay inside the JVM, never build a Cartesian
 product, and push the lookback bound into the Parquet scan."""
 
+import contextlib
+import io
+
 import pytest
 
+from periodclose.config import DEFAULT_AS_OF
 from periodclose.plans import catalog
+from periodclose.plans.contract_extract import contract_status
+from periodclose.sources.tables import read_sources
 
 JOBS = ["first_premium_refresh", "period_snapshot", "snapshot_rollup", "closing_report",
         "contract_status", "first_premium_by_contract"]
@@ -31,3 +37,25 @@ def test_lookback_bound_reaches_the_scan(spark, data_dir):
 def test_period_lookup_is_a_broadcast_join(spark, data_dir):
     text = plan_text(catalog.proposal_periods(spark, f"{data_dir}/sf0.001"))
     assert text.count("BroadcastHashJoin") >= 2
+
+
+def scans_of(df, table):
+    """Parquet scans of ``table`` in the formatted plan, subqueries included."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return sum(1 for line in buf.getvalue().splitlines()
+               if line.startswith("Location:") and f"/{table}.parquet" in line)
+
+
+def test_rollup_scans_no_more_than_its_snapshot(spark, data_dir):
+    """Arrival age is added after grouping: no subquery scans the proposals again."""
+    tables = f"{data_dir}/sf0.001"
+    snapshot = catalog.period_snapshot(spark, tables)
+    rollup = catalog.snapshot_rollup(spark, tables)
+    assert scans_of(rollup, "proposals") == scans_of(snapshot, "proposals")
+
+
+def test_contract_extract_aggregates_the_ledger_once(spark, data_dir):
+    extract, _ = contract_status(read_sources(spark, f"{data_dir}/sf0.001"), DEFAULT_AS_OF)
+    assert scans_of(extract, "nonlife_ledger") == 1
