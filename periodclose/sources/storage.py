@@ -22,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_PREFIX = "v="
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop Path."""
+    return _fs(spark, path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -133,6 +138,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["committed_versions", "current_version_path", "local_path", "materialize",
+__all__ = ["committed_versions", "current_version_path", "filesystem", "local_path", "materialize",
            "new_version_id", "path_exists", "read_current", "replace_partitions", "run_folder",
            "shared_folder", "write_version"]

@@ -13,6 +13,10 @@ append-only state folders, one ``batch_id=<n>`` partition per batch:
 Nothing already stored is rewritten, so a batch costs in proportion to its
 own rows plus one scan of the receipt and allocation state (filtered to the
 ids the batch touches).  Readers take the minimum over all partitions.
+Every ``compact_every`` batches each folder's minimums are also stored as a
+compacted version with one row per key; reads then start from it and skip
+the partitions it covers, so the state read per batch stays in proportion
+to the keys, not to the number of batches.
 Minimums ignore order and repeats: late rows still lower the dates, nothing
 is cut off for lateness, and a batch replayed after a stop replaces its own
 partition with the same rows.  The routing of cohort proposals is stored
@@ -66,6 +70,9 @@ def premium_row_stream(spark: SparkSession, ledger_path: str, receipts_path: str
                                  receipt_id=c("receipt_id"), booked_at=c("booked_at"))))
 
 
+# Every this many micro-batches the state is compacted to one row per key.
+COMPACT_EVERY = 50
+
 RECEIPT_STATE = "receipt_id bigint, paid_at timestamp_ntz, received_at timestamp_ntz, batch_id long"
 ALLOCATION_STATE = "proposal_id bigint, receipt_id bigint, booked_at timestamp_ntz, batch_id long"
 PREMIUM_STATE = ("proposal_id bigint, contract_id string, paid_at timestamp_ntz, "
@@ -79,13 +86,46 @@ def _append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(folder))
 
 
+def _compacted(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """(last batch merged, path) of the newest committed compaction of ``folder``."""
+    base = f"{folder}_base"
+    if not storage.path_exists(spark, base):
+        return None
+    fs, p = storage.filesystem(spark, base)
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("upto="):
+            path = storage.current_version_path(spark, f"{base}/{name}")
+            if path is not None:
+                done.append((int(name[len("upto="):]), path))
+    return max(done) if done else None
+
+
 def _state(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    """The stored rows of ``folder``: the newest compaction plus the batch
+    partitions written after it (older partitions are pruned, not read)."""
     if not storage.path_exists(spark, folder):
         return None
-    return spark.read.schema(schema).parquet(folder).drop("batch_id")
+    parts = spark.read.schema(schema).parquet(folder)
+    compacted = _compacted(spark, folder)
+    if compacted is None:
+        return parts.drop("batch_id")
+    upto, path = compacted
+    newer = parts.where(F.col("batch_id") > upto).drop("batch_id")
+    return spark.read.schema(newer.schema).parquet(path).unionByName(newer)
+
+
+def _compact(spark: SparkSession, folder: str, schema: str, keys, values, batch_id: int) -> None:
+    """Store the minimums of ``folder`` up to ``batch_id``, one row per key, as
+    a new version; later reads start from it.  Nothing is removed."""
+    rows = _state(spark, folder, schema)
+    merged = rows.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
+    storage.write_version(merged, f"{folder}_base/upto={batch_id}")
 
 
-def apply_batch(batch: DataFrame, batch_id: int, routing: DataFrame, root: str) -> None:
+def apply_batch(batch: DataFrame, batch_id: int, routing: DataFrame, root: str,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Add one micro-batch's minimums to the state (see the module docstring)."""
     spark = batch.sparkSession
     batch = batch.persist()
@@ -118,13 +158,19 @@ def apply_batch(batch: DataFrame, batch_id: int, routing: DataFrame, root: str)
         life = life_keys.join(touched, "proposal_id").withColumn("route", F.lit("life"))
         increment = nonlife.select(*STORED_COLUMNS).unionByName(life.select(*STORED_COLUMNS))
         _append_batch(increment, fp_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _compact(spark, rec_dir, RECEIPT_STATE, ["receipt_id"], ["paid_at", "received_at"], batch_id)
+            _compact(spark, alloc_dir, ALLOCATION_STATE, ["proposal_id", "receipt_id"], ["booked_at"],
+                     batch_id)
+            _compact(spark, fp_dir, PREMIUM_STATE, list(KEYS), list(DATES), batch_id)
     finally:
         batch.unpersist()
 
 
 def start_first_premium_stream(src: Sources, as_of, ledger_path: str, receipts_path: str,
                                allocations_path: str, root: str, available_now: bool = True,
-                               max_files_per_trigger: int | None = None):
+                               max_files_per_trigger: int | None = None,
+                               compact_every: int = COMPACT_EVERY):
     """Store the routing of the cohort at ``as_of`` (once per ``root``) and start
     the stream; a restart with the same ``root`` resumes from its checkpoint."""
     spark = src.proposals.sparkSession
@@ -136,7 +182,8 @@ def start_first_premium_stream(src: Sources, as_of, ledger_path: str, receipts_p
     rows = premium_row_stream(spark, ledger_path, receipts_path, allocations_path,
                               max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (rows.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, routing, root))
+    return (rows.writeStream
+            .foreachBatch(lambda df, bid: apply_batch(df, bid, routing, root, compact_every))
             .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
 
 
