@@ -59,3 +59,9 @@ def test_rollup_scans_no_more_than_its_snapshot(spark, data_dir):
 def test_contract_extract_aggregates_the_ledger_once(spark, data_dir):
     extract, _ = contract_status(read_sources(spark, f"{data_dir}/sf0.001"), DEFAULT_AS_OF)
     assert scans_of(extract, "nonlife_ledger") == 1
+
+
+def test_sql_period_functions_plan_as_hash_joins(spark, data_dir):
+    text = plan_text(catalog.proposal_periods_sql(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert text.count("BroadcastHashJoin") >= 2
