@@ -85,9 +85,23 @@ def test_refresh_publishes_a_new_version_and_rerun_is_stable(spark, data_dir):
 
 def test_upsert_twice_equals_full_refresh(spark, data_dir):
     src = read_sources(spark, f"{data_dir}/sf0.001")
+    # A made-up receipt without a payment date but with an early receipt
+    # date, applied to the life cohort proposal of the latest eligible booking.
+    alloc = (src.life_allocations.where("entity_type = 'Premium' AND allocation_status = 'normal' "
+                                        "AND country = 'HU' AND currency = 'HUF'")
+             .orderBy(F.col("booked_at").desc_nulls_last(), "allocation_id").first())
+    rid = src.life_receipts.agg(F.max("receipt_id")).first()[0] + 1
+    aid = src.life_allocations.agg(F.max("allocation_id")).first()[0] + 1
+    receipts = src.life_receipts.unionByName(spark.createDataFrame(
+        [(rid, "x", "propprem", "x", None, dt.datetime(2024, 1, 2), None)], src.life_receipts.schema))
+    allocations = src.life_allocations.unionByName(spark.createDataFrame(
+        [(aid, alloc.proposal_id, rid, None, "Premium", "normal", "HU", "HUF")],
+        src.life_allocations.schema))
+    src = src.__class__(src.proposals, src.calendar, src.proposal_contracts, src.nonlife_ledger,
+                        receipts, allocations)
     cut = F.lit(dt.datetime(2025, 9, 1)).cast("timestamp_ntz")
     is_new = F.col("booked_at").isNull() | (F.col("booked_at") >= cut)
-    rec_new = F.col("paid_at") >= cut
+    rec_new = F.col("paid_at").isNull() | (F.col("paid_at") >= cut)
     earlier = src.__class__(src.proposals, src.calendar, src.proposal_contracts,
                             src.nonlife_ledger.where(~is_new), src.life_receipts.where(~rec_new),
                             src.life_allocations.where(~is_new))
@@ -97,9 +111,10 @@ def test_upsert_twice_equals_full_refresh(spark, data_dir):
         fp_job.upsert_first_premium(src, DEFAULT_AS_OF, root, src.nonlife_ledger.where(is_new),
                                     src.life_allocations.where(is_new), src.life_receipts.where(rec_new))
     fp_job.refresh_first_premium(src, DEFAULT_AS_OF, full)
-    got = sorted(map(tuple, fp_job.published(storage.read_current(spark, root)).collect()))
-    want = sorted(map(tuple, fp_job.published(storage.read_current(spark, full)).collect()))
+    got = sorted(map(tuple, fp_job.published(storage.read_current(spark, root)).collect()), key=repr)
+    want = sorted(map(tuple, fp_job.published(storage.read_current(spark, full)).collect()), key=repr)
     assert got == want
+    assert dt.datetime(2024, 1, 2) in [r[3] for r in want if r[0] == alloc.proposal_id]
 
 
 def test_csv_export_has_one_header_and_round_trips(spark, data_dir):
