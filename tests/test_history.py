@@ -110,3 +110,18 @@ def test_status_shift_between_the_two_latest_snapshots(spark):
     assert got[("Uj", "Beerkezett")] == (0, 1, 1)
     assert len(got) == 3
     assert status_shift(typed(spark, rows[:2])).count() == 0  # one snapshot only
+
+
+def test_status_shift_follows_the_selection(spark):
+    rows = [row("2025-11-17 08:00:00", pg="UTAS", sg="Fuggo", n=4, st="Vár"),
+            row("2025-11-17 08:00:00", pg="VAGYON", sg="Fuggo", n=9, st="Vár"),
+            row("2025-11-17 09:00:00", pg="UTAS", sg="Fuggo", n=1, st="Vár"),
+            row("2025-11-17 09:00:00", pg="UTAS", sg=None, n=50, st="Vár"),
+            row("2025-11-17 10:00:00", pg="VAGYON", sg="Fuggo", n=2, st="Vár")]
+    h = typed(spark, rows)
+    # The two latest times come from the whole history: 10:00 and 09:00, even
+    # though the UTAS selection has no row at 10:00.
+    got = [(r.previous_ts, r.snapshot_ts, r.n_previous, r.n_latest, r.change)
+           for r in status_shift(h, products=["UTAS"]).collect()]
+    assert got == [(T(2025, 11, 17, 9), T(2025, 11, 17, 10), 1, 0, -1)]
+    assert status_shift(h, products=[]).count() == 0
