@@ -113,3 +113,26 @@ def test_null_product_group_gets_no_premium(spark, sources):
     nulls_elsewhere = {r.proposal_id for r in sources.proposals.where(F.col("product_group").isNotNull())
                        .select("proposal_id").collect()}
     assert not ({i for i in ids if i not in nulls_elsewhere} & fp_ids)
+
+
+def test_contract_lookup_matches_brute_force_on_random_maps(spark):
+    import random
+    rnd = random.Random(5)
+    for _ in range(3):
+        mapping = [(rnd.randint(1, 12), rnd.choice([None, "A", "B", "C"])) for _ in range(rnd.randint(0, 25))]
+        mapping += mapping[:3]  # repeated map rows
+        rows = [(p, "KGFB") for p in range(1, 11)]
+        good, quarantine = attach_contract(
+            spark.createDataFrame(rows, "proposal_id bigint, product_group string"),
+            spark.createDataFrame(mapping, "proposal_id bigint, contract_id string"))
+        got_good = sorted((r.proposal_id, r.contract_id) for r in good.collect())
+        got_q = sorted(((r.proposal_id, r.contract_id) for r in quarantine.collect()), key=repr)
+        want_good, want_q = [], []
+        for p, _ in rows:
+            distinct = set(c for q, c in mapping if q == p)
+            if len(distinct) <= 1:
+                want_good.append((p, next(iter(distinct)) if distinct else None))
+            else:
+                want_q += [(p, c) for c in distinct]
+        assert got_good == want_good  # built in proposal order, one row per proposal
+        assert got_q == sorted(want_q, key=repr)
