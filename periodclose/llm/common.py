@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
@@ -25,3 +27,10 @@ def slices(texts, max_chars: int = 2_000_000):
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def numbering(first: int = 0) -> defaultdict[str, int]:
+    """Numbers the words looked up in it from ``first``, in order of appearance."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__ if not first else lambda: len(numbers) + first
+    return numbers

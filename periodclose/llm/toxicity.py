@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from periodclose.llm.common import slices, text_or_empty
+from periodclose.llm.common import numbering, slices, text_or_empty
 from periodclose.llm.gated_network import Adam, GatedNetwork, common_buckets, word_codes
 
 WINDOW, STRIDE = 32, 16
@@ -28,10 +28,10 @@ def windows_of(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct lower-cased words of the texts, all overlapping windows as rows of
     word numbers from 1, padded with 0, and the text number of each window.  A word
     repeated at once counts once, so that repetition does not add up.  A text without words has one empty window."""
-    numbers: dict[str, int] = {}
+    numbers = numbering(1)
     rows, owner = [], []
     for i, text in enumerate(texts):
-        words = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for w in text.lower().split()), np.int32)
+        words = np.array(list(map(numbers.__getitem__, text.lower().split())), np.int32)
         words = words[np.r_[True, words[1:] != words[:-1]][:len(words)]]
         count = max(1, -(-(len(words) - WINDOW) // STRIDE) + 1)
         padded = np.zeros((count - 1) * STRIDE + WINDOW, np.int32)

@@ -18,11 +18,11 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, functions as F
 
-from periodclose.llm.common import slices
+from periodclose.llm.common import numbering, slices
 
 SAMPLES = 128
 RUN_WORDS = 5
-_ROWS = 1 << 14  # of drawn values; a term takes one row by each of two parts of its hash
+_ROWS = 1 << 12  # of drawn values; a term takes one row by each of two parts of its hash
 _TERMS = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,8 +44,8 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 def term_hashes(texts: list[str], run_words: int = RUN_WORDS) -> list[np.ndarray]:
     """Hashes of the runs of words that end at each word of each text."""
-    numbers: dict[str, int] = {}
-    rows = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in t.lower().split()), np.int64) for t in texts]
+    numbers = numbering()
+    rows = [np.array(list(map(numbers.__getitem__, t.lower().split())), np.int64) for t in texts]
     hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in numbers], dtype=np.uint64)
     out = []
     for row in rows:
@@ -64,7 +64,7 @@ def sample_terms(terms: np.ndarray, weights: np.ndarray, samples: int = SAMPLES)
     every = np.arange(samples)
     for start in range(0, len(terms), _TERMS):
         part, weight = terms[start:start + _TERMS], weights[start:start + _TERMS]
-        first, second = (part % np.uint64(_ROWS)).astype(np.int64), (part >> np.uint64(50)).astype(np.int64)
+        first, second = (part % np.uint64(_ROWS)).astype(np.int64), (part >> np.uint64(52)).astype(np.int64)
         value = log_c[second] - at_one[first]  # for weight 1, whose step is 0
         more = np.flatnonzero(weight != 1)
         step = np.floor(np.log(weight[more, None]).astype(np.float32) / r[first[more]] + shift[first[more]])
@@ -83,7 +83,7 @@ def sample_terms(terms: np.ndarray, weights: np.ndarray, samples: int = SAMPLES)
 def fingerprints(texts: list[str], samples: int = SAMPLES) -> list[str]:
     """Hexadecimal fingerprints, four digits a sample; zeros for a text without words."""
     out = []
-    for start, end in slices(texts):
+    for start, end in slices(texts, 500_000):
         for hashes in term_hashes(texts[start:end]):
             terms, counts = np.unique(hashes, return_counts=True)
             out.append(sample_terms(terms, counts, samples).tobytes().hex())
