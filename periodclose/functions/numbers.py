@@ -16,5 +16,7 @@ def strict_mean(c) -> Column:
 
 
 def percent(part, whole, digits: int = 2) -> Column:
-    """100 * part / whole, rounded half to even; null when whole is 0 or null."""
-    return F.bround(F.try_divide(_col(part), _col(whole)) * 100, digits)
+    """100 * part / whole, rounded half to even; null when whole is 0 or null.
+
+    Dividing last keeps ties such as 14.375 exact."""
+    return F.bround(F.try_divide(_col(part) * 100, _col(whole)), digits)

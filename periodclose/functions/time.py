@@ -8,8 +8,8 @@ from pyspark.sql import Column, functions as F
 
 from periodclose.config import RUN_DAYS, RUN_FIRST_HOUR, RUN_LAST_HOUR
 
-_TS_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+_TS_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -26,7 +26,8 @@ def as_timestamp(value: dt.datetime | str | Column) -> Column:
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    # As text: a Python datetime literal would shift with the machine's time zone.
+    return F.lit(value.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 
 def snapshot_hour(ts) -> Column:

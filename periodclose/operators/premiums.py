@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from periodclose import config
 from periodclose.functions.text import ascii_fold
+from periodclose.functions.time import as_timestamp
 from periodclose.operators.common import empty_like
 from periodclose.operators.periods import lookback_start
 
@@ -27,7 +28,7 @@ def premium_cohort(proposals: DataFrame, cur: dt.date | None,
     """Distinct (proposal_id, folded product_group) of arrivals since ``cur`` minus ``months``."""
     if cur is None:
         return empty_like(proposals.select("proposal_id", "product_group"))
-    start = F.lit(lookback_start(cur, months)).cast("timestamp_ntz")
+    start = as_timestamp(lookback_start(cur, months))
     return (proposals.where(F.col("arrived_at") >= start)
             .select("proposal_id", ascii_fold("product_group").alias("product_group"))
             .distinct())
@@ -57,13 +58,13 @@ def look_up_contract(rows: DataFrame, proposal_contracts: DataFrame) -> DataFram
 
 
 def split_by_contract(looked_up: DataFrame, proposal_contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows with their single contract, quarantine of ambiguously mapped rows)."""
+    """(rows with their single contract, distinct map rows of ambiguously mapped proposals)."""
     good = (looked_up.where(F.coalesce(F.col("map_rows"), F.lit(0)) <= 1)
             .withColumn("contract_id", F.when(F.col("map_rows") == 1, F.col("contract_id")))
             .drop("map_rows"))
-    bad_ids = looked_up.where(F.col("map_rows") >= 2).drop("map_rows", "contract_id")
+    ambiguous = looked_up.where(F.col("map_rows") >= 2).select("proposal_id")
     map_rows = proposal_contracts.select("proposal_id", "contract_id").distinct()
-    quarantine = bad_ids.join(map_rows, "proposal_id")
+    quarantine = map_rows.join(ambiguous, "proposal_id", "left_semi")
     return good, quarantine
 
 

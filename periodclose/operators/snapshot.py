@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from periodclose import config, schemas
 from periodclose.functions.numbers import strict_mean
@@ -12,6 +12,7 @@ from periodclose.functions.text import ascii_fold, channel_category
 from periodclose.functions.time import as_timestamp, snapshot_hour
 from periodclose.operators.periods import with_periods
 from periodclose.operators.proposals import in_closing_scope, snapshot_lookback
+from periodclose.sources.storage import materialize
 
 PREMIUM_DATES = ("paid_at", "received_at", "booked_at")
 
@@ -82,16 +83,16 @@ def snapshot_rollup(snapshot: DataFrame) -> DataFrame:
     """Count and strict mean turnaround by the nine history keys; nulls are groups.
 
     Arrival age depends only on the arrival period and the snapshot's greatest
-    close period, both rollup keys, so it is added after grouping: the
-    greatest close period per snapshot is taken over the snapshot's rollup
-    rows (one per key combination, bounded by the key values, not by the
-    number of proposals).  The snapshot is computed once, in one plan.
+    close period, both rollup keys.  So the grouped rows are stored once, the
+    greatest close period is a plain aggregate over them, and the age is added
+    by a join with its one row per snapshot: no task holds a whole rollup.
     """
     keys = [k for k in schemas.HISTORY_KEYS if k != "arrival_age"]
-    rolled = add_premium_flag(snapshot).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), strict_mean("turnaround_days").alias("avg_turnaround"))
-    latest_close = F.max("close_period").over(Window.partitionBy("snapshot_ts"))
-    return rolled.withColumn("arrival_age", _age(latest_close)).select(*schemas.HISTORY_COLUMNS)
+    rolled = materialize(add_premium_flag(snapshot).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), strict_mean("turnaround_days").alias("avg_turnaround")))
+    latest = rolled.groupBy("snapshot_ts").agg(F.max("close_period").alias("latest_close"))
+    return rolled.join(latest, "snapshot_ts").withColumn("arrival_age", _age(F.col("latest_close"))) \
+        .select(*schemas.HISTORY_COLUMNS)
 
 
 def order_by_arrival(snapshot: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def premium_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cohort = premium_cohort(spark, tables_dir)
-    good, _ = premiums.cohort_contracts(cohort, read_one(spark, tables_dir, "proposal_contracts"))
+    good, ambiguous = premiums.cohort_contracts(cohort, read_one(spark, tables_dir, "proposal_contracts"))
+    storage.write_version(ambiguous, f"{storage.run_folder(spark, 'cohort_contracts')}/quarantine")
     return good.select("proposal_id", "product_group", "contract_id")
 
 
@@ -178,10 +179,15 @@ def premium_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- snapshot --------------------------------------------------------------
 
-def period_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_job.snapshot_at(read_sources(spark, tables_dir), AS_OF)
 
 
+def period_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail snapshot as exported, ordered by arrival."""
+    return snapshot_job.export_snapshot(_snapshot(spark, tables_dir), storage.run_folder(spark, "period_snapshot"))
+
+
 def arrival_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_sources(spark, tables_dir)
     members = snapshot_members(src.proposals, src.calendar, current_period_value(src.calendar, AS_OF))
@@ -191,14 +197,14 @@ def arrival_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rollup(period_snapshot(spark, tables_dir))
+    return _rollup(_snapshot(spark, tables_dir))
 
 
 def record_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_sources(spark, tables_dir)
     root = storage.run_folder(spark, "history")
     # The stored history starts as the appended log, typed.
-    snapshot_job.store_history(_typed_log(spark, tables_dir), root, "overwrite")
+    snapshot_job.start_history(_typed_log(spark, tables_dir), root)
     return snapshot_job.record_snapshot(src, root, AS_OF)
 
 
@@ -209,15 +215,15 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_without_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.closed_without_premium(period_snapshot(spark, tables_dir))
+    return analytics.closed_without_premium(_snapshot(spark, tables_dir))
 
 
 def backlog_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.backlog_aging(period_snapshot(spark, tables_dir), AS_OF)
+    return analytics.backlog_aging(_snapshot(spark, tables_dir), AS_OF)
 
 
 def turnaround_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.turnaround_quantiles(period_snapshot(spark, tables_dir))
+    return analytics.turnaround_quantiles(_snapshot(spark, tables_dir))
 
 
 # --- history and dashboard -------------------------------------------------

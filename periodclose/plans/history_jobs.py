@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from periodclose import config, schemas
 from periodclose.operators.history import history_compaction
@@ -15,7 +15,8 @@ def compact_history(log: DataFrame, history_root: str, quarantine_root: str) ->
     """Write the clean history as a new version partitioned by snapshot, and the
     unreadable log rows to a quarantine table.  Returns the history version."""
     clean, quarantine = history_compaction(log)
-    path = storage.write_version(clean.select(*schemas.HISTORY_COLUMNS), history_root,
+    rows = clean.select(*schemas.HISTORY_COLUMNS).hint("rebalance", F.col("snapshot_ts"))
+    path = storage.write_version(rows, history_root,
                                  partition_by=("snapshot_ts",))
     storage.write_version(quarantine, quarantine_root)
     return path
@@ -78,5 +79,28 @@ def _promote_header(spark, tmp_dir: str, target: str) -> None:
 def read_export_lines(spark, version_path: str) -> DataFrame:
     """The export's data lines read back as text fields, quotes removed."""
     reader = spark.read.schema(", ".join(f"{h} string" for h, _ in config.HISTORY_CSV_HEADERS))
-    return reader.option("quote", '"').option("escape", '"') \
+    # A text that no field can be, so that empty texts stay apart from nulls.
+    return reader.option("quote", '"').option("escape", '"').option("multiLine", True) \
+        .option("nullValue", "\0").option("emptyValue", "").option("lineSep", "\n") \
         .csv(f"{version_path.rstrip('/')}/part-*")
+
+
+def import_history_csv(spark, csv_path: str, history_root: str, quarantine_root: str) -> str:
+    """Bring a history file with the dashboard's headers into the typed history.
+
+    ``csv_path`` is one file with a header line, or a folder of an export.
+    Columns are found by header; the field NA is null, and every other text
+    stays as it is.  Lines with an unreadable time go to the quarantine, and
+    equal rows are kept once.  Returns the new history version.
+    """
+    reader = spark.read.option("quote", '"').option("escape", '"').option("multiLine", True) \
+        .option("nullValue", "\0").option("emptyValue", "").option("lineSep", "\n")
+    header_path = f"{csv_path.rstrip('/')}/{HEADER_FILE}"
+    is_export = storage.path_exists(spark, header_path)
+    headers = reader.option("header", True).csv(header_path if is_export else csv_path).columns
+    fields = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    lines = reader.schema(fields).option("header", not is_export).csv(
+        f"{csv_path.rstrip('/')}/part-*" if is_export else csv_path)
+    field = lambda h: F.when(F.col(h) != "NA", F.col(h))
+    return compact_history(lines.select(*[field(h).alias(c) for h, c in config.HISTORY_CSV_HEADERS]),
+                           history_root, quarantine_root)

@@ -1,17 +1,19 @@
 """The hourly snapshot job and the history backfill.
 
-The history is stored partitioned by ``snapshot_ts``.  Recording a snapshot
-replaces only that snapshot's partition (two runs in one hour leave one
-copy); a period rollover in 'overwrite' mode starts a new version holding
-only the new rows.  Both are committed by Spark's job commit, so a stopped
-run leaves the history as before.
+The history is a base version, partitioned by ``snapshot_ts``, and the batches
+recorded since.  A batch holds the rows of one or more snapshots and, written
+last, the list of their times: readers take each snapshot from the newest
+batch that lists it, so a stopped run changes nothing, two runs in one hour
+leave one copy, and an empty snapshot replaces its old rows.  A period rollover
+in 'overwrite' mode starts a new base.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from periodclose import config, schemas
 from periodclose.functions.time import as_timestamp, in_run_window, snapshot_hour
@@ -19,12 +21,13 @@ from periodclose.operators.common import BROADCAST_MAX_ROWS
 from periodclose.operators.history import history_write_mode
 from periodclose.operators.periods import assign_current_period, current_period_value
 from periodclose.operators.premiums import first_premium
-from periodclose.operators.snapshot import period_snapshot, snapshot_rollup
+from periodclose.operators.snapshot import order_by_arrival, period_snapshot, snapshot_rollup
 from periodclose.plans.first_premium import published
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
 
 PARTITION = ("snapshot_ts",)
+_TIMES = T.StructType([T.StructField("snapshot_ts", T.TimestampNTZType())])
 
 
 def in_business_hours(as_of: dt.datetime) -> bool:
@@ -57,19 +60,46 @@ def rollup_at(src: Sources, as_of, first_premium_root: str | None = None) -> Dat
     return snapshot_rollup(snapshot_at(src, as_of, first_premium_root))
 
 
+def _batches(spark, history_root: str, kind: str, schema) -> DataFrame | None:
+    """Rows or times of the batches recorded since the current base, with ``batch``."""
+    path = f"{history_root.rstrip('/')}/recorded/{kind}"
+    if not storage.path_exists(spark, f"{history_root.rstrip('/')}/recorded/times"):
+        return None
+    base = storage.committed_versions(spark, history_root)
+    found = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.StringType())])).parquet(path)
+    return found.where(F.col("batch") > base[-1]) if base else found
+
+
+def recorded_times(spark, history_root: str) -> DataFrame | None:
+    """``snapshot_ts`` of each recorded snapshot, empty ones too, and its newest ``batch``."""
+    times = _batches(spark, history_root, "times", _TIMES)
+    return None if times is None else times.groupBy("snapshot_ts").agg(F.max("batch").alias("batch"))
+
+
 def read_history(spark, history_root: str) -> DataFrame | None:
     """The stored typed history, columns in history order; None if there is none."""
-    df = storage.read_current(spark, history_root, schemas.HISTORY)
-    return None if df is None else df.select(*schemas.HISTORY_COLUMNS)
+    base = storage.read_current(spark, history_root, schemas.HISTORY)
+    newest = recorded_times(spark, history_root)
+    if newest is None:
+        return None if base is None else base.select(*schemas.HISTORY_COLUMNS)
+    rows = _batches(spark, history_root, "rows", schemas.HISTORY).join(newest, ["snapshot_ts", "batch"]) \
+        .select(*schemas.HISTORY_COLUMNS)
+    if base is None:
+        return rows
+    return base.select(*schemas.HISTORY_COLUMNS).join(newest, "snapshot_ts", "left_anti").unionByName(rows)
 
 
-def store_history(df: DataFrame, history_root: str, mode: str = "append") -> str:
-    """'append' replaces the partitions of the snapshots in ``df``; 'overwrite'
-    publishes a new version holding only ``df``."""
-    df = df.select(*schemas.HISTORY_COLUMNS)
-    if mode == "overwrite":
-        return storage.write_version(df, history_root, partition_by=PARTITION)
-    return storage.replace_partitions(df, history_root, PARTITION)
+def start_history(df: DataFrame, history_root: str) -> str:
+    """Publish a new base holding only ``df``; tasks write few files per snapshot."""
+    rows = df.select(*schemas.HISTORY_COLUMNS).hint("rebalance", F.col("snapshot_ts"))
+    return storage.write_version(rows, history_root, partition_by=PARTITION)
+
+
+def store_snapshots(rows: DataFrame, times: DataFrame, history_root: str) -> None:
+    """Record ``rows`` as the whole content of the snapshots in ``times``."""
+    batch, root = storage.new_version_id(), f"{history_root.rstrip('/')}/recorded"
+    rows.select(*schemas.HISTORY_COLUMNS).write.parquet(f"{root}/rows/batch={batch}")
+    times.select("snapshot_ts").coalesce(1).write.parquet(f"{root}/times/batch={batch}")
 
 
 def record_snapshot(src: Sources, history_root: str, as_of: dt.datetime,
@@ -85,15 +115,20 @@ def record_snapshot(src: Sources, history_root: str, as_of: dt.datetime,
     if not in_business_hours(as_of):
         return rollup.limit(0)
     stored = read_history(spark, history_root)
-    if stored is None:
-        mode = "overwrite"
-    else:
-        mode = history_write_mode(stored, src.calendar, as_of, rule).first()["mode"]
-    store_history(rollup, history_root, mode)
     ts = snapshot_hour(as_timestamp(as_of))
+    if stored is not None and history_write_mode(stored, src.calendar, as_of, rule).first()["mode"] == "overwrite":
+        start_history(rollup, history_root)
+    else:
+        store_snapshots(rollup, spark.range(1).select(ts.alias("snapshot_ts")), history_root)
     return read_history(spark, history_root).where(F.col("snapshot_ts") == ts)
 
 
+def export_snapshot(snapshot: DataFrame, export_root: str) -> DataFrame:
+    """Write the snapshot ordered by arrival as a new version, and read it back."""
+    storage.write_version(order_by_arrival(snapshot), export_root)
+    return storage.read_current(snapshot.sparkSession, export_root, schemas.SNAPSHOT)
+
+
 def backfill_instants(spark, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Full hours from ``start`` to ``end`` inclusive inside the run window."""
     first = start.replace(minute=0, second=0, microsecond=0)
@@ -106,41 +141,40 @@ def backfill_instants(spark, start: dt.datetime, end: dt.datetime) -> DataFrame:
 
 
 def history_backfill(src: Sources, start: dt.datetime, end: dt.datetime,
-                     skip: DataFrame | None = None) -> DataFrame:
-    """Rollups for every run-window hour from ``start`` to ``end``, from today's tables.
+                     done: DataFrame | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Rollups for every run-window hour from ``start`` to ``end``, from today's tables,
+    period by period: (rows, their snapshot times).
 
     The snapshot's rows depend on the instant only through its current period,
     so each period in the range is rolled up once and stamped with each of its
-    instants by an equi-join on the period.  ``skip`` names snapshot times
-    already stored.
+    instants by a join on the period.  ``done`` names snapshot times already
+    stored, which are left out.
     """
     spark = src.proposals.sparkSession
     instants = assign_current_period(backfill_instants(spark, start, end), src.calendar,
                                      "as_of", "cur").where(F.col("cur").isNotNull())
-    if skip is not None:
-        instants = instants.join(skip.select(F.col("snapshot_ts").alias("as_of")), "as_of", "left_anti")
+    if done is not None:
+        instants = instants.join(done.select(F.col("snapshot_ts").alias("as_of")), "as_of", "left_anti")
     # One representative instant per period; the range gives a handful of periods.
-    periods = instants.groupBy("cur").agg(F.min("as_of").alias("as_of")).orderBy("cur").collect()
-    out = None
-    for row in periods:
-        part = (rollup_at(src, row["as_of"]).drop("snapshot_ts")
-                .withColumn("cur", F.lit(row["cur"]).cast("date")))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], schemas.HISTORY)
-    # One instant per hour of the range at most: broadcast when that bound is small.
-    hours = int((end - start).total_seconds() // 3600) + 1
-    stamped = out.join(F.broadcast(instants) if hours <= BROADCAST_MAX_ROWS else instants, "cur")
-    return stamped.withColumnRenamed("as_of", "snapshot_ts").select(*schemas.HISTORY_COLUMNS)
+    for row in instants.groupBy("cur").agg(F.min("as_of").alias("as_of")).orderBy("cur").collect():
+        times = instants.where(F.col("cur") == F.lit(row["cur"])).select(F.col("as_of").alias("snapshot_ts"), "cur")
+        rows = rollup_at(src, row["as_of"]).drop("snapshot_ts").withColumn("cur", F.lit(row["cur"]).cast("date"))
+        # One instant per hour of the range at most: broadcast when that bound is small.
+        hours = int((end - start).total_seconds() // 3600) + 1
+        yield rows.join(F.broadcast(times) if hours <= BROADCAST_MAX_ROWS else times, "cur"), times
 
 
 def write_backfill(src: Sources, history_root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Store the backfill, each snapshot its own partition; a rerun after a stop
-    computes only the snapshots still missing.  Returns the range's stored rows."""
+    """Store the backfill, committing each period; a rerun after a stop computes
+    only the snapshots still missing.  Returns the range's stored rows."""
     spark = src.proposals.sparkSession
-    stored = read_history(spark, history_root)
+    stored, recorded = read_history(spark, history_root), recorded_times(spark, history_root)
     done = None if stored is None else stored.select("snapshot_ts").distinct()
-    rows = history_backfill(src, start, end, skip=done)
-    store_history(rows, history_root, "append")
+    if recorded is not None:
+        done = done.union(recorded.select("snapshot_ts"))
+    for rows, times in history_backfill(src, start, end, done):
+        store_snapshots(rows, times, history_root)
     hist = read_history(spark, history_root)
+    if hist is None:
+        return spark.createDataFrame([], schemas.HISTORY)
     return hist.where(F.col("snapshot_ts").between(as_timestamp(start), as_timestamp(end)))
