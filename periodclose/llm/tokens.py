@@ -22,7 +22,7 @@ _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[A-Za-zªµºÀ-ÖØ-öø-ɏ]+|[0-
 _NOT_LATIN = re.compile(r"[^\x00-ɏ]|<\|")  # special tokens begin with <|
 # Byte-level vocabularies write these bytes as the signs from U+0100 on, others as themselves.
 _BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-_KEEP = 1_000_000
+_KEEP = 600_000
 
 
 class WordTokenizer:

@@ -57,7 +57,7 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         out = [1 / (1 + np.exp(-np.clip(self.slope * self.highest(texts[a:b]).astype(float) + self.bias, -30, 30)))
-               for a, b in slices(texts, 1_000_000)]
+               for a, b in slices(texts, 500_000)]
         return np.concatenate(out) if out else np.empty(0)
 
 
