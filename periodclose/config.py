@@ -21,7 +21,6 @@ LIFE_PRODUCT = "ELET"
 # Status group of proposals whose processing is finished.
 PROCESSED = "Feldolgozott"
 # Burn-down class of everything else.
-TO_BURN = "To-Burn"
 
 # Premium flag values: a booked premium exists (I) or not (N).
 PREMIUM_YES = "I"

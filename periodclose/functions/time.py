@@ -35,24 +35,11 @@ def snapshot_hour(ts) -> Column:
     return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
 
 
-def day_floor(ts) -> Column:
-    """Calendar date of a timestamp."""
-    return F.to_date(_col(ts))
-
-
 def month_floor(d) -> Column:
     """First day of the month."""
     return F.trunc(_col(d), "month")
 
 
-def shift_months(d, n: int) -> Column:
-    return F.add_months(_col(d), n)
-
-
-def shift_days(ts, n: int) -> Column:
-    return _col(ts) + F.make_dt_interval(F.lit(n))
-
-
 def parse_timestamp(text) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' (or with 'T' for the blank); anything else is null."""
     text = _col(text)

@@ -5,10 +5,6 @@ A table that is replaced as a whole lives in versions under one root:
 current when Spark's job commit writes its ``_SUCCESS`` marker, so readers see
 the old or the new table, never a partial or empty one.  Versions are never
 deleted here; retention is the operator's decision.
-
-Partitioned tables that grow by one partition at a time (the history) keep
-their partitions in the current version and replace single partitions with
-Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -76,19 +72,6 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet",
     return path
 
 
-def replace_partitions(df: DataFrame, root: str, partition_by: tuple[str, ...]) -> str:
-    """Write ``df`` into the current version, replacing only the partitions it
-    holds; other partitions stay.  Creates the first version if there is none."""
-    spark = df.sparkSession
-    path = current_version_path(spark, root)
-    if path is None:
-        return write_version(df, root, partition_by=partition_by)
-    # Per-write option: the session's own setting stays as it is for other jobs.
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return path
-
-
 def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """The current version of the table at ``root``, or None if it has none."""
     path = current_version_path(spark, root)
@@ -139,5 +122,5 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["committed_versions", "current_version_path", "filesystem", "local_path", "materialize",
-           "new_version_id", "path_exists", "read_current", "replace_partitions", "run_folder",
+           "new_version_id", "path_exists", "read_current", "run_folder",
            "shared_folder", "write_version"]

@@ -133,15 +133,3 @@ def test_csv_export_has_one_header_and_round_trips(spark, data_dir):
     assert back.count() == clean.count()
     assert back.where(F.col("JUTZAR_MEN_IDOSZAK") == "NA").count() == clean.where(
         F.col("close_period").isNull()).count()
-
-
-def test_partition_replacement_leaves_the_session_setting(spark):
-    root = fresh("partitions")
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    storage.replace_partitions(first, root, ("k",))
-    storage.replace_partitions(spark.createDataFrame([(2, "c")], "k int, v string"), root, ("k",))
-    got = sorted(map(tuple, storage.read_current(spark, root).select("k", "v").collect()))
-    assert got == [(1, "a"), (2, "c")]  # only partition k=2 was replaced
-    assert spark.conf.get(key) == before
