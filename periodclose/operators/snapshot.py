@@ -34,15 +34,24 @@ def attach_first_premium(rows: DataFrame, first_premium: DataFrame) -> DataFrame
     return rows.join(fp, "proposal_id", "left")
 
 
+def _state_columns(snapshot_ts: Column) -> list[Column]:
+    """Time, proposal, folded labels and channel category, from member rows."""
+    return [snapshot_ts.alias("snapshot_ts"), F.col("proposal_id"),
+            ascii_fold("product_group").alias("product_group"),
+            channel_category("channel_code").alias("channel"),
+            ascii_fold("status_group").alias("status_group"),
+            ascii_fold("status").alias("status")]
+
+
+def proposal_states(members: DataFrame, as_of) -> DataFrame:
+    """The snapshot without its dates, identical rows once; needs no premium ledger."""
+    return members.select(*_state_columns(snapshot_hour(as_timestamp(as_of)))).distinct()
+
+
 def snapshot_columns(rows: DataFrame, snapshot_ts) -> DataFrame:
     """The 14 snapshot columns from member rows with periods and premium dates."""
     return rows.select(
-        snapshot_ts.alias("snapshot_ts"), "proposal_id",
-        ascii_fold("product_group").alias("product_group"),
-        channel_category("channel_code").alias("channel"),
-        ascii_fold("status_group").alias("status_group"),
-        ascii_fold("status").alias("status"),
-        "turnaround_days", "arrived_at", "closed_at", "arrival_period", "close_period",
+        *_state_columns(snapshot_ts), "turnaround_days", "arrived_at", "closed_at", "arrival_period", "close_period",
         *PREMIUM_DATES)
 
 

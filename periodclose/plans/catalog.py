@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from periodclose import config
-from periodclose.operators import analytics, checks, history, metrics, premiums, proposals
+from periodclose import config, schemas
+from periodclose.operators import analytics, checks, closing, history, metrics, premiums, proposal_history, proposals
 from periodclose.operators.periods import current_period_value, proposal_periods as _periods
 from periodclose.operators import periods as _p
 from periodclose.operators.snapshot import add_arrival_age, snapshot_members, snapshot_rollup as _rollup
@@ -24,6 +24,8 @@ from periodclose.sources.tables import read_one, read_sources
 AS_OF = config.DEFAULT_AS_OF
 BACKFILL_START = dt.datetime(2025, 11, 17, 7, 0, 0)
 BACKFILL_END = dt.datetime(2025, 11, 21, 17, 0, 0)
+CHANGES_START = dt.datetime(2025, 11, 14, 17, 0, 0)
+CHANGES_END = dt.datetime(2025, 11, 21, 17, 0, 0)
 
 
 def _clean_history(spark, tables_dir) -> DataFrame:
@@ -226,6 +228,46 @@ def turnaround_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.turnaround_quantiles(_snapshot(spark, tables_dir))
 
 
+def closing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return closing.closing_forecast(read_one(spark, tables_dir, "proposals"),
+                                    read_one(spark, tables_dir, "cutoff_calendar"), AS_OF)
+
+
+def commission_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = read_sources(spark, tables_dir)
+    cur = current_period_value(src.calendar, AS_OF)
+    return closing.commission_basis(snapshot_members(src.proposals, src.calendar, cur),
+                                    snapshot_job.premiums_at(src, cur))
+
+
+# --- proposal snapshots ----------------------------------------------------
+
+def record_proposal_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = storage.run_folder(spark, "proposal_snapshots")
+    snapshot_job.start_history(read_one(spark, tables_dir, "proposal_snapshots"), root, schemas.PROPOSAL_SNAPSHOTS)
+    return snapshot_job.record_proposal_snapshot(read_sources(spark, tables_dir), root, AS_OF)
+
+
+def proposal_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snapshots = read_one(spark, tables_dir, "proposal_snapshots")
+    root = storage.run_folder(spark, "status_history")
+    storage.write_version(proposal_history.unclear_proposals(snapshots), f"{root}/quarantine")
+    storage.write_version(proposal_history.proposal_status_history(snapshots), f"{root}/table")
+    return storage.read_current(spark, f"{root}/table")
+
+
+def proposal_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changes, unclear = proposal_history.proposal_status_changes(
+        read_one(spark, tables_dir, "proposal_snapshots"), CHANGES_START, CHANGES_END)
+    storage.write_version(unclear, f"{storage.run_folder(spark, 'status_changes')}/quarantine")
+    return changes
+
+
+def status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return proposal_history.status_flow(
+        proposal_history.status_stays(read_one(spark, tables_dir, "proposal_snapshots")))
+
+
 # --- history and dashboard -------------------------------------------------
 
 def load_history_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,6 +169,30 @@ LAGS = f"""SELECT r.route, (epoch_us(r.booked_at) - epoch_us(a.arrived_at)) / 86
     FROM (SELECT *, 'nonlife' AS route FROM ({NONLIFE}) UNION ALL SELECT *, 'life' FROM ({LIFE})) r
     JOIN ({EARLIEST_ARRIVAL}) a ON a.proposal_id = r.proposal_id WHERE r.booked_at IS NOT NULL"""
 
+# Stays by grouping a proposal's snapshots on the number of status changes so far.
+STAYS = """WITH seen AS (SELECT DISTINCT proposal_id, snapshot_ts, status_group, status FROM proposal_snapshots),
+    clear AS (SELECT * FROM seen WHERE proposal_id NOT IN (
+      SELECT proposal_id FROM seen GROUP BY proposal_id, snapshot_ts HAVING count(*) > 1)),
+    marked AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR status_group IS DISTINCT FROM lag(status_group) OVER w
+      OR status IS DISTINCT FROM lag(status) OVER w THEN 1 ELSE 0 END AS starts
+      FROM clear WINDOW w AS (PARTITION BY proposal_id ORDER BY snapshot_ts)),
+    numbered AS (SELECT *, sum(starts) OVER (PARTITION BY proposal_id ORDER BY snapshot_ts) AS stay FROM marked),
+    stays AS (SELECT proposal_id, stay, any_value(status_group) AS status_group, any_value(status) AS status,
+      min(snapshot_ts) AS valid_from, max(snapshot_ts) AS last_seen FROM numbered GROUP BY proposal_id, stay)
+    SELECT s.*, n.valid_from AS valid_to, n.status_group AS next_status_group, n.status AS next_status
+    FROM stays s LEFT JOIN stays n ON n.proposal_id = s.proposal_id AND n.stay = s.stay + 1"""
+
+
+def snapshot_at_or_before(ts: str) -> str:
+    return f"(SELECT max(snapshot_ts) FROM proposal_snapshots WHERE snapshot_ts <= TIMESTAMP '{ts}')"
+
+
+def groups_at(ts: str) -> str:
+    return (f"SELECT proposal_id, min(status_group) AS g, max(snapshot_ts) AS ts, "
+            f"count(DISTINCT coalesce('=' || status_group, '')) AS k FROM proposal_snapshots "
+            f"WHERE snapshot_ts = {snapshot_at_or_before(ts)} GROUP BY proposal_id")
+
+
 # --- the queries ---------------------------------------------------------------
 
 CURRENT_PERIOD = f"""SELECT CAST(date_trunc('month', m) AS DATE) AS current_period, m AS next_close_cutoff
@@ -396,4 +420,45 @@ QUERIES = {
           UNION ALL SELECT p.period, 'out_of_order' FROM per p WHERE EXISTS (
             SELECT 1 FROM per q WHERE q.period < p.period
               AND (q.max_a >= p.min_a OR q.max_c >= p.min_c)))""",
+    "record_proposal_snapshot": f"""SELECT * FROM proposal_snapshots
+        WHERE snapshot_ts <> date_trunc('hour', {AS_OF})
+        UNION ALL SELECT DISTINCT snapshot_ts, proposal_id, product_group, channel, status_group, status
+        FROM ({SNAPSHOT})""",
+    "proposal_status_history": f"""SELECT proposal_id, status_group, status, valid_from, last_seen, valid_to
+        FROM ({STAYS})""",
+    "status_flow": f"""SELECT status_group, status, next_status_group, next_status, count(*) AS moves,
+        count(DISTINCT proposal_id) AS proposals,
+        avg((epoch_us(valid_to) - epoch_us(valid_from)) / 86400000000.0) AS mean_days
+        FROM ({STAYS}) WHERE valid_to IS NOT NULL GROUP BY 1, 2, 3, 4""",
+    "proposal_status_changes": f"""SELECT b.proposal_id, b.ts AS before_ts, a.ts AS after_ts,
+        b.g AS status_group_before, a.g AS status_group_after
+        FROM ({groups_at('2025-11-14 17:00:00')}) b JOIN ({groups_at('2025-11-21 17:00:00')}) a
+          ON a.proposal_id = b.proposal_id
+        WHERE a.k = 1 AND b.k = 1 AND a.g IS DISTINCT FROM b.g""",
+    "commission_basis": f"""SELECT channel_code, {channel('channel_code')} AS channel,
+        count(DISTINCT proposal_id) AS proposals,
+        count(DISTINCT CASE WHEN g = 'Feldolgozott' THEN proposal_id END) AS processed,
+        count(DISTINCT CASE WHEN g = 'Feldolgozott' AND booked_at IS NOT NULL THEN proposal_id END) AS processed_paid,
+        count(DISTINCT CASE WHEN g IS DISTINCT FROM 'Feldolgozott' THEN proposal_id END) AS pending
+        FROM (SELECT s.channel_code, s.proposal_id, {fold('s.status_group')} AS g, f.booked_at
+              FROM ({SCOPE_SNAPSHOT}) s LEFT JOIN ({FIRST_PREMIUM}) f ON f.proposal_id = s.proposal_id)
+        GROUP BY channel_code""",
+    # The chance of each backlog age is the product of 1 - closed / at risk over the days up to the cutoff.
+    "closing_forecast": f"""WITH p AS (SELECT n.*, {arrival_period('n.arrived_at')} AS arrival_period,
+          coalesce(closed_at <= {AS_OF}, false) AS closed FROM ({NORMALIZE_PROPOSALS}) n WHERE arrived_at <= {AS_OF}),
+        aged AS (SELECT *, date_diff('day', CAST(arrived_at AS DATE),
+          CAST(CASE WHEN closed THEN closed_at ELSE {AS_OF} END AS DATE)) AS age FROM p),
+        used AS (SELECT * FROM aged WHERE age >= 0),
+        days AS (SELECT product_group, age, count(*) FILTER (WHERE closed) AS c,
+          count(*) FILTER (WHERE NOT closed AND arrived_at >= {months_before(4)} AND arrival_period <= {CUR}) AS backlog
+          FROM used GROUP BY 1, 2),
+        factors AS (SELECT d.*, 1 - d.c / (SELECT count(*) FROM used u
+          WHERE u.product_group IS NOT DISTINCT FROM d.product_group AND u.age >= d.age) AS f FROM days d),
+        h AS (SELECT date_diff('day', CAST({AS_OF} AS DATE), next_close_cutoff) AS h FROM ({CURRENT_PERIOD})),
+        chances AS (SELECT b.product_group, b.age, b.backlog, 1 - coalesce(product(k.f), 1) AS chance
+          FROM factors b CROSS JOIN h LEFT JOIN factors k ON k.product_group IS NOT DISTINCT FROM b.product_group
+            AND k.age > b.age AND k.age <= b.age + h.h
+          WHERE b.backlog > 0 GROUP BY ALL)
+        SELECT product_group, CAST(sum(backlog) AS BIGINT) AS backlog, sum(backlog * chance) AS expected_closed
+        FROM chances GROUP BY 1""",
 }

@@ -5,7 +5,8 @@ recorded since.  A batch holds the rows of one or more snapshots and, written
 last, the list of their times: readers take each snapshot from the newest
 batch that lists it, so a stopped run changes nothing, two runs in one hour
 leave one copy, and an empty snapshot replaces its old rows.  A period rollover
-in 'overwrite' mode starts a new base.
+in 'overwrite' mode starts a new base.  The proposal snapshots, one row per
+proposal and hour, are stored in the same way.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from periodclose.operators.common import BROADCAST_MAX_ROWS
 from periodclose.operators.history import history_write_mode
 from periodclose.operators.periods import assign_current_period, current_period_value
 from periodclose.operators.premiums import first_premium
-from periodclose.operators.snapshot import order_by_arrival, period_snapshot, snapshot_rollup
+from periodclose.operators.snapshot import (
+    order_by_arrival, period_snapshot, proposal_states, snapshot_members, snapshot_rollup,
+)
 from periodclose.plans.first_premium import published
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
@@ -45,15 +48,18 @@ def snapshot_at(src: Sources, as_of, first_premium_root: str | None = None) -> D
     plan from the sources.
     """
     cur = current_period_value(src.calendar, as_of)
-    fp = None
+    return period_snapshot(src.proposals, src.calendar, premiums_at(src, cur, first_premium_root), cur, as_of)
+
+
+def premiums_at(src: Sources, cur: dt.date | None, first_premium_root: str | None = None) -> DataFrame:
+    """First premiums as published under ``first_premium_root``, else from the sources."""
     if first_premium_root is not None:
         stored = storage.read_current(src.proposals.sparkSession, first_premium_root,
                                       schemas.FIRST_PREMIUM_STORED)
-        fp = None if stored is None else published(stored)
-    if fp is None:
-        fp, _ = first_premium(src.proposals, src.proposal_contracts, src.nonlife_ledger,
-                              src.life_allocations, src.life_receipts, cur)
-    return period_snapshot(src.proposals, src.calendar, fp, cur, as_of)
+        if stored is not None:
+            return published(stored)
+    return first_premium(src.proposals, src.proposal_contracts, src.nonlife_ledger,
+                         src.life_allocations, src.life_receipts, cur)[0]
 
 
 def rollup_at(src: Sources, as_of, first_premium_root: str | None = None) -> DataFrame:
@@ -76,29 +82,30 @@ def recorded_times(spark, history_root: str) -> DataFrame | None:
     return None if times is None else times.groupBy("snapshot_ts").agg(F.max("batch").alias("batch"))
 
 
-def read_history(spark, history_root: str) -> DataFrame | None:
-    """The stored typed history, columns in history order; None if there is none."""
-    base = storage.read_current(spark, history_root, schemas.HISTORY)
+def read_history(spark, history_root: str, schema: T.StructType = schemas.HISTORY) -> DataFrame | None:
+    """The stored snapshots, columns in the order of ``schema``; None if there are none."""
+    base = storage.read_current(spark, history_root, schema)
     newest = recorded_times(spark, history_root)
     if newest is None:
-        return None if base is None else base.select(*schemas.HISTORY_COLUMNS)
-    rows = _batches(spark, history_root, "rows", schemas.HISTORY).join(newest, ["snapshot_ts", "batch"]) \
-        .select(*schemas.HISTORY_COLUMNS)
+        return None if base is None else base.select(*schema.names)
+    rows = _batches(spark, history_root, "rows", schema).join(newest, ["snapshot_ts", "batch"]) \
+        .select(*schema.names)
     if base is None:
         return rows
-    return base.select(*schemas.HISTORY_COLUMNS).join(newest, "snapshot_ts", "left_anti").unionByName(rows)
+    return base.select(*schema.names).join(newest, "snapshot_ts", "left_anti").unionByName(rows)
 
 
-def start_history(df: DataFrame, history_root: str) -> str:
+def start_history(df: DataFrame, history_root: str, schema: T.StructType = schemas.HISTORY) -> str:
     """Publish a new base holding only ``df``; tasks write few files per snapshot."""
-    rows = df.select(*schemas.HISTORY_COLUMNS).hint("rebalance", F.col("snapshot_ts"))
+    rows = df.select(*schema.names).hint("rebalance", F.col("snapshot_ts"))
     return storage.write_version(rows, history_root, partition_by=PARTITION)
 
 
-def store_snapshots(rows: DataFrame, times: DataFrame, history_root: str) -> None:
+def store_snapshots(rows: DataFrame, times: DataFrame, history_root: str,
+                    schema: T.StructType = schemas.HISTORY) -> None:
     """Record ``rows`` as the whole content of the snapshots in ``times``."""
     batch, root = storage.new_version_id(), f"{history_root.rstrip('/')}/recorded"
-    rows.select(*schemas.HISTORY_COLUMNS).write.parquet(f"{root}/rows/batch={batch}")
+    rows.select(*schema.names).write.parquet(f"{root}/rows/batch={batch}")
     times.select("snapshot_ts").coalesce(1).write.parquet(f"{root}/times/batch={batch}")
 
 
@@ -123,6 +130,21 @@ def record_snapshot(src: Sources, history_root: str, as_of: dt.datetime,
     return read_history(spark, history_root).where(F.col("snapshot_ts") == ts)
 
 
+def record_proposal_snapshot(src: Sources, root: str, as_of: dt.datetime) -> DataFrame:
+    """Store the state of every proposal in the closing at ``as_of``, in place of the
+    rows of the same hour; returns the whole store.
+
+    Outside business hours nothing is stored.  A missing store is created.
+    """
+    spark, schema = src.proposals.sparkSession, schemas.PROPOSAL_SNAPSHOTS
+    if in_business_hours(as_of):
+        members = snapshot_members(src.proposals, src.calendar, current_period_value(src.calendar, as_of))
+        times = spark.range(1).select(snapshot_hour(as_timestamp(as_of)).alias("snapshot_ts"))
+        store_snapshots(proposal_states(members, as_of), times, root, schema)
+    stored = read_history(spark, root, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def export_snapshot(snapshot: DataFrame, export_root: str) -> DataFrame:
     """Write the snapshot ordered by arrival as a new version, and read it back."""
     storage.write_version(order_by_arrival(snapshot), export_root)

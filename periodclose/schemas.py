@@ -43,6 +43,11 @@ CLOSING_LOG = _schema(
     ("status_group", _S), ("premium_flag", _S), ("arrival_period", _S),
     ("arrival_age", _S), ("close_period", _S), ("n", _L), ("avg_turnaround", _DBL))
 
+# The detailed hourly snapshots, stored per proposal.
+PROPOSAL_SNAPSHOTS = _schema(
+    ("snapshot_ts", _TS), ("proposal_id", _L), ("product_group", _S), ("channel", _S),
+    ("status_group", _S), ("status", _S))
+
 # Source tables by their stored names.
 SOURCES = {
     "proposals": PROPOSALS,
@@ -52,6 +57,7 @@ SOURCES = {
     "life_receipts": LIFE_RECEIPTS,
     "life_allocations": LIFE_ALLOCATIONS,
     "closing_log": CLOSING_LOG,
+    "proposal_snapshots": PROPOSAL_SNAPSHOTS,
 }
 
 FIRST_PREMIUM = _schema(

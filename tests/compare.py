@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("proposals", "cutoff_calendar", "proposal_contracts", "nonlife_ledger", "life_receipts",
-          "life_allocations", "closing_log")
+          "life_allocations", "closing_log", "proposal_snapshots")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
