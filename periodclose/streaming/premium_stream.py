@@ -1,27 +1,16 @@
 """First premiums kept current while ledger, receipt and allocation rows arrive.
 
-The three sources are read as one stream of tagged rows; ineligible life rows
-are dropped on the way in.  Each micro-batch adds its own minimums to three
-append-only state folders, one ``batch_id=<n>`` partition per batch:
-
-* ``receipts``: per eligible receipt, the minimum paid and received date;
-* ``allocations``: per (proposal, receipt) of eligible allocations of cohort
-  life proposals, the minimum booking date;
-* ``first_premium``: per (proposal, contract, ledger), the three minimums the
-  batch's rows take part in.
-
-Nothing already stored is rewritten, so a batch costs in proportion to its
-own rows plus one scan of the receipt and allocation state (filtered to the
-ids the batch touches).  Readers take the minimum over all partitions.
-Every ``compact_every`` batches each folder's minimums are also stored as a
-compacted version with one row per key; reads then start from it and skip
-the partitions it covers, so the state read per batch stays in proportion
-to the keys, not to the number of batches.
-Minimums ignore order and repeats: late rows still lower the dates, nothing
-is cut off for lateness, and a batch replayed after a stop replaces its own
-partition with the same rows.  The routing of cohort proposals is stored
-once at start, so every batch reads the same routing; the stream of a new
-period starts in a new folder.
+Spark joins the allocation and the receipt stream on the receipt and keeps
+both sides as its own keyed state, in RocksDB and the checkpoint.  There is no
+watermark: a booking may follow its payment by months, so no row is dropped for
+lateness.  Repeated rows are removed before the join, so copies never pair up
+with copies.  Ledger rows need no state.
+
+What a micro-batch matched is reduced to minimums and merged into the stored
+first-premium table, which has one row per proposal, contract and ledger.
+Merging minimums is idempotent, so a batch replayed after a stop changes nothing.
+The routing of cohort proposals is stored once at start, so every batch reads
+the same routing; the stream of a new period starts in a new folder.
 """
 
 from __future__ import annotations
@@ -29,168 +18,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from periodclose import schemas
+from periodclose.operators.periods import current_period_value
 from periodclose.operators.premiums import (
-    DATES, eligible_allocation_filter, eligible_receipt_filter, nonlife_contract_minimums,
-    pair_minimums,
+    DATES, eligible_allocation_keys, eligible_receipt_filter, first_nonlife_premium,
 )
-from periodclose.plans.first_premium import KEYS, STORED_COLUMNS, cohort_routing
-from periodclose.operators.periods import current_period_value
+from periodclose.plans.first_premium import STORED_COLUMNS, cohort_routing, merge_first_premium, published
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
 
-_TS = "timestamp_ntz"
-TAGGED = ("kind", "contract_id", "proposal_id", "receipt_id") + DATES
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _tagged(df: DataFrame, kind: str, **cols) -> DataFrame:
-    out = {"kind": F.lit(kind)}
-    for c in TAGGED[1:]:
-        out[c] = cols.get(c, F.lit(None).cast(_TS if c in DATES else ("string" if c == "contract_id" else "bigint")))
-    return df.select(*[out[c].alias(c) for c in TAGGED])
+def _life_keys(routing: DataFrame) -> DataFrame:
+    return routing.where(F.col("route") == "life").select("proposal_id", "contract_id").distinct()
 
 
-def premium_row_stream(spark: SparkSession, ledger_path: str, receipts_path: str,
-                       allocations_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The three append-only sources as one stream of tagged, eligible rows."""
+def payment_stream(spark: SparkSession, routing: DataFrame, ledger_path: str, receipts_path: str,
+                   allocations_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payments of both ledgers: life ones by proposal, the others by contract."""
     def read(path, schema):
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
-    ledger = read(ledger_path, schemas.NONLIFE_LEDGER)
-    receipts = read(receipts_path, schemas.LIFE_RECEIPTS).where(eligible_receipt_filter())
-    allocs = read(allocations_path, schemas.LIFE_ALLOCATIONS).where(
-        eligible_allocation_filter() & F.col("proposal_id").isNotNull())
-    c = F.col
-    return (_tagged(ledger, "ledger", contract_id=c("contract_id"), paid_at=c("paid_at"),
-                    received_at=c("received_at"), booked_at=c("booked_at"))
-            .unionByName(_tagged(receipts, "receipt", receipt_id=c("receipt_id"),
-                                 paid_at=c("paid_at"), received_at=c("received_at")))
-            .unionByName(_tagged(allocs, "allocation", proposal_id=c("proposal_id"),
-                                 receipt_id=c("receipt_id"), booked_at=c("booked_at"))))
-
-
-# Every this many micro-batches the state is compacted to one row per key.
-COMPACT_EVERY = 50
-
-RECEIPT_STATE = "receipt_id bigint, paid_at timestamp_ntz, received_at timestamp_ntz, batch_id long"
-ALLOCATION_STATE = "proposal_id bigint, receipt_id bigint, booked_at timestamp_ntz, batch_id long"
-PREMIUM_STATE = ("proposal_id bigint, contract_id string, paid_at timestamp_ntz, "
-                 "received_at timestamp_ntz, booked_at timestamp_ntz, route string, batch_id long")
-
-
-def _append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Store ``df`` as the partition of ``batch_id``, replacing it on a replay."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(folder))
-
-
-def _compacted(spark: SparkSession, folder: str) -> tuple[int, str] | None:
-    """(last batch merged, path) of the newest committed compaction of ``folder``."""
-    base = f"{folder}_base"
-    if not storage.path_exists(spark, base):
-        return None
-    fs, p = storage.filesystem(spark, base)
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("upto="):
-            path = storage.current_version_path(spark, f"{base}/{name}")
-            if path is not None:
-                done.append((int(name[len("upto="):]), path))
-    return max(done) if done else None
-
-
-def _state(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    """The stored rows of ``folder``: the newest compaction plus the batch
-    partitions written after it (older partitions are pruned, not read)."""
-    if not storage.path_exists(spark, folder):
-        return None
-    parts = spark.read.schema(schema).parquet(folder)
-    compacted = _compacted(spark, folder)
-    if compacted is None:
-        return parts.drop("batch_id")
-    upto, path = compacted
-    newer = parts.where(F.col("batch_id") > upto).drop("batch_id")
-    return spark.read.schema(newer.schema).parquet(path).unionByName(newer)
-
-
-def _compact(spark: SparkSession, folder: str, schema: str, keys, values, batch_id: int) -> None:
-    """Store the minimums of ``folder`` up to ``batch_id``, one row per key, as
-    a new version; later reads start from it.  Nothing is removed."""
-    rows = _state(spark, folder, schema)
-    merged = rows.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
-    storage.write_version(merged, f"{folder}_base/upto={batch_id}")
-
-
-def apply_batch(batch: DataFrame, batch_id: int, routing: DataFrame, root: str,
-                compact_every: int = COMPACT_EVERY) -> None:
-    """Add one micro-batch's minimums to the state (see the module docstring)."""
+    receipts = (read(receipts_path, schemas.LIFE_RECEIPTS).where(eligible_receipt_filter())
+                .select("receipt_id", "paid_at", "received_at").dropDuplicates())
+    allocations = (eligible_allocation_keys(read(allocations_path, schemas.LIFE_ALLOCATIONS))
+                   .join(_life_keys(routing).select("proposal_id").distinct(), "proposal_id", "left_semi")
+                   .dropDuplicates())
+    life = allocations.join(receipts, "receipt_id").select("proposal_id", *DATES)
+    nonlife = read(ledger_path, schemas.NONLIFE_LEDGER).select("contract_id", *DATES)
+    return nonlife.unionByName(life, allowMissingColumns=True)
+
+
+def merge_payments(batch: DataFrame, routing: DataFrame, root: str) -> None:
+    """Merge the minimums of one micro-batch into the stored first premiums."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        life_keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id").distinct()
-        life_ids = life_keys.select("proposal_id").distinct()
-        new_ledger = batch.where(F.col("kind") == "ledger")
-        new_rec = (batch.where(F.col("kind") == "receipt").groupBy("receipt_id")
-                   .agg(F.min("paid_at").alias("paid_at"), F.min("received_at").alias("received_at")))
-        new_alloc = (batch.where(F.col("kind") == "allocation")
-                     .join(life_ids, "proposal_id", "left_semi")
-                     .groupBy("proposal_id", "receipt_id").agg(F.min("booked_at").alias("booked_at")))
-
-        rec_dir, alloc_dir, fp_dir = f"{root}/receipts", f"{root}/allocations", f"{root}/first_premium"
-        _append_batch(new_rec, rec_dir, batch_id)
-        _append_batch(new_alloc, alloc_dir, batch_id)
-        all_rec = _state(spark, rec_dir, RECEIPT_STATE)
-        all_alloc = _state(spark, alloc_dir, ALLOCATION_STATE)
-
-        nonlife_keys = (routing.where((F.col("route") == "nonlife") & F.col("contract_id").isNotNull())
-                        .select("proposal_id", "contract_id").distinct())
-        nonlife = (nonlife_keys.join(nonlife_contract_minimums(new_ledger), "contract_id")
-                   .withColumn("route", F.lit("nonlife")))
-        # Pairs with at least one side in this batch; the stored side is first
-        # cut down to the receipt ids the batch touches.
-        rec_hit = all_rec.join(new_alloc.select("receipt_id").distinct(), "receipt_id", "left_semi")
-        alloc_hit = all_alloc.join(new_rec.select("receipt_id"), "receipt_id", "left_semi")
-        touched = (pair_minimums(new_alloc, rec_hit).unionByName(pair_minimums(alloc_hit, new_rec))
-                   .groupBy("proposal_id").agg(*[F.min(d).alias(d) for d in DATES]))
-        life = life_keys.join(touched, "proposal_id").withColumn("route", F.lit("life"))
-        increment = nonlife.select(*STORED_COLUMNS).unionByName(life.select(*STORED_COLUMNS))
-        _append_batch(increment, fp_dir, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            _compact(spark, rec_dir, RECEIPT_STATE, ["receipt_id"], ["paid_at", "received_at"], batch_id)
-            _compact(spark, alloc_dir, ALLOCATION_STATE, ["proposal_id", "receipt_id"], ["booked_at"],
-                     batch_id)
-            _compact(spark, fp_dir, PREMIUM_STATE, list(KEYS), list(DATES), batch_id)
-    finally:
-        batch.unpersist()
+    # Both branches below read the batch; stored once, the stream's state is updated once.
+    batch = storage.materialize(batch)
+    nonlife = first_nonlife_premium(routing, batch.where(F.col("proposal_id").isNull())) \
+        .withColumn("route", F.lit("nonlife"))
+    paid = batch.where(F.col("proposal_id").isNotNull()).groupBy("proposal_id") \
+        .agg(*[F.min(d).alias(d) for d in DATES])
+    life = _life_keys(routing).join(paid, "proposal_id").withColumn("route", F.lit("life"))
+    increment = nonlife.select(*STORED_COLUMNS).unionByName(life.select(*STORED_COLUMNS))
+    stored = storage.read_current(spark, f"{root}/first_premium")
+    merged = merge_first_premium(increment.limit(0) if stored is None else stored, increment, routing)
+    storage.write_version(merged, f"{root}/first_premium")
 
 
 def start_first_premium_stream(src: Sources, as_of, ledger_path: str, receipts_path: str,
                                allocations_path: str, root: str, available_now: bool = True,
-                               max_files_per_trigger: int | None = None,
-                               compact_every: int = COMPACT_EVERY):
+                               max_files_per_trigger: int | None = None, interval: str = "1 hour"):
     """Store the routing of the cohort at ``as_of`` (once per ``root``) and start
-    the stream; a restart with the same ``root`` resumes from its checkpoint."""
+    the stream; a restart with the same ``root`` resumes from its checkpoint.
+
+    Unless ``available_now``, a batch runs every ``interval``; each publishes a
+    new version of the first-premium table.
+    """
     spark = src.proposals.sparkSession
     routing = storage.read_current(spark, f"{root}/routing")
     if routing is None:
         cur = current_period_value(src.calendar, as_of)
         storage.write_version(cohort_routing(src, cur), f"{root}/routing")
         routing = storage.read_current(spark, f"{root}/routing")
-    rows = premium_row_stream(spark, ledger_path, receipts_path, allocations_path,
+    payments = payment_stream(spark, routing, ledger_path, receipts_path, allocations_path,
                               max_files_per_trigger)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (rows.writeStream
-            .foreachBatch(lambda df, bid: apply_batch(df, bid, routing, root, compact_every))
-            .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    writer = (payments.writeStream.foreachBatch(lambda batch, _: merge_payments(batch, routing, root))
+              .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger))
+    # A query keeps the settings it started with, so the session's own can be put back.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_first_premium(spark: SparkSession, root: str) -> DataFrame | None:
     """The maintained first premiums, five columns, identical rows once."""
-    stored = _state(spark, f"{root}/first_premium", PREMIUM_STATE)
-    if stored is None:
-        return None
-    merged = stored.groupBy(*KEYS).agg(*[F.min(d).alias(d) for d in DATES])
-    return merged.select(*schemas.FIRST_PREMIUM_COLUMNS).distinct()
+    stored = storage.read_current(spark, f"{root}/first_premium")
+    return None if stored is None else published(stored)

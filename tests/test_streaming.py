@@ -43,7 +43,7 @@ def test_history_ingest_resumes_and_dedupes(spark, data_dir):
 
 
 def test_first_premium_stream_equals_refresh(spark, data_dir):
-    """Several micro-batches with compactions, a restart with more files,
+    """Several micro-batches, a restart with more files,
     repeated rows: the maintained table equals a full rebuild."""
     src = read_sources(spark, f"{data_dir}/sf0.001")
     stage, root = tempfile.mkdtemp(prefix="pay-"), tempfile.mkdtemp(prefix="fps-")
@@ -52,14 +52,13 @@ def test_first_premium_stream_equals_refresh(spark, data_dir):
     split_into_files(spark, src.life_allocations, stage, "allocations", 2)
     paths = (f"{stage}/ledger*", f"{stage}/receipts*", f"{stage}/allocations*")
     q = premium_stream.start_first_premium_stream(src, DEFAULT_AS_OF, *paths, root,
-                                                  max_files_per_trigger=1, compact_every=2)
+                                                  max_files_per_trigger=1)
     q.awaitTermination()
     assert len(q.recentProgress) > 1
-    assert os.path.isdir(f"{root}/first_premium_base")  # compacted at least once
     split_into_files(spark, src.nonlife_ledger.limit(50), stage, "ledger-again", 1)  # repeated rows
     split_into_files(spark, src.life_receipts.limit(30), stage, "receipts-again", 1)
     q = premium_stream.start_first_premium_stream(src, DEFAULT_AS_OF, *paths, root,
-                                                  max_files_per_trigger=1, compact_every=2)
+                                                  max_files_per_trigger=1)
     q.awaitTermination()
     got = sorted(map(tuple, premium_stream.read_first_premium(spark, root).collect()), key=repr)
     full = tempfile.mkdtemp(prefix="fp-")
