@@ -104,12 +104,3 @@ def likeness(a: str, b: str) -> float:
     """Share of samples in which two fingerprints agree."""
     x, y = (np.frombuffer(bytes.fromhex(v), "<u2") for v in (a, b))
     return float((x == y).mean())
-
-
-def likeness_column(a: Column, b: Column) -> Column:
-    @F.pandas_udf("double")
-    def alike(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([None if p is None or q is None else likeness(p, q) for p, q in zip(x, y, strict=True)],
-                         dtype="float64")
-
-    return alike(a, b)
