@@ -47,9 +47,11 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     found = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    sure = list(found)
+    covered = bytearray(len(text))
+    for start, _, end, _ in found:
+        covered[start:end] = b"\1" * (end - start)
     for m in _OTHER.finditer(text):
-        if _random_looking(m[0]) and all(m.end() <= s[0] or s[2] <= m.start() for s in sure):
+        if 1 not in covered[m.start():m.end()] and _random_looking(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
@@ -84,7 +86,7 @@ def scan_secrets(docs: DataFrame, owner: Column | str, repository: Column | str,
     text = text_or_empty(text_col)
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     scanned = materialize(docs.select(
-        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"),
+        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.md5(text).alias("text_hash"),
         as_column(owner).cast("string").alias("owner"), as_column(repository).cast("string").alias("repository"),
         candidate_column(text).alias("found")))
     single = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.inline("found"))
@@ -136,7 +138,7 @@ def redact_secrets(docs: DataFrame, owner: Column | str, repository: Column | st
             out.append(text if not parts else "".join(parts) + text[at:])
         return pd.Series(out, dtype=object)
 
-    joined = docs.withColumn("_text_hash", F.xxhash64(text_or_empty(text_col))).join(spans, "_text_hash", "left")
+    joined = docs.withColumn("_text_hash", F.md5(text_or_empty(text_col))).join(spans, "_text_hash", "left")
     places = F.transform("_secrets", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(
         redacted(text_or_empty(text_col), places))).select(*docs.columns)
