@@ -4,11 +4,12 @@ from pyspark.sql import functions as F
 
 from periodclose import schemas
 from periodclose.operators.history import (
-    history_compaction, history_write_mode, latest_snapshot, load_history_log, slice_history,
+    duplicated_snapshots, history_compaction, history_write_mode, latest_snapshot, load_history_log,
+    missing_snapshots, off_hours_snapshots, slice_history,
 )
 from periodclose.operators.metrics import (
-    burn_rate, current_slice, finished_rate, last_refresh, pending_breakdown, status_breakdown,
-    status_shift, total_volume,
+    backlog_burn_forecast, burn_down_velocity, burn_rate, current_slice, daily_progress, finished_rate,
+    last_refresh, pending_breakdown, period_close_summary, slice_kpis, status_breakdown, status_shift, total_volume,
 )
 
 T = dt.datetime
@@ -125,3 +126,39 @@ def test_status_shift_follows_the_selection(spark):
            for r in status_shift(h, products=["UTAS"]).collect()]
     assert got == [(T(2025, 11, 17, 9), T(2025, 11, 17, 10), 1, 0, -1)]
     assert status_shift(h, products=[]).count() == 0
+
+
+def test_snapshots_missing_off_hours_and_appended_twice(spark):
+    log = load_history_log(log_rows(spark, [
+        row("2025-11-17 09:00:00"), row("2025-11-17 09:00:00"), row("2025-11-17 09:00:00", n=2), row("2025-11-17 10:30:00"),
+        row("2025-11-17 06:00:00", n=2), row("2025-11-17 06:00:00", n=5), row("2025-11-22 10:00:00", n=3), row("2025-11-1")]))
+    missing = {r.snapshot_ts for r in missing_snapshots(log).collect()}
+    assert missing == {T(2025, 11, 17, h) for h in range(7, 18) if h != 9}  # Saturday expects none
+    assert {tuple(r) for r in off_hours_snapshots(log).collect()} == {
+        (T(2025, 11, 17, 6), 1, 6, 2, 7), (T(2025, 11, 22, 10), 6, 10, 1, 3)}
+    assert [tuple(r) for r in duplicated_snapshots(log).collect()] == [(T(2025, 11, 17, 9), 3, 2)]
+
+
+def test_figures_of_every_slice(spark):
+    h = typed(spark, [row("2025-11-17 09:00:00", n=23), row("2025-11-17 09:00:00", sg="Fuggo", n=137),
+                      row("2025-11-17 09:00:00", pg="UTAS", ch="Alkusz", sg="Fuggo"), row("2025-11-17 09:00:00", sg=None, n=50),
+                      row("2025-11-17 08:00:00", pg="LAKAS", n=9)])
+    assert {tuple(r) for r in slice_kpis(h).collect()} == {("VAGYON", "Halozat", 160, 23, 14.38), ("UTAS", "Alkusz", 1, 0, 0.0)}
+
+
+def test_backlog_over_time(spark):
+    cal = spark.createDataFrame([(D(2025, m, 1), D(2025, m, 20), D(2025, m, 25)) for m in (10, 11, 12)], CAL_SCHEMA)
+    h = typed(spark, [row("2025-10-20 09:00:00", sg="Fuggo", n=3), row("2025-10-20 09:00:00", n=1),
+                      row("2025-11-17 08:00:00", sg="Fuggo", n=10), row("2025-11-17 09:00:00", sg="Fuggo", n=8),
+                      row("2025-11-17 10:00:00", sg="Fuggo", n=6), row("2025-11-17 10:00:00", n=2)])
+    october, first, second, third = T(2025, 10, 20, 9), T(2025, 11, 17, 8), T(2025, 11, 17, 9), T(2025, 11, 17, 10)
+    assert {tuple(r) for r in burn_down_velocity(slice_history(h)).collect()} == {
+        (october, 3, 4, None, None, None), (first, 10, 10, october, 7, 671.0), (second, 8, 8, first, -2, 1.0),
+        (third, 6, 8, second, -2, 1.0)}
+    assert {tuple(r) for r in daily_progress(slice_history(h)).collect()} == {
+        (D(2025, 10, 20), 1, 3, 3, 0), (D(2025, 11, 17), 3, 10, 6, 4)}
+    line = backlog_burn_forecast(h, cal).first()
+    assert (line.period, line.points) == (D(2025, 11, 1), 3)
+    assert [round(v, 9) for v in line[2:]] == [10, -2, 5]
+    assert {tuple(r) for r in period_close_summary(h, cal).collect()} == {
+        (D(2025, 10, 1), 1, october, october, 4, 1, 25.0), (D(2025, 11, 1), 3, first, third, 8, 2, 25.0)}
