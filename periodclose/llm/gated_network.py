@@ -1,8 +1,10 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
 It reads windows of words.  A word enters as a learned vector of its hash
-bucket beside rectified sums of learned vectors of its first characters by
-position, so that unseen forms of a known stem look alike.  Both directions
+bucket beside rectified sums of learned vectors of its characters by position,
+so that unseen forms of a known stem look alike.  In a long word these sums are
+made from every place on and the greatest count, so that a stem is known again at
+the end of a compound; still longer runs enter in pieces.  Both directions
 run as one batch; attention weighs the states of all words of a window into
 one vector, whose logit is the window's score.
 """
@@ -11,21 +13,45 @@ from __future__ import annotations
 
 import numpy as np
 
-LETTERS = 10  # leading characters of a word that enter by position
-_HASHED = 14
+LETTERS = 10  # characters that enter by position at once
+LONGEST = 2 * LETTERS  # characters of a piece
+_SHORTEST = 3  # characters at the end of a long word that are still looked at alone
 _CODES = 256
 _BUCKETS = 1 << 13
 _WORD, _CHAR, _HIDDEN = 8, 24, 8
 
 
-def word_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash bucket (0 for padding) and leading character codes of each word."""
-    codes = np.array(words, dtype=f"U{_HASHED}").view(np.uint32).reshape(len(words), _HASHED)
+def split_runs(words: list[str]) -> list[str]:
+    """The words, with longer runs in pieces of at most ``LONGEST`` characters.  Each piece
+    begins in the middle of the one before, so that no stem is only seen cut."""
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [word[i:i + LONGEST] for word in words for i in range(0, max(1, len(word) - LETTERS), LETTERS)]
+
+
+def word_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash bucket of each word (0 for padding), rows of character codes, and the first
+    row of each word.  A word of more than ``LETTERS`` characters has a row from each place on."""
+    codes = np.array(words, dtype=f"U{LONGEST}").view(np.uint32).reshape(len(words), LONGEST)
     mixed = np.full(len(words), 2166136261, dtype=np.uint32)
     for column in codes.T:
         mixed = (mixed ^ column) * np.uint32(16777619)
     bucket = 1 + (mixed >> 7) % (_BUCKETS - 1)
-    return bucket.astype(np.int64), (codes[:, :LETTERS] % _CODES).astype(np.int64)
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    rows = np.where(length > LETTERS, length - _SHORTEST + 1, 1)
+    first = np.cumsum(rows) - rows
+    word = np.repeat(np.arange(len(words)), rows)
+    padded = np.pad((codes % _CODES).astype(np.uint8), ((0, 0), (0, LETTERS)))
+    letters = np.lib.stride_tricks.sliding_window_view(padded, LETTERS, axis=1)[word, np.arange(len(word)) - first[word]]
+    return bucket.astype(np.int64), letters, first
+
+
+def codes_of(codes: tuple[np.ndarray, np.ndarray, np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``word_codes`` gives for the chosen words alone."""
+    buckets, letters, first = codes
+    rows = np.diff(np.r_[first, len(letters)])[chosen]
+    begin = np.cumsum(rows) - rows
+    return buckets[chosen], letters[np.arange(rows.sum()) + np.repeat(first[chosen] - begin, rows)], begin
 
 
 def common_buckets(buckets: np.ndarray, texts_with: np.ndarray, least: int) -> np.ndarray:
@@ -51,18 +77,19 @@ class GatedNetwork:
             "input": draw(inputs, 2 * gates), "input_bias": draw(2 * gates, scale=0.01), "state": draw(2, _HIDDEN, gates),
             "attend": draw(2 * _HIDDEN), "out": draw(2 * _HIDDEN), "out_bias": np.full(1, -1, np.float32)}
 
-    def word_gates(self, buckets: np.ndarray, letters: np.ndarray, keep: dict | None = None,
+    def word_gates(self, buckets: np.ndarray, letters: np.ndarray, first: np.ndarray, keep: dict | None = None,
                    seen: np.ndarray | None = None) -> np.ndarray:
         """What each word adds to the gates of both directions; row 0 is padding."""
         w = self.weights
         sums = np.repeat(w["char_bias"][None], len(letters), axis=0)
         for place in range(LETTERS):
             sums += w["char"][place][letters[:, place]]
+        greatest = np.maximum.reduceat(sums, first) if len(letters) > len(first) else sums
         own = w["word"][buckets] if seen is None else w["word"][buckets] * seen[:, None]
-        inputs = np.concatenate([own, np.maximum(sums, 0)], axis=1)
+        inputs = np.concatenate([own, np.maximum(greatest, 0)], axis=1)
         inputs = np.concatenate([np.zeros((1, inputs.shape[1]), np.float32), inputs])
         if keep is not None:
-            keep["inputs"] = inputs
+            keep.update(inputs=inputs, sums=sums)
         return inputs @ w["input"] + w["input_bias"]
 
     def window_scores(self, gates: np.ndarray, windows: np.ndarray, keep: dict | None = None) -> np.ndarray:
@@ -92,12 +119,12 @@ class GatedNetwork:
             keep.update(trace=trace, states=states, weight=weight, pooled=pooled)
         return pooled @ w["out"] + w["out_bias"]
 
-    def gradients(self, buckets: np.ndarray, letters: np.ndarray, windows: np.ndarray,
+    def gradients(self, codes: tuple[np.ndarray, np.ndarray, np.ndarray], windows: np.ndarray,
                   labels: np.ndarray, seen: np.ndarray | None = None) -> tuple[float, dict[str, np.ndarray]]:
         """Mean logistic loss of labelled windows and its gradients.  ``seen`` says
         which words enter with their own vectors this time."""
-        w, kept = self.weights, {}
-        gates = self.word_gates(buckets, letters, kept, seen)
+        w, kept, (buckets, letters, first) = self.weights, {}, codes
+        gates = self.word_gates(*codes, kept, seen)
         logits = self.window_scores(gates, windows, kept)
         count, steps = windows.shape
         loss = float(np.mean(np.logaddexp(0, logits) - labels * logits))
@@ -126,7 +153,9 @@ class GatedNetwork:
         out["input"], out["input_bias"] = kept["inputs"].T @ by_word, by_word.sum(axis=0)
         inputs = (by_word @ w["input"].T)[1:]
         out["word"] = _sum_by(buckets, inputs[:, :_WORD] * (1 if seen is None else seen[:, None]), _BUCKETS) * self.common[:, None]
-        chars = inputs[:, _WORD:] * (kept["inputs"][1:, _WORD:] > 0)
+        word = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(letters)]))
+        counted = kept["inputs"][1:, _WORD:][word]
+        chars = inputs[:, _WORD:][word] * ((counted > 0) & (counted == kept["sums"]))
         out["char_bias"] = chars.sum(axis=0)
         out["char"] = np.stack([_sum_by(letters[:, i], chars, _CODES) for i in range(LETTERS)])
         return loss, out

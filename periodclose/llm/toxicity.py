@@ -13,25 +13,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from periodclose.llm.common import numbering, slices, text_or_empty
-from periodclose.llm.gated_network import Adam, GatedNetwork, common_buckets, word_codes
+from periodclose.llm.gated_network import Adam, GatedNetwork, codes_of, common_buckets, split_runs, word_codes
 
 WINDOW, STRIDE = 32, 16
 CLEAN_SAMPLE, TOXIC_SAMPLE = 2000, 1000
 PASSES = 8
 LEAST_TEXTS = 20  # training texts that a word needs for a vector of its own
 DECAY = 0.02
+JOINED_TEXTS, JOINED_WORDS = 0.3, 0.5  # shares of training texts that return with words run together, and of such words
 DROPPED_WORDS, DROPPED_VECTORS = 0.25, 0.5  # shares left out at random in training
 _BATCH, _BLOCK = 256, 4096
 
 
 def windows_of(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct lower-cased words of the texts, all overlapping windows as rows of
+    """Distinct lower-cased words of the texts (long runs in pieces), all overlapping windows as rows of
     word numbers from 1, padded with 0, and the text number of each window.  A word
     repeated at once counts once, so that repetition does not add up.  A text without words has one empty window."""
     numbers = numbering(1)
     rows, owner = [], []
     for i, text in enumerate(texts):
-        words = np.array(list(map(numbers.__getitem__, text.lower().split())), np.int32)
+        words = np.array(list(map(numbers.__getitem__, split_runs(text.lower().split()))), np.int32)
         words = words[np.r_[True, words[1:] != words[:-1]][:len(words)]]
         count = max(1, -(-(len(words) - WINDOW) // STRIDE) + 1)
         padded = np.zeros((count - 1) * STRIDE + WINDOW, np.int32)
@@ -61,24 +62,33 @@ class ToxicityModel:
         return np.concatenate(out) if out else np.empty(0)
 
 
+def _run_together(text: str, rng: np.random.Generator) -> str:
+    """The text with some words joined to the next, as in compounds and scripts without blanks."""
+    words = text.split()
+    return "".join(word + gap for word, gap in zip(words, np.where(rng.random(len(words)) < JOINED_WORDS, "", " "), strict=True))
+
+
 def train(texts: list[str], labels: np.ndarray, passes: int = PASSES, seed: int = 7) -> ToxicityModel:
     """Fit the network to labelled texts (1: toxic).  Without texts of both labels
     the model is untrained but for its constant, and scores below 0.5."""
     labels = np.asarray(labels, dtype=np.float32)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(GatedNetwork(seed), 0.0, 30.0 if labels.any() else -30.0)
-    texts, labels = [*texts, *[""] * 8], np.r_[labels, np.zeros(8, np.float32)]  # no words: not toxic
+    rng = np.random.default_rng(seed)
+    again = np.flatnonzero(rng.random(len(texts)) < JOINED_TEXTS)
+    texts = [*texts, *(_run_together(texts[i], rng) for i in again), *[""] * 8]
+    labels = np.r_[labels, labels[again], np.zeros(8, np.float32)]  # no words: not toxic
     words, windows, owner = windows_of(texts)
-    buckets, letters = word_codes(words)
+    codes = word_codes(words)
     pairs = np.unique(np.repeat(owner, WINDOW) * (len(words) + 1) + windows.ravel()) % (len(words) + 1)
     texts_with = np.bincount(pairs, minlength=len(words) + 1)[1:]
-    model = ToxicityModel(GatedNetwork(seed, common_buckets(buckets, texts_with, LEAST_TEXTS)))
-    rng, adam = np.random.default_rng(seed), Adam(model.network.weights, 0.01, DECAY)
+    model = ToxicityModel(GatedNetwork(seed, common_buckets(codes[0], texts_with, LEAST_TEXTS)))
+    adam = Adam(model.network.weights, 0.01, DECAY)
     passes = max(passes, min(60, passes * 1000 // len(texts)))  # about as many steps on few texts
     for turn in range(passes):
         rank = rng.random(len(windows))
         if turn > 1:
-            rank = model._logits(model.network.word_gates(buckets, letters), windows)
+            rank = model._logits(model.network.word_gates(*codes), windows)
         order = np.lexsort((-rank, owner))
         first = np.flatnonzero(np.r_[True, owner[order][1:] != owner[order][:-1]])
         place = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
@@ -98,11 +108,11 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES, seed: int
             used, rows = np.unique(batch, return_inverse=True)
             if used[0]:
                 used, rows = np.r_[0, used], rows + 1
-            _, gradients = model.network.gradients(buckets[used[1:] - 1], letters[used[1:] - 1],
+            _, gradients = model.network.gradients(codes_of(codes, used[1:] - 1),
                                                    rows.reshape(batch.shape), labels[owner[chosen[i:i + size]]],
                                                    rng.random(len(used) - 1) >= DROPPED_VECTORS)
             adam.step(gradients)
-    logits = model._logits(model.network.word_gates(buckets, letters), windows)
+    logits = model._logits(model.network.word_gates(*codes), windows)
     highest = np.maximum.reduceat(logits, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])).astype(float)
     model.slope, model.bias = _scale(highest, labels)
     return model
