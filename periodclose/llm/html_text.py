@@ -24,6 +24,7 @@ from periodclose.llm.tree_rules import rule_column, tree_paths
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
 IN_ARTICLE, NEUTRAL, FRAME = 1.0, 0.0, -1.0
+_OTHERS = -2.0  # a frame whose articles are not the page's own, as comments are; a block there is in a FRAME
 
 # Blocks judged by hand: the features in their order, then 1 for main text.
 LABELLED_BLOCKS = """
@@ -73,8 +74,8 @@ LABELLED_BLOCKS = """
 """
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)"
-                  r"|<(script|style|noscript|template|title|textarea|select|option|button|svg|iframe|object|video|audio|canvas)\b"
-                  r"[^>]*>.*?(?:</\1\s*>|\Z)"
+                  r"|<(script|style|noscript|template|title|textarea|select|option|button|svg|iframe|object|video|audio|canvas)(?=[\s/>])"
+                  r"[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
                   r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
                   r"|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -86,20 +87,34 @@ _SELF_CLOSED = frozenset("p li dt dd tr td th option".split())  # a new one ends
 _HIDDEN = re.compile(r"display\s*:\s*none|\shidden\b|aria-hidden\s*=\s*[\"']?true", re.I)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _FRAME_NAMES = frozenset(
-    "ad ads adbox advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
-    "copyright discussion disqus footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo promotion recommended related reply replies respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe subscription toolbar widget".split())
-
-
-def _frames(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element frames the article rather than belonging to it."""
-    if name in _FRAMES or (name == "header" and not in_article):
-        return True
-    if not attributes:
-        return False
-    names = {part for m in _NAMED.finditer(attributes) for part in re.split(r"[^a-z]+", m[1].lower())}
-    return bool(names & _FRAME_NAMES or ("header" in names and not in_article) or _HIDDEN.search(attributes))
+    "ad ads adbox advert advertisement banner breadcrumb breadcrumbs consent contentinfo cookie cookies cookie-banner "
+    "cookie-bar cookie-consent cookie-notice copyright footer gdpr login main-menu main-nav menu modal nav navbar navigation "
+    "newsletter newsletter-signup notice page-footer pagination popup promo promotion search search-form share share-buttons "
+    "sharing sidebar signup site-footer site-nav site-navigation social social-links social-share sponsor sponsored subscribe "
+    "subscription toolbar widget widget-area".split())
+_OTHERS_NAMES = frozenset(
+    "comment comments comment-body comment-list comments-area comments-section discussion disqus disqus_thread recommended "
+    "related related-articles related-posts reply replies respond".split())
+_OTHERS_TAGS = frozenset("nav footer aside menu head".split())
+_HEADER_NAMES = frozenset("header page-header site-header".split())
+
+
+def _place(name: str, attributes: str, outer: float) -> float:
+    """Where an element's text stands, given where the element does.  Class names count as a
+    whole, as "has-sidebar" is no sidebar.  An article within a frame is the page's own
+    unless the frame holds those of others."""
+    if outer == _OTHERS and name != "main" or name in ("html", "body"):
+        return outer
+    names = {part for m in _NAMED.finditer(attributes) for part in m[1].strip("\"'").lower().split()} if attributes else set()
+    if name in _OTHERS_TAGS or names & _OTHERS_NAMES:
+        return _OTHERS
+    if name in ("article", "main"):
+        return IN_ARTICLE
+    if name in _FRAMES or names & _FRAME_NAMES or (attributes and _HIDDEN.search(attributes)):
+        return FRAME
+    if outer != IN_ARTICLE and (name == "header" or names & _HEADER_NAMES):
+        return FRAME
+    return outer
 
 
 def text_blocks(page: str) -> list[dict]:
@@ -148,12 +163,9 @@ def text_blocks(page: str) -> list[dict]:
         else:
             if name in _SELF_CLOSED and stack and stack[-1][0] == name:
                 stack.pop()
-            outer = stack[-1][1] if stack else NEUTRAL
-            if outer != FRAME and _frames(name, tag[4], outer == IN_ARTICLE):
-                outer = FRAME
-            elif outer == NEUTRAL and name in ("article", "main"):
-                outer, has_article = IN_ARTICLE, True
-            stack.append((name, outer))
+            inner = _place(name, tag[4], stack[-1][1] if stack else NEUTRAL)
+            has_article = has_article or inner == IN_ARTICLE
+            stack.append((name, inner))
         new_place = stack[-1][1] if stack else NEUTRAL
         if new_place != place and parts:
             close()
@@ -164,7 +176,7 @@ def text_blocks(page: str) -> list[dict]:
     around = lambda i: (float(blocks[i][1]), density[i]) if 0 <= i < len(blocks) else (0.0, 0.0)
     out = []
     for i, (text, _, _, where) in enumerate(blocks):
-        where = FRAME if has_article and where == NEUTRAL else where
+        where = FRAME if has_article and where == NEUTRAL else max(where, FRAME)
         out.append({"text": text, "features": [*around(i), *around(i - 1), *around(i + 1), where]})
     return out
 
