@@ -84,6 +84,19 @@ def _signed(bits: int) -> int:
     return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+             seed: int = SEED, **more: Column) -> DataFrame:
+    """id, fingerprint and ``more`` of each row, its group (``component``) and the group's smallest id."""
+    prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprint_column(
+        text_or_empty(text_col), shingle_words, seed).alias("fingerprint"), *[c.alias(name) for name, c in more.items()]))
+    groups = connected_components(fingerprint_links(prints, max_bits), "a", "b")
+    smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")) \
+        .join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    ids = smallest.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return prints.join(smallest.select("fingerprint", "component").join(ids, "component"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           seed: int = SEED) -> DataFrame:
@@ -95,21 +108,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeat; a row without id gets the smallest id of its group, or null where
     the group has none.  Other columns of ``docs`` are ignored.
     """
-    prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprint_column(
-        text_or_empty(text_col), shingle_words, seed).alias("fingerprint")))
-    groups = connected_components(fingerprint_links(prints, max_bits), "a", "b")
-    smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")) \
-        .join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    ids = smallest.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    members = smallest.select("fingerprint", "component").join(ids, "component").drop("component")
-    return prints.join(members, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits, seed).select(
+        F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The rows of ``docs`` with one document per group of near-duplicates: the
-    one with the smallest id, once if its rows repeat.  Rows without id stay,
-    as nothing names them in a group."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).union(docs.where(F.col(id_col).isNull()))
+    one with the smallest id, once if its rows repeat.  Different texts that share
+    an id are different documents.  Rows without id stay, as nothing names them in
+    a group."""
+    text_hash = F.md5(text_or_empty(text_col))
+    kept = _grouped(docs, id_col, text_col, **settings, text_hash=text_hash).where("id = component_id") \
+        .groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("kept")) \
+        .select(F.col("kept.id").alias(id_col), F.col("kept.text_hash").alias("_text_hash"))
+    named = docs.withColumn("_text_hash", text_hash).join(kept, [id_col, "_text_hash"], "left_semi")
+    return named.dropDuplicates([id_col, "_text_hash"]).select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
