@@ -68,6 +68,12 @@ def _run_together(text: str, rng: np.random.Generator) -> str:
     return "".join(word + gap for word, gap in zip(words, np.where(rng.random(len(words)) < JOINED_WORDS, "", " "), strict=True))
 
 
+def _unknown_texts(count: int, rng: np.random.Generator) -> list[str]:
+    """Short texts of random letters, which say nothing and so are not toxic."""
+    word = lambda: "".join(map(chr, rng.integers(97, 123, rng.integers(1, 13))))
+    return [" ".join(word() for _ in range(rng.integers(1, 13))) for _ in range(count)]
+
+
 def train(texts: list[str], labels: np.ndarray, passes: int = PASSES, seed: int = 7) -> ToxicityModel:
     """Fit the network to labelled texts (1: toxic).  Without texts of both labels
     the model is untrained but for its constant, and scores below 0.5."""
@@ -76,8 +82,9 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES, seed: int
         return ToxicityModel(GatedNetwork(seed), 0.0, 30.0 if labels.any() else -30.0)
     rng = np.random.default_rng(seed)
     again = np.flatnonzero(rng.random(len(texts)) < JOINED_TEXTS)
-    texts = [*texts, *(_run_together(texts[i], rng) for i in again), *[""] * 8]
-    labels = np.r_[labels, labels[again], np.zeros(8, np.float32)]  # no words: not toxic
+    texts = [*texts, *(_run_together(texts[i], rng) for i in again), *_unknown_texts(len(texts) // 10, rng), *[""] * 8]
+    labels = np.r_[labels, labels[again]]
+    labels = np.r_[labels, np.zeros(len(texts) - len(labels), np.float32)]  # no words or unknown ones: not toxic
     words, windows, owner = windows_of(texts)
     codes = word_codes(words)
     pairs = np.unique(np.repeat(owner, WINDOW) * (len(words) + 1) + windows.ravel()) % (len(words) + 1)
