@@ -16,6 +16,15 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name`` for a new column of ``docs``; a name that is taken gets underscores at
+    its end, so that the column there keeps its values."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(texts, max_chars: int = 2_000_000):
     """Ranges of consecutive texts with about ``max_chars`` characters each, so
     that what a task derives from them (words, windows) stays small."""

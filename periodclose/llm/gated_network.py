@@ -46,14 +46,6 @@ def word_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bucket.astype(np.int64), letters, first
 
 
-def codes_of(codes: tuple[np.ndarray, np.ndarray, np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What ``word_codes`` gives for the chosen words alone."""
-    buckets, letters, first = codes
-    rows = np.diff(np.r_[first, len(letters)])[chosen]
-    begin = np.cumsum(rows) - rows
-    return buckets[chosen], letters[np.arange(rows.sum()) + np.repeat(first[chosen] - begin, rows)], begin
-
-
 def common_buckets(buckets: np.ndarray, texts_with: np.ndarray, least: int) -> np.ndarray:
     """Buckets whose words together occur in at least ``least`` texts."""
     return np.bincount(buckets, weights=texts_with, minlength=_BUCKETS) >= least

@@ -19,7 +19,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from periodclose.llm.common import text_or_empty
+from periodclose.llm.common import free_name, text_or_empty
 from periodclose.llm.tree_rules import rule_column, tree_paths
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
@@ -205,6 +205,7 @@ def main_block_rule(spark: SparkSession):
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with ``main_text``: its kept blocks, one a line; empty for a null or
-    empty page and for one without main text."""
+    empty page and for one without main text.  Where ``pages`` has a column of that
+    name, the new one gets an underscore."""
     blocks = F.filter(block_column(text_or_empty(html_col)), main_block_rule(pages.sparkSession))
-    return pages.withColumn("main_text", F.array_join(F.transform(blocks, lambda b: b["text"]), "\n"))
+    return pages.withColumn(free_name(pages, "main_text"), F.array_join(F.transform(blocks, lambda b: b["text"]), "\n"))

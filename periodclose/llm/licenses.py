@@ -17,7 +17,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from periodclose.llm.common import text_or_empty
+from periodclose.llm.common import free_name, text_or_empty
 
 LEAST_SIMILARITY = 0.8
 RESERVED = "All-Rights-Reserved"  # many licences begin with this line, so any other licence is the better match
@@ -161,7 +161,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates=TEMPLATES,
     where there is no licence).
 
     A null, empty or other text without a licence has no id, similarity 0 and an
-    empty list.  All of a text counts, whatever its length and that of its lines.
+    empty list.  Where ``docs`` has a column of such a name, the new one gets an
+    underscore.  All of a text counts, whatever its length and that of its lines.
     """
     text = text_or_empty(text_col)
     entry = lambda distance, license_id: F.struct((license_id == RESERVED).alias("reserved"), distance.alias("distance"),
@@ -191,8 +192,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates=TEMPLATES,
         lambda found: F.when(F.size(found) > 0, compared(pairs, found)).otherwise(nothing))))
     stated = F.transform(_spdx_ids(text, sorted({license_id for license_id, _ in templates})), lambda i: entry(F.lit(-1.0), i))
     found = F.array_sort(F.concat(F.filter(matches, lambda m: m["distance"] <= -least), stated))
-    known = docs.withColumn("_found", found)
-    first = F.get("_found", F.lit(0))
-    return known.select(*docs.columns, first["id"].alias("license_id"),
-                        F.coalesce(-first["distance"], F.lit(0.0)).alias("similarity"),
-                        F.array_sort(F.array_distinct(F.transform("_found", lambda m: m["id"]))).alias("licenses"))
+    known = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    first = F.get("found", F.lit(0))
+    return known.select("row.*", first["id"].alias(free_name(docs, "license_id")),
+                        F.coalesce(-first["distance"], F.lit(0.0)).alias(free_name(docs, "similarity")),
+                        F.array_sort(F.array_distinct(F.transform("found", lambda m: m["id"]))).alias(free_name(docs, "licenses")))

@@ -13,18 +13,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from periodclose.llm.common import text_or_empty
+from periodclose.llm.common import free_name, text_or_empty
 from periodclose.sources.storage import materialize
 
 BLOCKS = 1000  # of each source
 MAX_REPEATS = 2.0
 BROADCAST_ROWS = 200_000  # of the table of blocks, some 60 bytes each
+PLAN = ("mix_tokens", "mix_weight", "mix_copies", "mix_block")
 _CUTS, _STEPS = 16, 6
 
 
 def token_count(text: Column) -> Column:
-    """Words between blanks, an estimate of tokens; at least 1."""
-    return F.size(F.split(text, " ")).cast("long")
+    """Four bytes a token, an estimate that also holds for texts without blanks; at least 1."""
+    return F.greatest(F.lit(1), F.ceil(F.octet_length(text) / 4)).cast("long")
 
 
 def find_exponent(totals: DataFrame, max_repeats: float | None = MAX_REPEATS,
@@ -52,20 +53,15 @@ def find_exponent(totals: DataFrame, max_repeats: float | None = MAX_REPEATS,
     return high
 
 
-def mixing_plan(docs: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
-                max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None,
-                budget_tokens: int | None = None, seed: int = 1) -> DataFrame:
-    """``docs`` with ``mix_tokens``, ``mix_weight`` of the source, ``mix_copies`` (how often
-    the mix takes the row; 0: not at all) and ``mix_block``, the place of the
-    row's block in the order in which the source is read.
-
-    Without ``budget_tokens`` the mix is as large as it takes for every document
-    to be in it at least once.  Null sources count as one source of their own;
-    empty texts count one token; repeated rows are taken alike.
-    """
+def _planned(docs: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
+             max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None,
+             budget_tokens: int | None = None, seed: int = 1) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, so that no name of its columns can
+    clash, beside what the mix says of it."""
     chance = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
-    known = docs.withColumns({"_source": F.coalesce(F.col(source_col).cast("string"), F.lit("\0")), "_chance": chance,
-                              "_block": F.pmod(chance, F.lit(BLOCKS)), "mix_tokens": token_count(text_or_empty(text_col))})
+    known = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("\0")).alias("_source"),
+                        chance.alias("_chance"), F.pmod(chance, F.lit(BLOCKS)).alias("_block"),
+                        token_count(text_or_empty(text_col)).alias("mix_tokens"))
     rows = materialize(known.select("_source", "_chance", "_block", "mix_tokens"))
     sizes = materialize(rows.groupBy("_source", "_block").agg(F.sum("mix_tokens").alias("block_tokens")))
     totals = materialize(sizes.groupBy("_source").agg(F.sum("block_tokens").alias("tokens")))
@@ -93,7 +89,22 @@ def mixing_plan(docs: DataFrame, source_col: str = "source", text_col: str = "te
         "_source", "_block", "mix_weight", "mix_block", "whole", last.alias("last")))
     extra = F.coalesce(F.col("_chance") <= F.col("last"), F.lit(False)).cast("int")
     return known.join(_bounded(blocks), ["_source", "_block"]).withColumn("mix_copies", F.col("whole") + extra) \
-        .select(*docs.columns, "mix_tokens", "mix_weight", "mix_copies", "mix_block")
+        .select("row", *PLAN)
+
+
+def mixing_plan(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with ``mix_tokens``, ``mix_weight`` of the source, ``mix_copies`` (how often
+    the mix takes the row; 0: not at all) and ``mix_block``, the place of the
+    row's block in the order in which the source is read.
+
+    ``settings`` are ``max_repeats`` or ``target_entropy``, ``budget_tokens``, ``seed``
+    and the names of the columns.  Without ``budget_tokens`` the mix is as large as
+    it takes for every document to be in it at least once.  Null sources count
+    as one source of their own; empty texts count one token; repeated rows are
+    taken alike.  Where ``docs`` has a column of such a name, the new one gets an
+    underscore.
+    """
+    return _planned(docs, **settings).select("row.*", *[F.col(c).alias(free_name(docs, c)) for c in PLAN])
 
 
 def _bounded(blocks: DataFrame) -> DataFrame:
@@ -105,4 +116,4 @@ def _bounded(blocks: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them."""
     copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies")))
-    return mixing_plan(docs, **settings).where("mix_copies > 0").withColumn("_copy", copies).select(*docs.columns)
+    return _planned(docs, **settings).where("mix_copies > 0").select("row", copies).select("row.*")

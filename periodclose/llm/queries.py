@@ -45,13 +45,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each page."""
-    return html_text.extract_main_text(read_table(spark, tables_dir, "pages")).select(
+    return html_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document carries or names."""
-    return licenses.find_licenses(read_table(spark, tables_dir, "documents")).select(
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "license_id", "similarity", "licenses")
 
 
@@ -62,7 +62,7 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a temperature mix of the sources takes each document."""
-    return mixing.mixing_plan(read_table(spark, tables_dir, "documents")).select(
+    return mixing.mixing_plan(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).select(
         "doc_id", "source", "mix_tokens", "mix_weight", "mix_copies", "mix_block")
 
 
@@ -73,7 +73,8 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityMod
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document by a model trained on the other labels."""
-    scored = toxicity.score_documents(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
 
 

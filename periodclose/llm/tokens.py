@@ -48,7 +48,9 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > _KEEP:
             self.known.clear()
-        pieces = [None if _NOT_LATIN.search(t) else _PIECE.findall(t.lower()) for t in texts]
+        # A letter of the Latin blocks may have its lower-case form outside them, and the reverse.
+        pieces = [None if _NOT_LATIN.search(t) or _NOT_LATIN.search(lower := t.lower()) else _PIECE.findall(lower)
+                  for t in texts]
         flat = [p for found in pieces if found for p in found]
         ids = list(map(self.known.get, flat))
         if new := {p for p, known in zip(flat, ids, strict=True) if known is None}:

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from periodclose.llm.common import numbering, slices, text_or_empty
-from periodclose.llm.gated_network import Adam, GatedNetwork, codes_of, common_buckets, split_runs, word_codes
+from periodclose.llm.common import free_name, numbering, slices, text_or_empty
+from periodclose.llm.gated_network import Adam, GatedNetwork, common_buckets, split_runs, word_codes
 
 WINDOW, STRIDE = 32, 16
 CLEAN_SAMPLE, TOXIC_SAMPLE = 2000, 1000
+SAMPLE_CHARS = 8_000_000  # of either label; the text that passes it is the last one
 PASSES = 8
 LEAST_TEXTS = 20  # training texts that a word needs for a vector of its own
 DECAY = 0.02
 JOINED_TEXTS, JOINED_WORDS = 0.3, 0.5  # shares of training texts that return with words run together, and of such words
 DROPPED_WORDS, DROPPED_VECTORS = 0.25, 0.5  # shares left out at random in training
-_BATCH, _BLOCK = 256, 4096
+_BATCH, _BLOCK = 256, 2048
 
 
 def windows_of(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -50,10 +51,16 @@ class ToxicityModel:
         return np.concatenate([self.network.window_scores(gates, windows[i:i + _BLOCK])
                                for i in range(0, len(windows), _BLOCK)])
 
+    def _gates(self, words: list[str]) -> np.ndarray:
+        """Gates of all words, worked out for some words at a time, as the letters of
+        a word take far more room than its gates."""
+        parts = [self.network.word_gates(*word_codes(words[i:i + _BLOCK])) for i in range(0, max(1, len(words)), _BLOCK)]
+        return np.concatenate([parts[0][:1], *(part[1:] for part in parts)])
+
     def highest(self, texts: list[str]) -> np.ndarray:
         """Logit of each text's highest window."""
         words, windows, owner = windows_of(texts)
-        logits = self._logits(self.network.word_gates(*word_codes(words)), windows)
+        logits = self._logits(self._gates(words), windows)
         return np.maximum.reduceat(logits, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]))
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -86,16 +93,17 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES, seed: int
     labels = np.r_[labels, labels[again]]
     labels = np.r_[labels, np.zeros(len(texts) - len(labels), np.float32)]  # no words or unknown ones: not toxic
     words, windows, owner = windows_of(texts)
-    codes = word_codes(words)
-    pairs = np.unique(np.repeat(owner, WINDOW) * (len(words) + 1) + windows.ravel()) % (len(words) + 1)
-    texts_with = np.bincount(pairs, minlength=len(words) + 1)[1:]
-    model = ToxicityModel(GatedNetwork(seed, common_buckets(codes[0], texts_with, LEAST_TEXTS)))
+    texts_with = np.zeros(len(words) + 1, np.int64)
+    for rows in np.split(windows, np.flatnonzero(np.diff(owner)) + 1):
+        texts_with[np.unique(rows)] += 1
+    buckets = np.concatenate([word_codes(words[i:i + _BLOCK])[0] for i in range(0, len(words), _BLOCK)])
+    model = ToxicityModel(GatedNetwork(seed, common_buckets(buckets, texts_with[1:], LEAST_TEXTS)))
     adam = Adam(model.network.weights, 0.01, DECAY)
     passes = max(passes, min(60, passes * 1000 // len(texts)))  # about as many steps on few texts
     for turn in range(passes):
         rank = rng.random(len(windows))
         if turn > 1:
-            rank = model._logits(model.network.word_gates(*codes), windows)
+            rank = model._logits(model._gates(words), windows)
         order = np.lexsort((-rank, owner))
         first = np.flatnonzero(np.r_[True, owner[order][1:] != owner[order][:-1]])
         place = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
@@ -115,11 +123,11 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES, seed: int
             used, rows = np.unique(batch, return_inverse=True)
             if used[0]:
                 used, rows = np.r_[0, used], rows + 1
-            _, gradients = model.network.gradients(codes_of(codes, used[1:] - 1),
+            _, gradients = model.network.gradients(word_codes([words[word - 1] for word in used[1:]]),
                                                    rows.reshape(batch.shape), labels[owner[chosen[i:i + size]]],
                                                    rng.random(len(used) - 1) >= DROPPED_VECTORS)
             adam.step(gradients)
-    logits = model._logits(model.network.word_gates(*codes), windows)
+    logits = model._logits(model._gates(words), windows)
     highest = np.maximum.reduceat(logits, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])).astype(float)
     model.slope, model.bias = _scale(highest, labels)
     return model
@@ -141,12 +149,18 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
              label_col: str = "toxic",
              sample: tuple[int, int] = (CLEAN_SAMPLE, TOXIC_SAMPLE)) -> ToxicityModel:
     """Train on at most ``sample`` clean and toxic documents, the first by a hash of
-    their ids.  Rows without id or label are not used."""
+    their ids, and on no more of these whole texts than reach ``SAMPLE_CHARS``
+    characters for a label.  Rows without id or label are not used."""
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("_label"))
     order = F.xxhash64(F.col(id_col).cast("string"))
     clean, toxic = (known.where(F.col("_label") == label).orderBy(order, id_col).limit(most)
                     for label, most in enumerate(sample))
-    rows = docs.select(id_col, text_or_empty(text_col).alias("_text")).join(F.broadcast(clean.union(toxic)), id_col) \
+    text = text_or_empty(text_col)
+    rows = docs.select(id_col, text.alias("_text"), order.alias("_order"), F.length(text).cast("long").alias("_chars")) \
+        .join(F.broadcast(clean.union(toxic)), id_col)
+    # One window per label over the sampled rows alone.
+    before = Window.partitionBy("_label").orderBy("_order", id_col, "_text").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before", F.coalesce(F.sum("_chars").over(before), F.lit(0))).where(F.col("_before") < SAMPLE_CHARS) \
         .select(id_col, "_text", "_label").toPandas().sort_values([id_col, "_text"])
     return train(rows["_text"].tolist(), rows["_label"].to_numpy())
 
@@ -161,7 +175,14 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` and ``predicted`` (1 from a score of 0.5).  Null texts
-    count as empty; an empty text has a score of its own, as any other."""
-    scored = docs.withColumn("score", toxicity_score(text_or_empty(text_col), model))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    """``docs`` with ``score`` and ``predicted`` (1 from a score of 0.5), or these names with
+    an underscore where ``docs`` has such columns.  Null texts count as empty; an
+    empty text has a score of its own, as any other."""
+    score, predicted = free_name(docs, "score"), free_name(docs, "predicted")
+    scored = docs.withColumn(score, toxicity_score(text_or_empty(text_col), model))
+    return scored.withColumn(predicted, (F.col(score) >= 0.5).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The documents that are not toxic, all their columns as they are."""
+    return docs.where(toxicity_score(text_or_empty(text_col), model) < 0.5)
