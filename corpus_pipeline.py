@@ -15,8 +15,7 @@ from periodclose.sources.storage import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    model = queries.toxicity_model(spark, tables_dir)
-    return toxicity.score_documents(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, tables_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
