@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from periodclose.llm import html_text, licenses, mixing, packing, pivot_index, quality, secrets, simhash, toxicity
+from periodclose.llm import (
+    bit_planes, exact_copies, html_text, licenses, mixing, packing, phrases, pivot_index, quality, secrets, simhash, toxicity,
+)
 from periodclose.llm.common import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -60,6 +62,21 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot_index.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding and its exact distance to the centroid."""
+    return bit_planes.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of all with the same text."""
+    return exact_copies.copy_groups(read_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a temperature mix of the sources takes each document."""
     return mixing.mixing_plan(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).select(
