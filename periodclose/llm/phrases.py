@@ -1,32 +1,39 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-Runs of up to three words are counted in each task by a HAT-trie: a shallow trie
-over word numbers, whose leaves are hash tables of all runs that begin alike.  A
-leaf that grows large bursts into one leaf per next word.  When a task holds too
-many runs, its largest subtrees are spilled whole, as sorted runs with the totals
-of their beginnings.  Spark deals the spilled runs out by their first two words
-and merges them there.  What remains, the phrases above a least count, is small
-against the text and is scored by joins.
+Words, then pairs, then runs of three words are counted, each in a pass of its own:
+a run can only be frequent if the shorter runs in it are.  A filter of fixed size
+holds the frequent ones and keeps most others out of the next pass; what slips
+through only costs time.
+
+In a task a HAT-trie counts the runs: a shallow trie over the digits of their
+word numbers, whose leaves are hash tables.  A leaf that grows large bursts into a
+node of smaller ones.  When a task holds too many runs, its largest subtrees are
+spilled whole, as sorted runs.  Spark deals these out by their first two words and
+merges them there.  The frequent phrases are few against the text and are scored
+by joins.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from periodclose.llm.common import numbering, slices, text_or_empty
+from periodclose.llm.common import slices, text_or_empty
 from periodclose.sources.storage import materialize
 
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
-_BITS = 21  # of a word number: three of them fit one key
-_ROOM = 1_000_000  # runs, and words, that a task holds at most
+_BITS, _DIGIT = 21, 7  # of a word number, so that three fit one key, and of a digit of the key
+_ROOM = 400_000  # runs, and words, that a task holds at most
 _BURST = 1 << 14  # runs of a leaf
-_COUNTS = "lang string, phrase string, words int, n long"
+_FILTER = 1 << 26  # bits
+_BUCKET = 1 << 15  # bits of a row of Spark's bitmap functions
+_FACTOR = 1_000_003
 
 
 def split_words(texts: list[bytes]) -> list[bytes]:
@@ -34,112 +41,165 @@ def split_words(texts: list[bytes]) -> list[bytes]:
     return BREAK.join(texts).lower().translate(_BREAKS).replace(BREAK, b" . ").split()
 
 
+def filter_of(codes: DataFrame) -> np.ndarray:
+    """Bits set at the column ``code`` of all rows, as bytes; of the same size for any number of rows."""
+    bit = F.pmod("code", F.lit(_FILTER)) + 1
+    rows = codes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((_FILTER // _BUCKET, _BUCKET // 8), np.uint8)
+    for row in rows.toLocalIterator():
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def passes(bits: np.ndarray, codes):
+    place = codes % _FILTER
+    return bits[place >> 3] >> (place & 7) & 1
+
+
+class WordNumbers(dict):
+    """Numbers words as they are looked up.  One that is not in the filter gets 0, as a
+    break: no frequent phrase holds it."""
+
+    def __init__(self, bits: np.ndarray | None):
+        super().__init__({BREAK: 0})
+        self.bits, self.codes = bits, [0]
+
+    def __missing__(self, word: bytes) -> int:
+        code = crc32(word)
+        if self.bits is not None and not passes(self.bits, code):
+            return 0
+        self.codes.append(code)
+        self[word] = number = len(self)
+        return number
+
+
 class PhraseTrie:
-    """Counts the run of three words from each word on, shorter at the end of a piece;
-    what begins with one or two of its words is summed up when it is spilled."""
+    """Counts of runs of ``size`` words, for one language at a time.
 
-    def __init__(self, room: int = _ROOM, burst: int = _BURST):
-        self.room, self.burst = room, burst
+    ``words`` and ``pairs`` are filters of the frequent ones, or None."""
+
+    def __init__(self, size: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None,
+                 room: int = _ROOM, burst: int = _BURST):
+        self.size, self.words, self.pairs, self.room, self.burst = size, words, pairs, room, burst
         self._empty()
 
     def _empty(self) -> None:
-        self.numbers = numbering()
-        self.numbers[BREAK]  # number 0: no word
-        self.leaves: dict[tuple[str, int], dict[int, int]] = {}
-        self.deep: defaultdict[str, set[int]] = defaultdict(set)  # first words whose leaf has burst
-        self.held = 0
+        self.numbers, self.roots, self.held = WordNumbers(self.words), defaultdict(lambda: [{}]), 0
 
     def add(self, lang: str, words: list[bytes]):
-        """Count a list of words and breaks; yields what had to be spilled."""
+        """Count the runs in a list of words and breaks; yields what had to be spilled."""
         for i in range(0, len(words), self.room):
-            self._count(lang, words[i:i + self.room + 2], self.room)
+            keys, counts = np.unique(self._keys(words[i:i + self.room + self.size - 1]), return_counts=True)
+            root = self.roots[lang]
+            root[0] = self._insert(root[0], keys, counts, 3 * _BITS - _DIGIT)
             if len(self.numbers) > self.room:
                 yield from self.spill()
             elif self.held > self.room:
                 yield from self.spill(self.room // 2)
 
-    def _count(self, lang: str, words: list[bytes], starts: int) -> None:
-        ids = np.zeros(len(words) + 2, np.int64)
-        ids[:-2] = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        first, second = ids[:-2], ids[1:-1]
-        keys = first << 2 * _BITS | second << _BITS | np.where(second > 0, ids[2:], 0)
-        keys, counts = np.unique(keys[:starts][first[:starts] > 0], return_counts=True)
-        if not len(keys):
-            return
-        first = keys >> 2 * _BITS
-        leaf_of = np.where(np.isin(first, list(self.deep[lang])), keys >> _BITS, first)
-        begins = np.flatnonzero(np.r_[True, leaf_of[1:] != leaf_of[:-1]])
-        flat, numbers = keys.tolist(), counts.tolist()
-        for prefix, begin, end in zip(leaf_of[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(flat)], strict=True):
-            leaf = self.leaves.setdefault((lang, prefix), {})
-            self.held -= len(leaf)
-            for key, count in zip(flat[begin:end], numbers[begin:end], strict=True):
-                leaf[key] = leaf.get(key, 0) + count
-            self.held += len(leaf)
-            if len(leaf) > self.burst and prefix < 1 << _BITS:
-                del self.leaves[lang, prefix]
-                self.deep[lang].add(prefix)
-                for key, count in leaf.items():
-                    self.leaves.setdefault((lang, key >> _BITS), {})[key] = count
+    def _keys(self, words: list[bytes]) -> np.ndarray:
+        """The numbers of each run as one key."""
+        ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        places = [ids[i:len(ids) - self.size + 1 + i] for i in range(self.size)]
+        whole = np.logical_and.reduce([place > 0 for place in places])
+        places = [place[whole] for place in places]
+        if self.pairs is not None:
+            codes = np.array(self.numbers.codes)
+            known = np.ones(len(places[0]), bool)
+            for one, other in zip(places, places[1:]):
+                known &= passes(self.pairs, codes[one] * _FACTOR + codes[other]).astype(bool)
+            places = [place[known] for place in places]
+        return sum(place << (2 - i) * _BITS for i, place in enumerate(places))
+
+    def _insert(self, node: dict | list, keys: np.ndarray, counts: np.ndarray, shift: int) -> dict | list:
+        """Add sorted keys to a leaf (a dict) or to the leaves below a node (a list); returns what stands there now."""
+        if isinstance(node, list):
+            ends = np.searchsorted(keys >> shift & (1 << _DIGIT) - 1, np.arange((1 << _DIGIT) + 1)).tolist()
+            for digit, (begin, end) in enumerate(zip(ends, ends[1:])):
+                if end > begin:
+                    node[digit] = self._insert(node[digit], keys[begin:end], counts[begin:end], shift - _DIGIT)
+            return node
+        self.held -= len(node)
+        for key, count in zip(keys.tolist(), counts.tolist(), strict=True):
+            node[key] = node.get(key, 0) + count
+        self.held += len(node)
+        if len(node) <= self.burst or shift < 0:
+            return node
+        parts: list[dict] = [{} for _ in range(1 << _DIGIT)]
+        for key, count in node.items():
+            parts[key >> shift & (1 << _DIGIT) - 1][key] = count
+        return parts
 
     def spill(self, keep: int = 0):
-        """Take out the largest subtrees until at most ``keep`` runs are held, as batches of
+        """Take out the largest leaves until at most ``keep`` runs are held, as batches of
         sorted phrases with their counts.  With nothing kept, the words are forgotten too."""
-        words = pa.array(self.numbers, pa.binary())
-        order = pc.sort_indices(words.slice(1)).to_numpy() + 1
-        rank = np.zeros(len(words), np.int64)
-        rank[order] = np.arange(1, len(words))
-        names = pa.concat_arrays([words.slice(0, 1), words.slice(1).take(pa.array(order - 1))])
+        leaves = [(len(node[i]), lang, node, i) for lang, root in self.roots.items() for node, i in _leaves(root)]
         taken = defaultdict(list)
-        for name in sorted(self.leaves, key=lambda name: -len(self.leaves[name])):
+        for size, lang, node, i in sorted(leaves, key=lambda leaf: -leaf[0]):
             if self.held <= keep:
                 break
-            leaf = self.leaves.pop(name)
-            self.held -= len(leaf)
-            taken[name[0]].append(leaf)
-        for lang, leaves in taken.items():
-            keys = np.fromiter((key for leaf in leaves for key in leaf), np.int64)
-            counts = np.fromiter((count for leaf in leaves for count in leaf.values()), np.int64)
-            mask = (1 << _BITS) - 1
-            keys = rank[keys >> 2 * _BITS] << 2 * _BITS | rank[keys >> _BITS & mask] << _BITS | rank[keys & mask]
-            order = np.argsort(keys)
-            yield from _sorted_run(lang, names, keys[order], counts[order])
+            taken[lang].append(node[i])
+            node[i] = {}
+            self.held -= size
+        names = pa.array(self.numbers, pa.binary())
+        order = pc.sort_indices(names).to_numpy()
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        names = names.take(pa.array(order))
+        for lang, found in taken.items():
+            keys = np.fromiter((key for leaf in found for key in leaf), np.int64)
+            counts = np.fromiter((count for leaf in found for count in leaf.values()), np.int64)
+            words = [rank[keys >> (2 - i) * _BITS & (1 << _BITS) - 1] for i in range(self.size)]
+            order = np.lexsort(words[::-1])
+            for i in range(0, len(order), 50_000):
+                part = order[i:i + 50_000]
+                phrases = pc.binary_join_element_wise(*[names.take(pa.array(word[part])) for word in words], b" ")
+                yield _batch(lang, phrases.cast(pa.string()), counts[part])
         if not keep:
             self._empty()
 
 
-def _sorted_run(lang: str, names: pa.Array, keys: np.ndarray, counts: np.ndarray):
-    """Batches of all phrases of one to three words at the beginning of sorted keys, and of the number of words."""
-    yield _batch(lang, pa.array([""]), 0, counts.sum(keepdims=True))
-    for size in (1, 2, 3):
-        begin = keys >> (3 - size) * _BITS
-        first = np.flatnonzero(np.r_[True, begin[1:] != begin[:-1]])
-        totals, begin = np.add.reduceat(counts, first), begin[first]
-        long_enough = begin & ((1 << _BITS) - 1) > 0
-        totals, begin = totals[long_enough], begin[long_enough]
-        for i in range(0, len(begin), 100_000):
-            part = begin[i:i + 100_000]
-            parts = [names.take(pa.array(part >> place * _BITS & ((1 << _BITS) - 1))) for place in reversed(range(size))]
-            phrases = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-            yield _batch(lang, phrases, size, totals[i:i + 100_000])
-
-
-def _batch(lang: str, phrases: pa.Array, size: int, totals: np.ndarray) -> pa.RecordBatch:
-    count = len(phrases)
-    return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(count, np.int64))), phrases,
-                                       pa.array(np.full(count, size, np.int32)), pa.array(totals)], names=["lang", "phrase", "words", "n"])
-
-
-def _count_task(batches):
-    trie = PhraseTrie()
-    for batch in batches:
-        by_lang = defaultdict(list)
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            by_lang[lang].append(text)
-        for lang, texts in by_lang.items():
-            for begin, end in slices(texts):
-                yield from trie.add(lang, split_words(texts[begin:end]))
-    yield from trie.spill()
+def _leaves(node: list):
+    for i, child in enumerate(node):
+        if isinstance(child, list):
+            yield from _leaves(child)
+        elif child:
+            yield node, i
+
+
+def _batch(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    langs = pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int64)))
+    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], names=["lang", "phrase", "n"])
+
+
+def count_runs(texts: DataFrame, size: int, least: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None) -> DataFrame:
+    """Exact counts of the runs of ``size`` words that occur ``least`` times or more in a
+    language.  Those of single words come with an empty phrase for all words."""
+    def count(batches):
+        trie, totals = PhraseTrie(size, words, pairs), defaultdict(int)
+        for batch in batches:
+            by_lang = defaultdict(list)
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                by_lang[lang].append(text)
+            for lang, found in by_lang.items():
+                for begin, end in slices(found):
+                    split = split_words(found[begin:end])
+                    totals[lang] += len(split) - split.count(BREAK)
+                    yield from trie.add(lang, split)
+        yield from trie.spill()
+        if size == 1:
+            for lang, total in totals.items():
+                yield _batch(lang, pa.array([""]), np.array([total]))
+
+    runs = texts.mapInArrow(count, "lang string, phrase string, n long")
+    beginning = F.xxhash64(F.substring_index("phrase", " ", 2))
+    merged = runs.withColumn("beginning", beginning).repartition("lang", "beginning").groupBy("lang", "beginning", "phrase")
+    return materialize(merged.agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+                       .select("lang", "phrase", F.lit(size).alias("words"), "n"))
+
+
+def _code(word: Column) -> Column:
+    return F.crc32(word.cast("binary"))
 
 
 def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -147,9 +207,12 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
     more in a language, and of all words of a language (an empty phrase)."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         text_or_empty(text_col).cast("binary").alias("text"))
-    runs = texts.mapInArrow(_count_task, _COUNTS).withColumn("beginning", F.xxhash64(F.substring_index("phrase", " ", 2)))
-    merged = runs.repartition("lang", "beginning").groupBy("lang", "beginning", "phrase", "words").agg(F.sum("n").alias("n"))
-    return merged.where((F.col("n") >= least) | (F.col("words") == 0)).drop("beginning")
+    single = count_runs(texts, 1, least)
+    words = filter_of(single.select(_code(F.col("phrase")).alias("code")))
+    double = count_runs(texts, 2, least, words)
+    ends = [_code(F.substring_index("phrase", " ", i)) for i in (1, -1)]
+    pairs = filter_of(double.select((ends[0] * _FACTOR + ends[1]).alias("code")))
+    return single.union(double).union(count_runs(texts, 3, least, words, pairs))
 
 
 def collocations(docs: DataFrame, least: int = 10, most: int = 2000, covered_percent: int = 50, text_col: str = "text",
@@ -162,8 +225,8 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, covered_per
     phrase around them has ``covered_percent`` of theirs.  ``n`` is the number of words in the
     language.  A null language is ``und``; null texts are empty; repeated rows count each.
     """
-    counts = materialize(phrase_counts(docs, least, text_col, lang_col))
-    known = counts.where("words > 0").select("lang", "phrase", F.col("n").cast("decimal(15,0)").alias("n"))
+    counts = phrase_counts(docs, least, text_col, lang_col)
+    known = counts.where("phrase != ''").select("lang", "phrase", F.col("n").cast("decimal(15,0)").alias("n"))
     phrases = counts.where("words > 1").withColumnRenamed("n", "a")
     inner = phrases.where("words = 3").select("lang", F.explode(F.array(
         F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2))).alias("phrase"), "a")
@@ -180,6 +243,6 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, covered_per
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    return best.join(counts.where("words = 0").select("lang", "n"), "lang").select(
+    return best.join(counts.where("phrase = ''").select("lang", "n"), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", *[F.col(f"best.{c}").cast("long").alias(c) for c in "lr"],
         "n", "best.score")

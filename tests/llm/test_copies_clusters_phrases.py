@@ -18,8 +18,8 @@ def table(spark, rows):
     return spark.createDataFrame([(*row, 1, "x", 2) for row in rows], DOCS).repartition(5)
 
 
-@pytest.mark.parametrize("frequent", [1e-4, 0.02])
-def test_copies_equal_brute_force(spark, frequent):
+@pytest.mark.parametrize("counters", [10_000, 30])
+def test_copies_equal_brute_force(spark, counters):
     rng = random.Random(1)
     texts = ["", None, " ", "a b", "a \t\n b", "a b ", "é b", "x" * 300_000] + [f"text {rng.randrange(60)}" for _ in range(300)] + ["notice"] * 200
     rows = [(i, text, "en") for i, text in enumerate(texts)]
@@ -27,7 +27,7 @@ def test_copies_equal_brute_force(spark, frequent):
     for i, text, _ in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(i)
     want = {(i, ids[0], len(ids), i == ids[0], hashlib.sha256(text.encode()).hexdigest()) for text, ids in groups.items() for i in ids}
-    assert {tuple(r) for r in exact_copies.copy_groups(table(spark, rows), frequent=frequent).collect()} == want
+    assert {tuple(r) for r in exact_copies.copy_groups(table(spark, rows), counters=counters).collect()} == want
 
 
 def test_one_of_repeated_rows_stays(spark):
@@ -108,20 +108,27 @@ def test_phrases_equal_brute_force(spark):
     assert phrases.collocations(table(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
 @pytest.mark.parametrize("room, burst", [(50, 5), (400, 20), (10 ** 6, 10)])
-def test_counts_survive_bursts_and_spills(room, burst):
+def test_counts_survive_bursts_and_spills(size, room, burst):
     rng = random.Random(5)
-    trie, want, got = phrases.PhraseTrie(room, burst), Counter(), Counter()
+    trie, want, batches = phrases.PhraseTrie(size, room=room, burst=burst), Counter(), []
     for lang in ("en", "de") * 20:
         words = [rng.choice([b"a", b"b", b"c", b"%d" % rng.randrange(90), phrases.BREAK]) for _ in range(200)]
-        for size in (1, 2, 3):
-            runs = (words[i:i + size] for i in range(len(words) - size + 1))
-            want.update((lang, b" ".join(run).decode()) for run in runs if phrases.BREAK not in run)
-        want[lang, ""] += sum(word != phrases.BREAK for word in words)
-        for batch in trie.add(lang, words):
-            for row in batch.to_pylist():
-                got[row["lang"], row["phrase"]] += row["n"]
-    for batch in trie.spill():
-        for row in batch.to_pylist():
-            got[row["lang"], row["phrase"]] += row["n"]
+        runs = (words[i:i + size] for i in range(len(words) - size + 1))
+        want.update((lang, b" ".join(run).decode()) for run in runs if phrases.BREAK not in run)
+        batches += trie.add(lang, words)
+    batches += trie.spill()
+    got = Counter()
+    for batch in batches:
+        found = [row["phrase"].split() for row in batch.to_pylist()]
+        assert found == sorted(found)
+        got.update({(row["lang"], row["phrase"]): row["n"] for row in batch.to_pylist()})
     assert got == want
+
+
+def test_filter_holds_what_it_was_given(spark):
+    codes = [0, 1, 7, 8, 32767, 32768, phrases._FILTER - 1, phrases._FILTER + 5, 2 ** 40 + 3]
+    bits = phrases.filter_of(spark.createDataFrame([(c,) for c in codes], "code long"))
+    assert all(phrases.passes(bits, np.array(codes))) and np.unpackbits(bits).sum() == len({c % phrases._FILTER for c in codes})
+    assert not phrases.filter_of(spark.createDataFrame([], "code long")).any()
