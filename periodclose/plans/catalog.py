@@ -244,7 +244,7 @@ def commission_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_proposal_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = storage.run_folder(spark, "proposal_snapshots")
-    snapshot_job.start_history(read_one(spark, tables_dir, "proposal_snapshots"), root, schemas.PROPOSAL_SNAPSHOTS)
+    snapshot_job.start_proposal_snapshots(read_one(spark, tables_dir, "proposal_snapshots"), root)
     return snapshot_job.record_proposal_snapshot(read_sources(spark, tables_dir), root, AS_OF)
 
 

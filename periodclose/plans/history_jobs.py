@@ -28,17 +28,18 @@ def _quoted(c):
 
 def csv_fields(history: DataFrame) -> DataFrame:
     """History rows as the dashboard file's text fields: text quoted, null as a
-    bare NA, times 'YYYY-MM-DD HH:MM:SS', dates 'YYYY-MM-DD', n plain digits."""
-    text = {"product_group", "channel", "status", "status_group", "premium_flag", "arrival_age"}
+    bare NA, times 'YYYY-MM-DD HH:MM:SS', dates 'YYYY-MM-DD', n plain digits.
+    In a log whose times are text, damaged ones too, they stay as they are."""
+    text = {f.name for f in history.schema.fields if isinstance(f.dataType, T.StringType)}
     out = []
     for header, col in config.HISTORY_CSV_HEADERS:
         c = F.col(col)
-        if col == "snapshot_ts":
+        if col in text:
+            v = _quoted(c)
+        elif col == "snapshot_ts":
             v = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         elif col in ("arrival_period", "close_period"):
             v = F.date_format(c, "yyyy-MM-dd")
-        elif col in text:
-            v = _quoted(c)
         else:
             v = c.cast("string")
         out.append(F.coalesce(v, F.lit("NA")).alias(header))

@@ -1,17 +1,16 @@
 """The hourly snapshot job and the history backfill.
 
-The history is a base version, partitioned by ``snapshot_ts``, and the batches
-recorded since.  A batch holds the rows of one or more snapshots and, written
-last, the list of their times: readers take each snapshot from the newest
-batch that lists it, so a stopped run changes nothing, two runs in one hour
-leave one copy, and an empty snapshot replaces its old rows.  A period rollover
-in 'overwrite' mode starts a new base.  The proposal snapshots, one row per
-proposal and hour, are stored in the same way.
+The history is one table with a partition per snapshot.  A run joins the stored
+rows of the other hours with its own and publishes both as a new version, so a
+stopped run changes nothing and two runs in one hour leave one copy.  The rollup
+is small; the snapshots per proposal are not, so they are kept in one such
+table per month, and an hourly run writes a month at most.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -30,7 +29,6 @@ from periodclose.sources import storage
 from periodclose.sources.tables import Sources
 
 PARTITION = ("snapshot_ts",)
-_TIMES = T.StructType([T.StructField("snapshot_ts", T.TimestampNTZType())])
 
 
 def in_business_hours(as_of: dt.datetime) -> bool:
@@ -66,47 +64,25 @@ def rollup_at(src: Sources, as_of, first_premium_root: str | None = None) -> Dat
     return snapshot_rollup(snapshot_at(src, as_of, first_premium_root))
 
 
-def _batches(spark, history_root: str, kind: str, schema) -> DataFrame | None:
-    """Rows or times of the batches recorded since the current base, with ``batch``."""
-    path = f"{history_root.rstrip('/')}/recorded/{kind}"
-    if not storage.path_exists(spark, f"{history_root.rstrip('/')}/recorded/times"):
-        return None
-    base = storage.committed_versions(spark, history_root)
-    found = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.StringType())])).parquet(path)
-    return found.where(F.col("batch") > base[-1]) if base else found
-
-
-def recorded_times(spark, history_root: str) -> DataFrame | None:
-    """``snapshot_ts`` of each recorded snapshot, empty ones too, and its newest ``batch``."""
-    times = _batches(spark, history_root, "times", _TIMES)
-    return None if times is None else times.groupBy("snapshot_ts").agg(F.max("batch").alias("batch"))
-
-
 def read_history(spark, history_root: str, schema: T.StructType = schemas.HISTORY) -> DataFrame | None:
     """The stored snapshots, columns in the order of ``schema``; None if there are none."""
-    base = storage.read_current(spark, history_root, schema)
-    newest = recorded_times(spark, history_root)
-    if newest is None:
-        return None if base is None else base.select(*schema.names)
-    rows = _batches(spark, history_root, "rows", schema).join(newest, ["snapshot_ts", "batch"]) \
-        .select(*schema.names)
-    if base is None:
-        return rows
-    return base.select(*schema.names).join(newest, "snapshot_ts", "left_anti").unionByName(rows)
+    stored = storage.read_current(spark, history_root, schema)
+    return None if stored is None else stored.select(*schema.names)
 
 
 def start_history(df: DataFrame, history_root: str, schema: T.StructType = schemas.HISTORY) -> str:
-    """Publish a new base holding only ``df``; tasks write few files per snapshot."""
+    """Publish a history holding only ``df``; tasks write few files per snapshot."""
     rows = df.select(*schema.names).hint("rebalance", F.col("snapshot_ts"))
     return storage.write_version(rows, history_root, partition_by=PARTITION)
 
 
-def store_snapshots(rows: DataFrame, times: DataFrame, history_root: str,
-                    schema: T.StructType = schemas.HISTORY) -> None:
-    """Record ``rows`` as the whole content of the snapshots in ``times``."""
-    batch, root = storage.new_version_id(), f"{history_root.rstrip('/')}/recorded"
-    rows.select(*schema.names).write.parquet(f"{root}/rows/batch={batch}")
-    times.select("snapshot_ts").coalesce(1).write.parquet(f"{root}/times/batch={batch}")
+def replace_snapshots(rows: DataFrame, times: DataFrame, history_root: str,
+                      schema: T.StructType = schemas.HISTORY) -> str:
+    """Publish the history with ``rows`` as the whole content of the snapshots in ``times``."""
+    stored = read_history(rows.sparkSession, history_root, schema)
+    if stored is not None:
+        rows = stored.join(times.select("snapshot_ts"), "snapshot_ts", "left_anti").unionByName(rows.select(*schema.names))
+    return start_history(rows, history_root, schema)
 
 
 def record_snapshot(src: Sources, history_root: str, as_of: dt.datetime,
@@ -126,23 +102,42 @@ def record_snapshot(src: Sources, history_root: str, as_of: dt.datetime,
     if stored is not None and history_write_mode(stored, src.calendar, as_of, rule).first()["mode"] == "overwrite":
         start_history(rollup, history_root)
     else:
-        store_snapshots(rollup, spark.range(1).select(ts.alias("snapshot_ts")), history_root)
+        replace_snapshots(rollup, spark.range(1).select(ts.alias("snapshot_ts")), history_root)
     return read_history(spark, history_root).where(F.col("snapshot_ts") == ts)
 
 
+def _month_root(root: str, month: str) -> str:
+    return f"{root.rstrip('/')}/month={month}"
+
+
+def start_proposal_snapshots(snapshots: DataFrame, root: str) -> None:
+    """Store ``snapshots`` as one table per month."""
+    month = F.date_format("snapshot_ts", "yyyy-MM")
+    for row in snapshots.select(month.alias("month")).distinct().collect():  # one row per month
+        start_history(snapshots.where(month == row["month"]), _month_root(root, row["month"]), schemas.PROPOSAL_SNAPSHOTS)
+
+
+def read_proposal_snapshots(spark, root: str) -> DataFrame:
+    """The snapshots of all stored months."""
+    schema = schemas.PROPOSAL_SNAPSHOTS
+    months = [read_history(spark, path, schema) for path in storage.subfolders(spark, root)]
+    return functools.reduce(DataFrame.unionByName, [m for m in months if m is not None],
+                            spark.createDataFrame([], schema))
+
+
 def record_proposal_snapshot(src: Sources, root: str, as_of: dt.datetime) -> DataFrame:
     """Store the state of every proposal in the closing at ``as_of``, in place of the
     rows of the same hour; returns the whole store.
 
     Outside business hours nothing is stored.  A missing store is created.
     """
-    spark, schema = src.proposals.sparkSession, schemas.PROPOSAL_SNAPSHOTS
+    spark = src.proposals.sparkSession
     if in_business_hours(as_of):
         members = snapshot_members(src.proposals, src.calendar, current_period_value(src.calendar, as_of))
         times = spark.range(1).select(snapshot_hour(as_timestamp(as_of)).alias("snapshot_ts"))
-        store_snapshots(proposal_states(members, as_of), times, root, schema)
-    stored = read_history(spark, root, schema)
-    return spark.createDataFrame([], schema) if stored is None else stored
+        replace_snapshots(proposal_states(members, as_of), times, _month_root(root, f"{as_of:%Y-%m}"),
+                          schemas.PROPOSAL_SNAPSHOTS)
+    return read_proposal_snapshots(spark, root)
 
 
 def export_snapshot(snapshot: DataFrame, export_root: str) -> DataFrame:
@@ -187,15 +182,14 @@ def history_backfill(src: Sources, start: dt.datetime, end: dt.datetime,
 
 
 def write_backfill(src: Sources, history_root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Store the backfill, committing each period; a rerun after a stop computes
-    only the snapshots still missing.  Returns the range's stored rows."""
+    """Store the backfill, a partition per snapshot, publishing each period; a rerun
+    after a stop computes only the snapshots still missing.  Returns the range's
+    stored rows."""
     spark = src.proposals.sparkSession
-    stored, recorded = read_history(spark, history_root), recorded_times(spark, history_root)
+    stored = read_history(spark, history_root)
     done = None if stored is None else stored.select("snapshot_ts").distinct()
-    if recorded is not None:
-        done = done.union(recorded.select("snapshot_ts"))
     for rows, times in history_backfill(src, start, end, done):
-        store_snapshots(rows, times, history_root)
+        replace_snapshots(rows, times, history_root)
     hist = read_history(spark, history_root)
     if hist is None:
         return spark.createDataFrame([], schemas.HISTORY)

@@ -50,6 +50,12 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders in ``root`` by name; none if it does not exist."""
+    fs, p = _fs(spark, root)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{versions[-1]}" if versions else None
@@ -119,4 +125,4 @@ def local_path(path: str) -> str:
 
 __all__ = ["committed_versions", "current_version_path", "local_path", "materialize",
            "new_version_id", "path_exists", "read_current", "run_folder",
-           "shared_folder", "write_version"]
+           "shared_folder", "subfolders", "write_version"]

@@ -61,7 +61,7 @@ def test_proposal_snapshot_replaces_its_hour_only(spark, data_dir):
     saturday = dt.datetime(2025, 11, 22, 9)
     assert snapshot_job.record_proposal_snapshot(src, root, saturday).count() == 0
     kept = [(0, 1, "A", "x")] * 2
-    snapshot_job.start_history(snapshots(spark, *kept, (2, -1, "A", "x")), root, schemas.PROPOSAL_SNAPSHOTS)
+    snapshot_job.start_proposal_snapshots(snapshots(spark, *kept, (2, -1, "A", "x")), root)
     first = rows(snapshot_job.record_proposal_snapshot(src, root, as_of))
     assert sum(r[0] == H[0] for r in first) == 2
     assert len(first) > 3 and all(r[1] != -1 for r in first)

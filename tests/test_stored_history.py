@@ -60,12 +60,11 @@ def test_an_empty_snapshot_replaces_old_rows_and_a_stopped_write_changes_nothing
     snapshot_job.start_history(spark.createDataFrame([history_row(), history_row(dt.datetime(2025, 11, 21, 11))],
                                                      schemas.HISTORY), root)
     newer = spark.createDataFrame([history_row(n=5), history_row(status="Uj", n=6)], schemas.HISTORY)
-    # Stopped after the rows, before their times were listed:
-    newer.write.parquet(f"{root}/recorded/rows/batch={storage.new_version_id()}")
-    assert sorted(r.n for r in snapshot_job.read_history(spark, root).collect()) == [1, 1]
-    snapshot_job.store_snapshots(newer, times, root)
+    path = snapshot_job.replace_snapshots(newer, times, root)
     assert sorted(r.n for r in snapshot_job.read_history(spark, root).collect()) == [1, 5, 6]
-    snapshot_job.store_snapshots(newer.limit(0), times, root)
+    os.remove(f"{storage.local_path(path)}/_SUCCESS")  # as if stopped before the write committed
+    assert sorted(r.n for r in snapshot_job.read_history(spark, root).collect()) == [1, 1]
+    snapshot_job.replace_snapshots(newer.limit(0), times, root)
     assert [r.snapshot_ts.hour for r in snapshot_job.read_history(spark, root).collect()] == [11]
 
 
@@ -73,13 +72,27 @@ def test_backfill_commits_each_period(spark, data_dir):
     src, root = read_sources(spark, f"{data_dir}/sf0.001"), fresh("backfill")
     start, end = dt.datetime(2025, 10, 20, 16), dt.datetime(2025, 11, 21, 8)
     parts = snapshot_job.history_backfill(src, start, end)
-    snapshot_job.store_snapshots(*next(parts), root)  # the run stops after the first period
-    first = {r[0] for r in snapshot_job.recorded_times(spark, root).select("snapshot_ts").collect()}
+    path = snapshot_job.replace_snapshots(*next(parts), root)  # the run stops after the first period
+    first = {r[0] for r in snapshot_job.read_history(spark, root).select("snapshot_ts").distinct().collect()}
+    assert len([name for name in os.listdir(storage.local_path(path)) if name.startswith("snapshot_ts=")]) == len(first) > 1
     rest = [{r.snapshot_ts for r in times.collect()} for _, times in snapshot_job.history_backfill(
-        src, start, end, snapshot_job.recorded_times(spark, root))]
+        src, start, end, snapshot_job.read_history(spark, root).select("snapshot_ts").distinct())]
     assert first and rest and not first & set().union(*rest)
 
 
+def test_an_hourly_run_writes_its_own_month_only(spark, data_dir):
+    src, root, columns = read_sources(spark, f"{data_dir}/sf0.001"), fresh("months"), schemas.PROPOSAL_SNAPSHOTS
+    old = [(dt.datetime(2025, month, 3, 9), month, None, "Halozat", None, "x") for month in (9, 10, 11)]
+    snapshot_job.start_proposal_snapshots(spark.createDataFrame(old * 2, columns), root)
+    for _ in range(2):
+        stored = snapshot_job.record_proposal_snapshot(src, root, HOUR)
+    versions = {path[-2:]: len(storage.committed_versions(spark, path)) for path in storage.subfolders(spark, root)}
+    assert versions == {"09": 1, "10": 1, "11": 3}
+    assert stored.where("status = 'x'").count() == 6
+    now = stored.where("status != 'x' OR status IS NULL")
+    assert now.count() == now.distinct().count() > 0
+
+
 def test_ambiguous_proposal_gives_its_map_rows_once(spark):
     rows = spark.createDataFrame([(1, "A"), (1, "B"), (1, "C")], "proposal_id long, product_group string")
     contracts = spark.createDataFrame([(1, "x"), (1, "y"), (1, "z"), (1, "z")], "proposal_id long, contract_id string")
@@ -121,3 +134,15 @@ def test_single_history_file_with_columns_in_another_order(spark):
     row, = storage.read_current(spark, f"{root}/history", schemas.HISTORY).collect()
     assert (row.n, row.status, row.snapshot_ts, row.close_period) == (3, None, HOUR, None)
     assert storage.read_current(spark, f"{root}/bad").count() == 1
+
+
+def test_history_file_with_a_damaged_time(spark):
+    # Made up: the text log as stored, with a truncated time and one spelled with a T.
+    row = ("VAGYON", "Halozat", "Kesz, \"A\"", None, "I", "2025-11-01", "Aktualis", None, 2, None)
+    log = spark.createDataFrame([(ts, *row) for ts in ("2023-01-02 10:", "2023-01-02T10:00:00", "2023-01-02 11:00:00")], schemas.CLOSING_LOG)
+    root = fresh("damaged")
+    path = history_jobs.export_history_csv(log, f"{root}/file")
+    history_jobs.import_history_csv(spark, path, f"{root}/history", f"{root}/bad")
+    stored = snapshot_job.read_history(spark, f"{root}/history").collect()
+    assert sorted(r.snapshot_ts.hour for r in stored) == [10, 11] and {r.status for r in stored} == {row[2]}
+    assert [r.snapshot_ts for r in storage.read_current(spark, f"{root}/bad").collect()] == ["2023-01-02 10:"]
