@@ -8,7 +8,7 @@ many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from periodclose import config, schemas
 from periodclose.functions.text import ascii_fold
@@ -38,6 +38,27 @@ def orphan_ledger_payments(ledger: DataFrame, proposal_contracts: DataFrame) ->
     return per.join(mapped, "contract_id", "left_anti")
 
 
+def _shortened(text: str) -> Column:
+    """The text itself and every text that deleting one of its characters gives."""
+    c, length = F.col(text), F.char_length(text)
+    without = F.transform(F.sequence(F.lit(1), length), lambda i: F.concat(c.substr(F.lit(1), i - 1), c.substr(i + 1, length)))
+    return F.array_distinct(F.concat(F.array(c), F.when(length > 0, without).otherwise(F.array().cast("array<string>"))))
+
+
+def orphan_payment_candidates(orphans: DataFrame, proposal_contracts: DataFrame) -> DataFrame:
+    """Known contracts that are one typing error away from a ledger contract nobody maps.
+
+    Two ids one edit apart share a text with at most one character deleted from each.
+    So both sides are joined on these texts, some ten an id, and only pairs that meet
+    have their edit distance checked.
+    """
+    known = proposal_contracts.where(F.col("contract_id").isNotNull()).select(F.col("contract_id").alias("known_contract_id")).distinct()
+    index = known.select("known_contract_id", F.explode(_shortened("known_contract_id")).alias("part"))
+    pairs = orphans.select("contract_id").distinct().select("contract_id", F.explode(_shortened("contract_id")).alias("part")) \
+        .join(index, "part").where(F.levenshtein("contract_id", "known_contract_id") == 1).drop("part").distinct()
+    return pairs.withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("contract_id")))
+
+
 def payment_before_arrival(first_premium: DataFrame, proposals: DataFrame) -> DataFrame:
     """First premiums paid before the day their proposal arrived."""
     arrived = (proposals.where(F.col("arrived_at").isNotNull())

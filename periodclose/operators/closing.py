@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from periodclose import config
 from periodclose.functions.text import ascii_fold, channel_category
-from periodclose.functions.time import as_timestamp
-from periodclose.operators.periods import assign_arrival_period, current_period, lookback_start
+from periodclose.functions.time import as_timestamp, month_floor
+from periodclose.operators.periods import (
+    assign_arrival_period, assign_next_cutoff, current_period, lookback_start, proposal_periods,
+)
 from periodclose.operators.proposals import normalize_proposals
 
 
@@ -49,6 +51,38 @@ def closing_forecast(proposals: DataFrame, cal: DataFrame, as_of: dt.datetime,
             .agg(F.sum("backlog").alias("backlog"), F.sum(F.col("backlog") * F.col("chance")).alias("expected_closed")))
 
 
+def closing_pace(proposals: DataFrame, cal: DataFrame, start: dt.date, end: dt.date,
+                 months: int = config.SNAPSHOT_LOOKBACK_MONTHS) -> DataFrame:
+    """The finished rate of every day from ``start`` to ``end``, beside the mean rate of
+    earlier periods at the same distance from the cutoff.
+
+    A proposal belongs to the closing of a few periods only.  It is counted in each on
+    the day it arrives and the day it is processed; running totals over the days of a
+    period give all its daily figures without meeting days and proposals.
+    """
+    days = proposals.sparkSession.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
+    days = assign_next_cutoff(days, cal, "day").where("next_close_cutoff IS NOT NULL") \
+        .withColumn("period", month_floor("next_close_cutoff"))
+    first, last = days.agg(F.min("period"), F.max("period")).first()
+    rows = proposal_periods(proposals, cal).where(F.col("arrival_period").isNotNull())
+    until = F.least("close_period", F.add_months(month_floor("arrived_at"), months), F.lit(last).cast("date"))
+    since = F.greatest(month_floor("arrival_period"), F.lit(first).cast("date"))
+    rows = rows.where(since <= until).withColumn("period", F.explode(F.sequence(since, until, F.expr("INTERVAL 1 MONTH")))) \
+        .where(F.col("period") >= F.col("arrival_period"))
+    arrived, closed = F.to_date("arrived_at"), F.to_date("closed_at")
+    event = lambda day, counts: F.struct(day.alias("day"), F.lit(counts).alias("counted"), F.lit(1 - counts).alias("finished"))
+    events = rows.select("period", F.inline(F.array(event(arrived, 1), event(F.when(closed.isNotNull(), F.greatest(arrived, closed)), 0)))) \
+        .where("day IS NOT NULL").groupBy("period", "day").agg(F.sum("counted").alias("counted"), F.sum("finished").alias("finished"))
+    so_far = Window.partitionBy("period").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
+    left = F.datediff("next_close_cutoff", "day").cast("int").alias("days_left")
+    totals = events.unionByName(days.select("day", "period", left), allowMissingColumns=True).select(
+        "day", "period", "days_left", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(n)
+                                        for c, n in (("counted", "volume"), ("finished", "processed"))])
+    rates = totals.where("days_left IS NOT NULL AND volume > 0").withColumn("finished_rate", 100 * F.col("processed") / F.col("volume"))
+    earlier = Window.partitionBy("days_left").orderBy(F.unix_date("period")).rangeBetween(Window.unboundedPreceding, -1)
+    return rates.withColumn("earlier_rate", F.avg("finished_rate").over(earlier))
+
+
 def commission_basis(members: DataFrame, first_premium: DataFrame) -> DataFrame:
     """Per sales code: its proposals in the closing, processed, processed and paid, pending.
 

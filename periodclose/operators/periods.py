@@ -40,22 +40,22 @@ def current_period_value(cal: DataFrame, as_of) -> dt.date | None:
     return current_period(cal, as_of).first()["current_period"]
 
 
-def _day_table(cal: DataFrame, cutoff: str, smallest_later_label: bool) -> DataFrame:
+def _day_table(cal: DataFrame, cutoff: str, kind: str) -> DataFrame:
     """Day -> label rows covering every day from the first to the last cutoff.
 
-    With ``smallest_later_label`` the label of a day is the smallest period of
-    all rows whose cutoff is on or after the day (a running minimum from the
-    last cutoff backwards), else the month of the nearest such cutoff.
+    The label of a day is, by ``kind``, the smallest ``period`` of all rows whose
+    cutoff is on or after the day (a running minimum from the last cutoff
+    backwards), the nearest such ``cutoff``, or its ``month``.
     """
     cuts = (cal.where(F.col(cutoff).isNotNull())
             .groupBy(F.col(cutoff).alias("cutoff"))
             .agg(F.min("period").alias("label")))
-    if smallest_later_label:
+    if kind == "period":
         # The calendar is a small fixed dimension: these windows see a few dozen rows.
         later = Window.orderBy(F.col("cutoff").desc()).rowsBetween(Window.unboundedPreceding, 0)
         cuts = cuts.withColumn("label", F.min("label").over(later))
     else:
-        cuts = cuts.withColumn("label", month_floor("cutoff"))
+        cuts = cuts.withColumn("label", month_floor("cutoff") if kind == "month" else F.col("cutoff"))
     prev = F.lag("cutoff").over(Window.orderBy("cutoff"))
     cuts = cuts.withColumn("first_day", F.coalesce(F.date_add(prev, 1), F.col("cutoff")))
     return cuts.select(F.explode(F.sequence("first_day", "cutoff")).alias("day"), "label")
@@ -68,12 +68,12 @@ def _cutoff_bounds(cal: DataFrame, *cutoffs: str) -> dict:
 
 
 def _assign(df: DataFrame, cal: DataFrame, ts: str, cutoff: str, out: str,
-            smallest_later_label: bool, bounds: tuple | None = None) -> DataFrame:
+            kind: str, bounds: tuple | None = None) -> DataFrame:
     # The first and last cutoff come from one small job over the calendar:
     # the day table has one row per day between them, so its size is known
     # before it is built, and the first cutoff becomes a literal for the clamp.
     first_cutoff, last_cutoff = bounds or _cutoff_bounds(cal, cutoff)[cutoff]
-    days = (_day_table(cal, cutoff, smallest_later_label)
+    days = (_day_table(cal, cutoff, kind)
             .withColumnRenamed("day", f"_{out}_day")
             .withColumnRenamed("label", out))
     if first_cutoff is None:
@@ -91,19 +91,24 @@ def _assign(df: DataFrame, cal: DataFrame, ts: str, cutoff: str, out: str,
 def assign_arrival_period(df: DataFrame, cal: DataFrame, ts: str = "arrived_at",
                           out: str = "arrival_period") -> DataFrame:
     """Smallest period whose arrival cutoff is on or after the date of ``ts``."""
-    return _assign(df, cal, ts, "arrival_cutoff", out, True)
+    return _assign(df, cal, ts, "arrival_cutoff", out, "period")
 
 
 def assign_close_period(df: DataFrame, cal: DataFrame, ts: str = "closed_at",
                         out: str = "close_period") -> DataFrame:
     """Smallest period whose close cutoff is on or after the date of ``ts``."""
-    return _assign(df, cal, ts, "close_cutoff", out, True)
+    return _assign(df, cal, ts, "close_cutoff", out, "period")
 
 
 def assign_current_period(df: DataFrame, cal: DataFrame, ts: str,
                           out: str = "current_period") -> DataFrame:
     """current_period at each row's ``ts``, for many instants at once."""
-    return _assign(df, cal, ts, "close_cutoff", out, False)
+    return _assign(df, cal, ts, "close_cutoff", out, "month")
+
+
+def assign_next_cutoff(df: DataFrame, cal: DataFrame, ts: str, out: str = "next_close_cutoff") -> DataFrame:
+    """The first close cutoff on or after the date of each row's ``ts``."""
+    return _assign(df, cal, ts, "close_cutoff", out, "cutoff")
 
 
 def register_period_functions(spark, cal: DataFrame) -> None:
@@ -118,7 +123,7 @@ def register_period_functions(spark, cal: DataFrame) -> None:
     bounds = _cutoff_bounds(cal, "arrival_cutoff", "close_cutoff")
     for cutoff, kind in (("arrival_cutoff", "arrival"), ("close_cutoff", "close")):
         first_cutoff, last_cutoff = bounds[cutoff]
-        days = _day_table(cal, cutoff, True)
+        days = _day_table(cal, cutoff, "period")
         if first_cutoff is not None and (last_cutoff - first_cutoff).days + 1 <= BROADCAST_MAX_ROWS:
             days = F.broadcast(days)
         days.createOrReplaceTempView(f"{kind}_period_days")
@@ -139,9 +144,9 @@ def proposal_periods(proposals: DataFrame, cal: DataFrame) -> DataFrame:
 def with_periods(df: DataFrame, cal: DataFrame) -> DataFrame:
     """Add arrival_period and close_period to proposal rows."""
     bounds = _cutoff_bounds(cal, "arrival_cutoff", "close_cutoff")
-    df = _assign(df, cal, "arrived_at", "arrival_cutoff", "arrival_period", True,
+    df = _assign(df, cal, "arrived_at", "arrival_cutoff", "arrival_period", "period",
                  bounds["arrival_cutoff"])
-    return _assign(df, cal, "closed_at", "close_cutoff", "close_period", True, bounds["close_cutoff"])
+    return _assign(df, cal, "closed_at", "close_cutoff", "close_period", "period", bounds["close_cutoff"])
 
 
 def lookback_start(cur: dt.date | None, months: int) -> dt.datetime | None:

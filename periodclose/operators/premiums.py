@@ -156,6 +156,21 @@ def life_proposal_minimums(allocations: DataFrame, receipts: DataFrame,
     return pair_minimums(alloc, eligible_receipt_minimums(receipts))
 
 
+def booked_payments(routing: DataFrame, ledger: DataFrame, allocations: DataFrame, receipts: DataFrame,
+                    since: dt.datetime) -> DataFrame:
+    """Single payments of routed proposals booked from ``since`` on: route, proposal, payment
+    and booking time.  Proposals sharing a contract each get its payments."""
+    booked = F.col("booked_at") >= as_timestamp(since)
+    contracts = routing.where((F.col("route") == "nonlife") & F.col("contract_id").isNotNull()) \
+        .select("proposal_id", "contract_id").distinct()
+    nonlife = ledger.where(booked).select(F.col("ledger_id").alias("payment_id"), "contract_id", "booked_at").distinct() \
+        .join(contracts, "contract_id").select(F.lit("nonlife").alias("route"), "proposal_id", "payment_id", "booked_at")
+    life = eligible_life_allocations(allocations.where(booked), receipts) \
+        .join(routing.where(F.col("route") == "life").select("proposal_id"), "proposal_id", "left_semi") \
+        .select(F.lit("life").alias("route"), "proposal_id", F.col("allocation_id").alias("payment_id"), "booked_at")
+    return nonlife.unionByName(life).distinct()
+
+
 def first_nonlife_premium(routing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per non-life (proposal_id, contract_id) with a ledger payment: the contract's minimums."""
     keys = (routing.where((F.col("route") == "nonlife") & F.col("contract_id").isNotNull())

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from periodclose.config import PROCESSED
 from periodclose.functions.time import as_timestamp, elapsed_days
 from periodclose.operators.common import empty_like
 
@@ -67,6 +68,64 @@ def unclear_proposals(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(unclear, "proposal_id", "left_semi")
 
 
+def status_at(events: DataFrame, stays: DataFrame, at: str = "booked_at") -> DataFrame:
+    """``events`` of proposals with the last status known at their time ``at``, and since when.
+
+    The stays of a proposal, at most one per snapshot, travel as one row.  So events are
+    never sorted, and those of a proposal with very many can be split over tasks.
+    """
+    known = stays.groupBy("proposal_id").agg(F.collect_list(F.struct("valid_from", *STATUS)).alias("_stays"))
+    last = F.array_max(F.filter("_stays", lambda stay: stay["valid_from"] <= F.col(at)))
+    return events.join(known, "proposal_id", "left").withColumn("_last", last).select(
+        *events.columns, F.col("_last.valid_from").alias("status_since"), *[F.col(f"_last.{c}").alias(c) for c in STATUS])
+
+
+def stalled_proposals(snapshots: DataFrame, hours: int = 168) -> DataFrame:
+    """Stays in an unfinished status of at least ``hours``, and the first snapshot to show it."""
+    proposal = Window.partitionBy("proposal_id")
+    in_time = proposal.orderBy("snapshot_ts")
+    seen = _states(snapshots).select(
+        "*", F.max("unclear").over(proposal).alias("quarantined"), F.lag("snapshot_ts").over(in_time).alias("previous_ts"),
+        F.lag("state").over(in_time).alias("previous"))
+    begins = F.when(F.col("previous_ts").isNull() | _differs("previous", "state"), F.col("snapshot_ts"))
+    stays = seen.withColumn("stalled_since", F.last(begins, ignorenulls=True).over(in_time))
+    unfinished = F.coalesce(F.col("state.status_group") != PROCESSED, F.lit(True))
+    late = F.col("snapshot_ts") >= F.col("stalled_since") + F.make_dt_interval(hours=F.lit(hours))
+    return stays.where(~F.col("quarantined") & unfinished & late).groupBy("proposal_id", "stalled_since", "state") \
+        .agg(F.min("snapshot_ts").alias("noticed_at")) \
+        .select("proposal_id", *[F.col(f"state.{c}").alias(c) for c in STATUS], "stalled_since", "noticed_at")
+
+
+def snapshots_between(snapshots: DataFrame, start: dt.datetime, end: dt.datetime) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows of two snapshots and their times, ``before`` and ``after``: the latest ones at
+    or before ``start`` and ``end``.  No rows unless there are both.  The times are
+    resolved first, so the scan reads only these two snapshots."""
+    ts = F.col("snapshot_ts")
+    found = snapshots.agg(*[F.max(F.when(ts <= as_timestamp(t), ts)) for t in (start, end)]).first()
+    if None in tuple(found):
+        return empty_like(snapshots), dict.fromkeys(("before", "after"), F.lit(None).cast("timestamp_ntz"))
+    at = dict(zip(("before", "after"), map(as_timestamp, found), strict=True))
+    return snapshots.where((ts == at["before"]) | (ts == at["after"])), at
+
+
+def backlog_bridge(snapshots: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Per product group, how the open backlog of one snapshot became that of a later one.
+
+    A proposal is open in a snapshot if any of its rows there is unfinished.
+    """
+    pair, at = snapshots_between(snapshots, start, end)
+    unfinished = F.coalesce(F.col("status_group") != PROCESSED, F.lit(True))
+    # True: open, False: done, null: absent.
+    cases = pair.groupBy("proposal_id", "product_group").agg(*[
+        F.max(F.when(F.col("snapshot_ts") == time, unfinished)).alias(side) for side, time in at.items()])
+    was, now = F.col("before"), F.col("after")
+    is_open = lambda side: F.coalesce(side, F.lit(False))
+    return cases.where(is_open(was) | is_open(now)).groupBy("product_group").agg(
+        F.count_if(was).alias("open_before"), F.count_if(was.isNull() & now).alias("entered"),
+        F.count_if(~was & now).alias("reopened"), F.count_if(was & ~now).alias("processed"),
+        F.count_if(was & now.isNull()).alias("dropped"), F.count_if(now).alias("open_after"))
+
+
 def status_flow(stays: DataFrame) -> DataFrame:
     """Moves from one status to the next, and the mean days stayed before.
 
@@ -86,24 +145,15 @@ def proposal_status_changes(snapshots: DataFrame, start: dt.datetime,
     """Proposals whose status group differs between two snapshots: (changes, unclear).
 
     ``start`` and ``end`` each stand for the latest snapshot at or before them.
-    Both times are resolved first, so the scan reads only these two snapshots.
     ``unclear`` holds the stored rows of proposals with several status groups in
     one of the two snapshots.
     """
-    ts = F.col("snapshot_ts")
-    before, after = snapshots.agg(*[F.max(F.when(ts <= as_timestamp(t), ts)) for t in (start, end)]).first()
-    times = {"before": before, "after": after}
-    if before is None or after is None:
-        pair = empty_like(snapshots)
-        at = {side: F.lit(None).cast("timestamp_ntz") for side in times}
-    else:
-        at = {side: as_timestamp(t) for side, t in times.items()}
-        pair = snapshots.where((ts == at["before"]) | (ts == at["after"]))
+    pair, at = snapshots_between(snapshots, start, end)
     # A struct keeps a null status group apart from a missing snapshot.
     group = F.struct("status_group")
     both = pair.groupBy("proposal_id").agg(*[
-        f(F.when(ts == at[side], group)).alias(f"{side}_{name}")
-        for side in times for name, f in (("min", F.min), ("max", F.max))]) \
+        f(F.when(F.col("snapshot_ts") == at[side], group)).alias(f"{side}_{name}")
+        for side in at for name, f in (("min", F.min), ("max", F.max))]) \
         .where(F.col("before_min").isNotNull() & F.col("after_min").isNotNull())
     unclear = _differs("before_min", "before_max") | _differs("after_min", "after_max")
     changes = both.where(~unclear & _differs("before_min", "after_min")).select(

@@ -99,6 +99,11 @@ def snapshot_rollup(snapshot: DataFrame) -> DataFrame:
     keys = [k for k in schemas.HISTORY_KEYS if k != "arrival_age"]
     rolled = materialize(add_premium_flag(snapshot).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), strict_mean("turnaround_days").alias("avg_turnaround")))
+    return age_rollup(rolled)
+
+
+def age_rollup(rolled: DataFrame) -> DataFrame:
+    """Rollup rows with their arrival age, in the columns of the history."""
     latest = rolled.groupBy("snapshot_ts").agg(F.max("close_period").alias("latest_close"))
     return rolled.join(latest, "snapshot_ts").withColumn("arrival_age", _age(F.col("latest_close"))) \
         .select(*schemas.HISTORY_COLUMNS)

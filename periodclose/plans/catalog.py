@@ -12,8 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from periodclose import config, schemas
-from periodclose.operators import analytics, checks, closing, history, metrics, premiums, proposal_history, proposals
+from periodclose import config
+from periodclose.operators import (
+    analytics, checks, closing, history, metrics, premiums, proposal_history, proposals, turnaround, workload,
+)
 from periodclose.operators.periods import current_period_value, proposal_periods as _periods
 from periodclose.operators import periods as _p
 from periodclose.operators.snapshot import add_arrival_age, snapshot_members, snapshot_rollup as _rollup
@@ -26,6 +28,7 @@ BACKFILL_START = dt.datetime(2025, 11, 17, 7, 0, 0)
 BACKFILL_END = dt.datetime(2025, 11, 21, 17, 0, 0)
 CHANGES_START = dt.datetime(2025, 11, 14, 17, 0, 0)
 CHANGES_END = dt.datetime(2025, 11, 21, 17, 0, 0)
+PACE_START, PACE_END = dt.date(2025, 1, 1), dt.date(2025, 11, 21)
 
 
 def _clean_history(spark, tables_dir) -> DataFrame:
@@ -100,6 +103,19 @@ def period_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      read_one(spark, tables_dir, "cutoff_calendar"))
 
 
+def working_day_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnaround.working_day_turnaround(read_one(spark, tables_dir, "proposals"), AS_OF)
+
+
+def open_proposals_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.open_proposals_timeline(read_one(spark, tables_dir, "proposals"))
+
+
+def concurrent_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.concurrent_proposals(read_one(spark, tables_dir, "proposals"),
+                                         read_one(spark, tables_dir, "proposal_contracts"))
+
+
 # --- first premium ---------------------------------------------------------
 
 def premium_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +249,11 @@ def closing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_one(spark, tables_dir, "cutoff_calendar"), AS_OF)
 
 
+def closing_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return closing.closing_pace(read_one(spark, tables_dir, "proposals"),
+                                read_one(spark, tables_dir, "cutoff_calendar"), PACE_START, PACE_END)
+
+
 def commission_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_sources(spark, tables_dir)
     cur = current_period_value(src.calendar, AS_OF)
@@ -268,6 +289,20 @@ def status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
         proposal_history.status_stays(read_one(spark, tables_dir, "proposal_snapshots")))
 
 
+def backlog_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return proposal_history.backlog_bridge(read_one(spark, tables_dir, "proposal_snapshots"), CHANGES_START, CHANGES_END)
+
+
+def status_at_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of each proposal when its premiums were booked, from the first snapshot on."""
+    src, routing = _routing(spark, tables_dir)
+    snapshots = read_one(spark, tables_dir, "proposal_snapshots")
+    since = snapshots.agg(F.min("snapshot_ts")).first()[0] or dt.datetime.max
+    payments = premiums.booked_payments(storage.materialize(routing), src.nonlife_ledger, src.life_allocations,
+                                        src.life_receipts, since)
+    return proposal_history.status_at(payments, proposal_history.proposal_status_history(snapshots))
+
+
 # --- history and dashboard -------------------------------------------------
 
 def load_history_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,6 +425,11 @@ def orphan_ledger_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          read_one(spark, tables_dir, "proposal_contracts"))
 
 
+def orphan_payment_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.orphan_payment_candidates(orphan_ledger_payments(spark, tables_dir),
+                                            read_one(spark, tables_dir, "proposal_contracts"))
+
+
 def payment_before_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     src, fp = _first_premium(spark, tables_dir)
     return checks.payment_before_arrival(fp, src.proposals)
@@ -462,6 +502,14 @@ def streaming_first_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return premium_stream.read_first_premium(spark, root)
 
 
+def streaming_stalled_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from periodclose.streaming import stall_stream
+    root = storage.run_folder(spark, "stall_stream")
+    stall_stream.start_stall_stream(spark, f"{tables_dir.rstrip('/')}/proposal_snapshots*.parquet",
+                                    f"{root}/stalls", f"{root}/checkpoint").awaitTermination()
+    return storage.read_current(spark, f"{root}/stalls")
+
+
 def source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from periodclose.plans.ingest import ingest_sources
     return ingest_sources(spark, tables_dir, storage.run_folder(spark, "sources"))

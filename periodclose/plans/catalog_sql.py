@@ -420,6 +420,69 @@ QUERIES = {
           UNION ALL SELECT p.period, 'out_of_order' FROM per p WHERE EXISTS (
             SELECT 1 FROM per q WHERE q.period < p.period
               AND (q.max_a >= p.min_a OR q.max_c >= p.min_c)))""",
+    # Day by day, in both directions.
+    "working_day_turnaround": f"""SELECT proposal_id, arrived_at, closed_at, CASE WHEN b >= a
+          THEN len(list_filter(generate_series(a + INTERVAL 1 DAY, b, INTERVAL 1 DAY), lambda d: isodow(d) < 6))
+          ELSE -len(list_filter(generate_series(b + INTERVAL 1 DAY, a, INTERVAL 1 DAY), lambda d: isodow(d) < 6)) END AS working_days
+        FROM (SELECT DISTINCT proposal_id, arrived_at, closed_at, date_trunc('day', arrived_at) AS a,
+                date_trunc('day', coalesce(closed_at, {AS_OF})) AS b FROM proposals)""",
+    "open_proposals_timeline": """WITH c AS (SELECT DISTINCT proposal_id, arrived_at, closed_at FROM proposals
+          WHERE arrived_at IS NOT NULL AND (closed_at IS NULL OR closed_at >= arrived_at)),
+        e AS (SELECT arrived_at AS "at", 1 AS a, 0 AS z FROM c UNION ALL SELECT closed_at, 0, 1 FROM c WHERE closed_at IS NOT NULL),
+        m AS (SELECT "at", CAST(sum(a) AS BIGINT) AS arrived, CAST(sum(z) AS BIGINT) AS closed FROM e GROUP BY "at")
+        SELECT "at", arrived, closed, (SELECT count(*) FROM c WHERE c.arrived_at <= m."at")
+          - (SELECT count(*) FROM c WHERE c.closed_at <= m."at") AS open FROM m""",
+    "concurrent_proposals": """WITH s AS (SELECT DISTINCT m.contract_id, p.proposal_id, p.arrived_at AS a, p.closed_at AS z
+          FROM proposals p JOIN proposal_contracts m ON m.proposal_id = p.proposal_id
+          WHERE m.contract_id IS NOT NULL AND p.arrived_at IS NOT NULL AND (p.closed_at IS NULL OR p.closed_at > p.arrived_at))
+        SELECT DISTINCT x.contract_id, x.proposal_id, y.proposal_id AS other_proposal_id,
+          greatest(x.a, y.a) AS overlap_from, least(x.z, y.z) AS overlap_to
+        FROM s x JOIN s y ON x.contract_id = y.contract_id AND x.proposal_id < y.proposal_id
+        WHERE (x.z IS NULL OR x.z > y.a) AND (y.z IS NULL OR y.z > x.a)""",
+    "closing_pace": f"""WITH p AS ({PROPOSAL_PERIODS}),
+        d AS (SELECT day, date_trunc('month', c) AS period, CAST(c - day AS INTEGER) AS days_left FROM (
+          SELECT day, (SELECT min(close_cutoff) FROM cutoff_calendar WHERE close_cutoff >= day) AS c
+          FROM (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-11-21', INTERVAL 1 DAY)) AS DATE) AS day))),
+        v AS (SELECT day, d.period, days_left, count(*) AS volume,
+            count(*) FILTER (WHERE CAST(closed_at AS DATE) <= day) AS processed
+          FROM d JOIN p ON CAST(arrived_at AS DATE) <= day AND arrived_at >= d.period - INTERVAL 4 MONTH
+            AND arrival_period <= d.period AND (close_period IS NULL OR close_period >= d.period) GROUP BY 1, 2, 3),
+        r AS (SELECT *, 100.0 * processed / volume AS rate FROM v)
+        SELECT day, CAST(period AS DATE) AS period, days_left, volume, processed, rate AS finished_rate,
+          (SELECT avg(o.rate) FROM r o WHERE o.period < r.period AND o.days_left = r.days_left) AS earlier_rate FROM r""",
+    "backlog_bridge": """WITH t AS (SELECT max(snapshot_ts) FILTER (WHERE snapshot_ts <= TIMESTAMP '2025-11-14 17:00:00') AS b,
+            max(snapshot_ts) FILTER (WHERE snapshot_ts <= TIMESTAMP '2025-11-21 17:00:00') AS a FROM proposal_snapshots),
+        s AS (SELECT proposal_id, product_group, snapshot_ts,
+            CASE WHEN bool_or(status_group IS DISTINCT FROM 'Feldolgozott') THEN 'open' ELSE 'done' END AS state
+          FROM proposal_snapshots GROUP BY 1, 2, 3),
+        k AS (SELECT c.proposal_id, c.product_group, coalesce(x.state, 'absent') AS was, coalesce(y.state, 'absent') AS now
+          FROM (SELECT DISTINCT proposal_id, product_group FROM s) c CROSS JOIN t
+          LEFT JOIN s x ON x.proposal_id = c.proposal_id AND x.product_group IS NOT DISTINCT FROM c.product_group AND x.snapshot_ts = t.b
+          LEFT JOIN s y ON y.proposal_id = c.proposal_id AND y.product_group IS NOT DISTINCT FROM c.product_group AND y.snapshot_ts = t.a
+          WHERE t.b IS NOT NULL AND t.a IS NOT NULL)
+        SELECT product_group, count(*) FILTER (WHERE was = 'open') AS open_before,
+          count(*) FILTER (WHERE was = 'absent' AND now = 'open') AS entered, count(*) FILTER (WHERE was = 'done' AND now = 'open') AS reopened,
+          count(*) FILTER (WHERE was = 'open' AND now = 'done') AS processed, count(*) FILTER (WHERE was = 'open' AND now = 'absent') AS dropped,
+          count(*) FILTER (WHERE now = 'open') AS open_after FROM k WHERE 'open' IN (was, now) GROUP BY 1""",
+    "status_at_payment": f"""WITH h AS ({STAYS}), r AS ({ROUTING}),
+        pay AS (SELECT DISTINCT 'nonlife' AS route, r.proposal_id, l.ledger_id AS payment_id, l.booked_at
+            FROM r JOIN nonlife_ledger l ON l.contract_id = r.contract_id WHERE r.route = 'nonlife'
+          UNION SELECT 'life', r.proposal_id, e.allocation_id, e.booked_at
+            FROM r JOIN ({ELIGIBLE}) e ON e.proposal_id = r.proposal_id WHERE r.route = 'life')
+        SELECT p.route, p.proposal_id, p.payment_id, p.booked_at, s.valid_from AS status_since, s.status_group, s.status
+        FROM pay p LEFT JOIN h s ON s.proposal_id = p.proposal_id AND s.valid_from = (
+          SELECT max(valid_from) FROM h WHERE h.proposal_id = p.proposal_id AND h.valid_from <= p.booked_at)
+        WHERE p.booked_at >= (SELECT min(snapshot_ts) FROM proposal_snapshots)""",
+    "streaming_stalled_proposals": f"""SELECT h.proposal_id, h.status_group, h.status, h.valid_from AS stalled_since,
+          min(s.snapshot_ts) AS noticed_at
+        FROM ({STAYS}) h JOIN proposal_snapshots s ON s.proposal_id = h.proposal_id
+          AND s.snapshot_ts BETWEEN h.valid_from + INTERVAL 168 HOUR AND h.last_seen
+        WHERE h.status_group IS DISTINCT FROM 'Feldolgozott' GROUP BY ALL""",
+    "orphan_payment_candidates": """WITH o AS (SELECT DISTINCT contract_id FROM nonlife_ledger WHERE contract_id NOT IN (
+            SELECT contract_id FROM proposal_contracts WHERE contract_id IS NOT NULL)),
+        k AS (SELECT DISTINCT contract_id AS known FROM proposal_contracts WHERE contract_id IS NOT NULL)
+        SELECT contract_id, known AS known_contract_id, count(*) OVER (PARTITION BY contract_id) AS candidates
+        FROM o JOIN k ON levenshtein(contract_id, known) = 1""",
     "record_proposal_snapshot": f"""SELECT * FROM proposal_snapshots
         WHERE snapshot_ts <> date_trunc('hour', {AS_OF})
         UNION ALL SELECT DISTINCT snapshot_ts, proposal_id, product_group, channel, status_group, status

@@ -16,7 +16,7 @@ from periodclose.operators.premiums import (
     premium_cohort, premiums_of_routing, product_routing, split_by_contract,
 )
 from periodclose.sources import storage
-from periodclose.sources.tables import Sources
+from periodclose.sources.tables import Sources, insert_into_table
 
 STORED_COLUMNS = schemas.FIRST_PREMIUM_COLUMNS + ("route",)
 KEYS = ("proposal_id", "contract_id", "route")
@@ -48,6 +48,11 @@ def refresh_first_premium(src: Sources, as_of, table_root: str,
     return path
 
 
+def load_premium_cohort(src: Sources, as_of, table: str, empty_first: bool = False) -> None:
+    """Insert the cohort at ``as_of`` into an existing table; contract numbers follow later."""
+    insert_into_table(premium_cohort(src.proposals, current_period_value(src.calendar, as_of)), table, empty_first)
+
+
 def cohort_routing(src: Sources, cur) -> DataFrame:
     """Routed cohort rows of ``cur`` with their contract (ambiguous ones left out)."""
     with_contract, _ = cohort_contracts(premium_cohort(src.proposals, cur), src.proposal_contracts)

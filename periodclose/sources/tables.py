@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from periodclose import schemas
 
@@ -80,6 +80,26 @@ def read_location(spark: SparkSession, location, schema) -> DataFrame:
     return read_parquet(spark, location, schema)
 
 
+def fill_columns(df: DataFrame, schema) -> DataFrame:
+    """The columns of ``schema`` by name, in its order and types; those that ``df`` lacks are
+    null, to be filled later."""
+    return df.select([(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in schema.fields])
+
+
+def insert_into_table(df: DataFrame, table: str, empty_first: bool = False) -> None:
+    """Insert rows into an existing table of the session's catalog, after those already there
+    or, with ``empty_first``, in place of them.
+
+    Columns are matched by name, whatever their order.  A column that the table lacks
+    is an error, not a loss.
+    """
+    schema = df.sparkSession.table(table).schema
+    if unknown := set(df.columns) - set(schema.names):
+        raise ValueError(f"{table} has no columns {sorted(unknown)}")
+    fill_columns(df, schema).write.insertInto(table, overwrite=empty_first)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The six operational source tables of the closing jobs."""

@@ -25,9 +25,7 @@ from periodclose.operators.premiums import (
 from periodclose.plans.first_premium import STORED_COLUMNS, cohort_routing, merge_first_premium, published
 from periodclose.sources import storage
 from periodclose.sources.tables import Sources
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from periodclose.streaming.state import start_with_rocksdb
 
 
 def _life_keys(routing: DataFrame) -> DataFrame:
@@ -88,13 +86,7 @@ def start_first_premium_stream(src: Sources, as_of, ledger_path: str, receipts_p
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     writer = (payments.writeStream.foreachBatch(lambda batch, _: merge_payments(batch, routing, root))
               .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger))
-    # A query keeps the settings it started with, so the session's own can be put back.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    return start_with_rocksdb(spark, writer)
 
 
 def read_first_premium(spark: SparkSession, root: str) -> DataFrame | None:
