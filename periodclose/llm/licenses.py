@@ -74,6 +74,10 @@ TEMPLATES = (
      General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
      option) any later version."""),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "Released under the GNU General Public License v2."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+     General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+     option) any later version."""),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -88,6 +92,9 @@ TEMPLATES = (
     ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
      General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
      option) any later version."""),
+    ("LGPL-3.0", """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+     General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+     option) any later version."""),
     (RESERVED, "All rights reserved."),
     *map(_full_text, ("Apache-2.0", "MPL-2.0", "LGPL-2.1", "LGPL-3.0")),
 )
@@ -182,9 +189,12 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates=TEMPLATES,
         parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n"),
                                           F.split(text, r"(?<=[.!?])\s+")))
         parts = F.transform(parts, lambda p: _with(_word_list(p), lambda w: F.array_distinct(_pairs(w))))
+        dice = lambda p, t: 2 * F.size(F.array_intersect(p, t["bigrams"])) / (F.size(p) + t["size"])
+        # Versions of a licence differ in a word or two, so only the best template of a place counts.
+        best = lambda p, t, alike: F.when((alike >= least) & ~F.exists(found, lambda u: (u["id"] != t["id"]) & (dice(p, u) > alike)), -alike)
         return _with(parts, lambda parts: F.flatten(F.transform(found, lambda t: F.transform(
             F.filter(F.concat(parts, _windows(pairs, t)), lambda p: F.size(p).between(t["low"], t["high"])),
-            lambda p: entry(-2 * F.size(F.array_intersect(p, t["bigrams"])) / (F.size(p) + t["size"]), t["id"])))))
+            lambda p: entry(F.coalesce(_with(dice(p, t), lambda alike: best(p, t, alike)), F.lit(0.0)), t["id"])))))
 
     nothing = F.array().cast("array<struct<reserved:boolean,distance:double,id:string>>")
     matches = _with(_word_list(text), lambda words: _with(_pairs(words), lambda pairs: _with(

@@ -3,8 +3,9 @@
 Three kinds of credentials always count: values assigned to a secret's name,
 access key ids and long hexadecimal strings.  Other random-looking tokens are
 candidates only.  Their hashes are counted over the whole corpus by distinct
-repositories and owners: a token that several owners have is a copied example,
-while one that stays with its owner looks live and counts too.
+repositories and owners, copies of one text once: a token that several owners have,
+or two owners in many repositories, is a copied example, while one that stays with
+its owner looks live and counts too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _OTHER = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}")
 LEAST_ENTROPY = 3.5  # bits a sign, of other tokens
 EXAMPLE_OWNERS = 3  # owners from which on a token is a copied example
+EXAMPLE_REPOSITORIES = 5  # repositories from which on it is one with two owners
 REDACTED = "[SECRET]"
 _FOUND = "array<struct<start:int,kind_no:int,end:int,value_hash:string>>"
 
@@ -66,19 +68,23 @@ def candidate_column(text: Column) -> Column:
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Distinct repositories and owners of each ``value_hash``.  Distinct triples
-    first, so that a value copied everywhere is counted in two small steps."""
-    triples = candidates.select("value_hash", "repository", "owner").distinct()
+    """Distinct repositories and owners of each ``value_hash``.  A text counts once, for the
+    first of those that have copies of it.  Distinct triples come before the counts, so
+    that a value copied everywhere is counted in small steps."""
+    texts = candidates.groupBy("value_hash", "text_hash").agg(F.min("repository").alias("repository"), F.min("owner").alias("owner"))
+    triples = texts.select("value_hash", "repository", "owner").distinct()
     return triples.groupBy("value_hash").agg(F.countDistinct("repository").alias("repositories"),
                                              F.countDistinct("owner").alias("owners"))
 
 
 def scan_secrets(docs: DataFrame, owner: Column | str, repository: Column | str, id_col: str = "doc_id",
-                 text_col: str = "text", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 text_col: str = "text", example_owners: int = EXAMPLE_OWNERS,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """One row per row of ``docs``: id, ``text_hash`` and ``secrets``, an array by start and
     kind of structs of start, kind_no, end (code points, end exclusive), value_hash,
-    repositories, owners and ``live``: few owners have the value.  Candidates of
-    no certain kind are in the array only if they look live.
+    repositories, owners and ``live``: the value is no copied example.  Candidates of no
+    certain kind are there only if they look live; the others are in ``copied``, an
+    array of the same form.
 
     Null and empty texts have no secrets; a null owner or repository is not
     counted as one.  Repeated rows each get their row.
@@ -89,14 +95,15 @@ def scan_secrets(docs: DataFrame, owner: Column | str, repository: Column | str,
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.md5(text).alias("text_hash"),
         as_column(owner).cast("string").alias("owner"), as_column(repository).cast("string").alias("repository"),
         candidate_column(text).alias("found")))
-    single = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.inline("found"))
-    judged = single.join(ownership(single), "value_hash").withColumn("live", F.col("owners") < example_owners) \
-        .where((F.col("kind_no") < 3) | F.col("live"))
+    single = scanned.where(F.size("found") > 0).select("row", "text_hash", "owner", "repository", F.inline("found"))
+    example = (F.col("owners") >= example_owners) | ((F.col("owners") > 1) & (F.col("repositories") >= example_repositories))
+    judged = single.join(ownership(single), "value_hash").withColumn("live", ~example)
     spans = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-        "start", "kind_no", "end", "value_hash", "repositories", "owners", "live"))).alias("secrets"))
+        "start", "kind_no", "end", "value_hash", "repositories", "owners", "live"))).alias("all"))
+    found = F.coalesce("all", F.array().cast(spans.schema["all"].dataType))
+    counts = lambda s: (s["kind_no"] < 3) | s["live"]
     return scanned.join(spans, "row", "left").select(
-        F.col("id").alias(id_col), "text_hash",
-        F.coalesce("secrets", F.array().cast(spans.schema["secrets"].dataType)).alias("secrets"))
+        F.col("id").alias(id_col), "text_hash", F.filter(found, counts).alias("secrets"), F.filter(found, lambda s: ~counts(s)).alias("copied"))
 
 
 def span_list(secrets: Column) -> Column:
@@ -109,14 +116,17 @@ def span_list(secrets: Column) -> Column:
 def secret_report(docs: DataFrame, owner: Column | str, repository: Column | str, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Per document the counts of the certain kinds, a digest of their spans, all
-    spans, and how many of them look live or copied."""
+    spans, how many of them look live or copied, and the copied examples among the
+    other tokens, with the repositories and owners that have them."""
     found = scan_secrets(docs, owner, repository, id_col, text_col)
     certain = F.filter("secrets", lambda s: s["kind_no"] < 3)
     count = lambda k: F.size(F.filter("secrets", lambda s: s["kind_no"] == k)).cast("long")
     live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long")
     return found.select(id_col, count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(span_list(certain), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
-                        live.alias("n_live"), (F.size("secrets").cast("long") - live).alias("n_copied"))
+                        live.alias("n_live"), (F.size("secrets").cast("long") - live).alias("n_copied"),
+                        F.transform("copied", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "repositories", "owners")]))
+                        .alias("copied_examples"))
 
 
 def redact_secrets(docs: DataFrame, owner: Column | str, repository: Column | str, id_col: str = "doc_id",
