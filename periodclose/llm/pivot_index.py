@@ -6,11 +6,16 @@ combination of shared points, and only there their similarity is computed.
 Long lists are cut into blocks that meet pairwise, so no task holds a whole
 list.  A pair that shares more than one list counts in the first only.  Tasks
 return link counts and the links of a spanning forest, never all pairs.
+
+Equal vectors are compared once and counted as often as they occur.  The number of
+reference points follows the square root of the largest label's rows, so
+there are as many more lists as rows and lists keep their length.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import isqrt, log
 
 import numpy as np
 import pandas as pd
@@ -23,6 +28,7 @@ LEAST_COSINE = 0.93
 PIVOTS, NEAREST, SHARED = 128, 4, 2
 SAMPLE = 4096
 BLOCK = 1000
+SLICE = 1000  # vectors compared with all reference points at a time
 
 
 def choose_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
@@ -35,11 +41,21 @@ def choose_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
     return sample[chosen]
 
 
+def index_size(rows: int, pivots: int = PIVOTS, nearest: int = NEAREST, sample: int = SAMPLE) -> tuple[int, int]:
+    """Reference points for labels of up to ``rows`` vectors, and how many of them describe
+    a vector: one more for every four times the least number of points, as near
+    vectors agree on fewer of their nearest points when these lie closer."""
+    points = max(pivots, min(isqrt(rows), sample))
+    return points, nearest + round(log(points / pivots, 4))
+
+
 def list_keys(vectors: np.ndarray, pivots: np.ndarray, nearest: int = NEAREST, shared: int = SHARED) -> np.ndarray:
     """The inverted lists of each vector: one for every ``shared`` of its ``nearest``
     reference points, sorted."""
     nearest = min(nearest, len(pivots))
-    order = np.sort(np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
+    order = np.concatenate([np.argpartition(-(vectors[i:i + SLICE] @ pivots.T), nearest - 1, axis=1)[:, :nearest]
+                            for i in range(0, len(vectors), SLICE)])
+    order.sort(axis=1)
     keys = [sum(order[:, c] * len(pivots) ** i for i, c in enumerate(cols))
             for cols in combinations(range(nearest), min(shared, nearest))]
     return np.sort(np.stack(keys, axis=1), axis=1).astype(np.int64)
@@ -66,7 +82,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     cosine of at least ``least``), ``component_id`` (smallest id that links reach,
     its own included) and ``kept``, whether that is its own id.
 
-    Reference points come from at most ``sample`` rows; every row is indexed.
+    ``pivots`` and ``nearest`` are the least numbers of reference points and of those
+    that describe a vector (see ``index_size``).  Reference points come from at most
+    ``sample`` rows; every row is indexed.
     Rows without label, and vectors that are null, empty, zero or hold a null or
     non-finite component, have no links.  Vectors of different length never link.
     """
@@ -77,7 +95,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                                       F.col(label_col).alias("label"), size.alias("size"),
                                       norm.alias("norm"), values.alias("values")))
     usable = F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf")) & ~F.isnan("norm")
-    units = rows.where(usable).select("row", "label", "size", F.transform("values", lambda x: x / F.col("norm")).alias("unit"))
+    same = ["label", "size", "values"]
+    distinct = materialize(rows.where(usable).groupBy(*same).agg(
+        F.min("row").alias("row"), F.count("*").alias("copies"), F.first("norm").alias("norm")))
+    units = distinct.select("row", "label", "size", "copies", F.transform("values", lambda x: x / F.col("norm")).alias("unit"))
+    most = distinct.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
+    pivots, nearest = index_size(most, pivots, nearest, sample)
     picked = units.orderBy(F.xxhash64("row")).limit(sample).select("size", "unit").toPandas()
     points = {int(n): choose_pivots(np.stack(part["unit"].to_numpy()), pivots) for n, part in picked.groupby("size")}
 
@@ -90,8 +113,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                 out[part.index] = pd.Series(list(found), index=part.index, dtype=object)
         return out
 
-    listed = materialize(units.withColumn("keys", keys_of("unit")).select(
-        "row", "label", "size", "unit", "keys", F.explode("keys").alias("key")))
+    listed = materialize(units.withColumn("keys", keys_of("unit"))).withColumn("key", F.explode("keys"))
     group = ["label", "size", "key"]
     lists = listed.groupBy(*group).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     # Each row goes to the meetings of its block with itself and with every other block.
@@ -99,7 +121,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     meetings = listed.join(lists.drop("count"), group).withColumn("block", block) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}) \
-        .select(*group, "first", "second", "block", "row", "unit", "keys")
+        .select(*group, "first", "second", "block", "row", "copies", "unit", "keys")
     places = [*group, "first", "second"]
 
     def links(frames):
@@ -115,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             yield from _meet(rest)
 
     def _meet(frame):
-        counted, joined = [], []
+        counted, weights, joined = [], [], []
         for (_, _, key, first, second), part in frame.groupby(places, sort=False):
             left, right = part[part["block"] == first], part[part["block"] == second]
             left = right if first == second else left
@@ -124,9 +146,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                 if len(i):
                     a, b = left["row"].to_numpy()[i], right["row"].to_numpy()[j]
                     counted.append(np.concatenate([a, b]))
+                    weights.append(np.concatenate([right["copies"].to_numpy()[j], left["copies"].to_numpy()[i]]))
                     joined.append(_forest(a, b))
         if counted:
-            row, count = np.unique(np.concatenate(counted), return_counts=True)
+            row, place = np.unique(np.concatenate(counted), return_inverse=True)
+            count = np.bincount(place, np.concatenate(weights)).astype(np.int64)
             yield pd.DataFrame({"a": row, "b": row, "n": count})
             pairs = np.concatenate(joined)
             yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "n": 0})
@@ -135,13 +159,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                 int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = materialize(meetings.repartition(tasks, *places).sortWithinPartitions(*places)
                         .mapInPandas(links, "a long, b long, n long"))
-    counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("n_links")).withColumnRenamed("a", "row")
-    groups = connected_components(found.where("a != b"), "a", "b").withColumnRenamed("node", "row")
-    known = rows.select("id", "row").join(counts, "row", "left").join(groups, "row", "left") \
-        .withColumn("component", F.coalesce("component", "row"))
+    counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("others")).withColumnRenamed("a", "first")
+    groups = connected_components(found.where("a != b"), "a", "b").withColumnRenamed("node", "first")
+    firsts = distinct.withColumnRenamed("row", "first").join(counts, "first", "left").join(groups, "first", "left") \
+        .select(*same, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component", "first").alias("component"))
+    known = rows.where(usable).join(firsts, same).select("id", "n_links", "component").unionByName(
+        rows.where(~F.coalesce(usable, F.lit(False))).select("id", F.lit(0).alias("n_links"), F.col("row").alias("component")))
     least_ids = known.groupBy("component").agg(F.min("id").alias("component_id"))
     return known.join(least_ids, "component").select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
+        F.col("id").alias(id_col), F.col("n_links").cast("long").alias("n_links"), "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
 
 
