@@ -33,7 +33,8 @@ def start_history_ingest(spark: SparkSession, log_path: str, history_path: str,
              .dropDuplicates(list(schemas.HISTORY_COLUMNS)))
     bad = log.where(parse_timestamp("snapshot_ts").isNull())
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    q_clean = (clean.writeStream.format("parquet").partitionBy("snapshot_ts")
+    # A snapshot's rows meet in one task, so a batch writes one file per snapshot, not one per task and snapshot.
+    q_clean = (clean.repartition("snapshot_ts").writeStream.format("parquet").partitionBy("snapshot_ts")
                .option("path", history_path)
                .option("checkpointLocation", f"{checkpoint_root}/history")
                .trigger(**trigger).start())

@@ -42,6 +42,16 @@ def test_history_ingest_resumes_and_dedupes(spark, data_dir):
     assert got == want
 
 
+def test_a_batch_writes_one_file_per_snapshot(spark, data_dir):
+    log = read_one(spark, f"{data_dir}/sf0.001", "closing_log")
+    stage, out = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="ingest-")
+    split_into_files(spark, log, stage, "closing_log", 2)
+    for q in history_stream.start_history_ingest(spark, f"{stage}/closing_log*", f"{out}/h", f"{out}/q", f"{out}/ck"):
+        q.awaitTermination()
+    history = history_stream.read_ingested_history(spark, f"{out}/h")
+    assert len(history.inputFiles()) == history.select("snapshot_ts").distinct().count()
+
+
 def test_first_premium_stream_equals_refresh(spark, data_dir):
     """Several micro-batches, a restart with more files,
     repeated rows: the maintained table equals a full rebuild."""
