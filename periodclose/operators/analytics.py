@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 from periodclose import config
 from periodclose.functions.text import ascii_fold
 from periodclose.functions.time import as_timestamp, elapsed_days
+from periodclose.operators.common import unbroadcast
 from periodclose.operators.periods import assign_arrival_period, with_periods
 
 # Relative rank accuracy of the approximate percentiles: 1 / 10,000 of the rows.
@@ -74,7 +75,7 @@ def premium_coverage(cohort: DataFrame, first_premium: DataFrame, proposals: Dat
 def premium_lags(first_premium_by_route: DataFrame, proposals: DataFrame) -> DataFrame:
     """(route, lag_days) of booked first premiums after the proposal's earliest arrival."""
     rows = (first_premium_by_route.where(F.col("booked_at").isNotNull())
-            .join(earliest_arrival(proposals), "proposal_id"))
+            .join(unbroadcast(earliest_arrival(proposals)), "proposal_id"))
     return rows.select("route", elapsed_days("arrived_at", "booked_at").alias("lag_days"))
 
 

@@ -13,3 +13,12 @@ BROADCAST_MAX_ROWS = 200_000
 def empty_like(df: DataFrame) -> DataFrame:
     """No rows, same schema; keeps the plan lazy."""
     return df.where(F.lit(False))
+
+
+def unbroadcast(df: DataFrame) -> DataFrame:
+    """``df`` to be joined by sorting, never copied whole to every task.
+
+    For tables that grow with the business.  Spark guesses sizes from compressed files, so
+    it would broadcast millions of rows, and every task of the join would hold them all.
+    """
+    return df.hint("merge")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from periodclose import config
 from periodclose.functions.text import ascii_fold
 from periodclose.functions.time import as_timestamp
-from periodclose.operators.common import empty_like
+from periodclose.operators.common import empty_like, unbroadcast
 from periodclose.operators.periods import lookback_start
 
 DATES = ("paid_at", "received_at", "booked_at")
@@ -34,35 +34,30 @@ def premium_cohort(proposals: DataFrame, cur: dt.date | None,
             .distinct())
 
 
-def contract_map(proposal_contracts: DataFrame, proposal_ids: DataFrame | None = None) -> DataFrame:
-    """Per proposal: ``map_rows``, its number of distinct map rows (a null
-    contract counts as a row), and ``contract_id``, meaningful when it is 1.
+def contract_map(proposal_contracts: DataFrame) -> DataFrame:
+    """Per proposal: ``ambiguous``, whether it has different map rows (a null contract
+    differs from any other), and ``contract_id``, meaningful when it has not.
 
-    With ``proposal_ids`` only those proposals are looked at, so ambiguous
-    rows of other proposals cause nothing.
+    The rows meet by proposal before they are grouped, so one sort serves the
+    grouping and a join by proposal that follows.
     """
-    pc = proposal_contracts.select("proposal_id", "contract_id")
-    if proposal_ids is not None:
-        pc = pc.join(proposal_ids.select("proposal_id"), "proposal_id", "left_semi")
-    # Distinct map rows first (a null contract is a row of its own), then one
-    # row per proposal; partial aggregation keeps a busy proposal off one task.
-    rows = pc.select("proposal_id", "contract_id").distinct()
-    return rows.groupBy("proposal_id").agg(
-        F.count(F.lit(1)).alias("map_rows"), F.min("contract_id").alias("contract_id"))
+    lowest, highest = F.min("contract_id"), F.max("contract_id")
+    some_null = (F.count("contract_id") > 0) & (F.count("contract_id") < F.count(F.lit(1)))
+    return (proposal_contracts.select("proposal_id", "contract_id").repartition("proposal_id")
+            .groupBy("proposal_id")
+            .agg(lowest.alias("contract_id"), (some_null | ~lowest.eqNullSafe(highest)).alias("ambiguous")))
 
 
 def look_up_contract(rows: DataFrame, proposal_contracts: DataFrame) -> DataFrame:
-    """``rows`` with ``contract_id`` and ``map_rows`` of their proposal (null
+    """``rows`` with ``contract_id`` and ``ambiguous`` of their proposal (null
     when the proposal has no map row); split it with ``split_by_contract``."""
-    return rows.join(contract_map(proposal_contracts, rows), "proposal_id", "left")
+    return rows.join(unbroadcast(contract_map(proposal_contracts)), "proposal_id", "left")
 
 
 def split_by_contract(looked_up: DataFrame, proposal_contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with their single contract, distinct map rows of ambiguously mapped proposals)."""
-    good = (looked_up.where(F.coalesce(F.col("map_rows"), F.lit(0)) <= 1)
-            .withColumn("contract_id", F.when(F.col("map_rows") == 1, F.col("contract_id")))
-            .drop("map_rows"))
-    ambiguous = looked_up.where(F.col("map_rows") >= 2).select("proposal_id")
+    good = looked_up.where(~F.coalesce("ambiguous", F.lit(False))).drop("ambiguous")
+    ambiguous = looked_up.where("ambiguous").select("proposal_id")
     map_rows = proposal_contracts.select("proposal_id", "contract_id").distinct()
     quarantine = map_rows.join(ambiguous, "proposal_id", "left_semi")
     return good, quarantine
@@ -120,9 +115,14 @@ def eligible_life_allocations(allocations: DataFrame, receipts: DataFrame) -> Da
         "receipt_type", "movement_code", "paid_at", "received_at")
 
 
+def earliest_dates(payments: DataFrame, *keys: str) -> DataFrame:
+    """Independent minimum paid, received and booked date per ``keys``."""
+    return payments.groupBy(*keys).agg(*[F.min(d).alias(d) for d in DATES])
+
+
 def nonlife_contract_minimums(ledger: DataFrame) -> DataFrame:
     """Independent minimum paid, received and booked date per contract."""
-    return ledger.groupBy("contract_id").agg(*[F.min(d).alias(d) for d in DATES])
+    return earliest_dates(ledger, "contract_id")
 
 
 def eligible_allocation_keys(allocations: DataFrame) -> DataFrame:
@@ -139,21 +139,16 @@ def eligible_receipt_minimums(receipts: DataFrame) -> DataFrame:
             .agg(F.min("paid_at").alias("paid_at"), F.min("received_at").alias("received_at")))
 
 
-def pair_minimums(allocation_keys: DataFrame, receipt_minimums: DataFrame) -> DataFrame:
-    """Per proposal over matched (allocation, receipt) pairs: minimum receipt paid
-    and received date and minimum allocation booking date."""
-    pairs = allocation_keys.join(receipt_minimums, "receipt_id")
-    return pairs.groupBy("proposal_id").agg(*[F.min(d).alias(d) for d in DATES])
+def life_payments(keys: DataFrame, allocations: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``keys`` (with ``proposal_id``) once for each eligible allocation of the proposal that
+    has an eligible receipt: the receipt's minimum paid and received date and the
+    allocation's booking date.
 
-
-def life_proposal_minimums(allocations: DataFrame, receipts: DataFrame,
-                           proposal_ids: DataFrame | None = None) -> DataFrame:
-    """Per proposal, over eligible allocation and receipt pairs: minimum receipt
-    paid and received date and minimum allocation booking date."""
-    alloc = eligible_allocation_keys(allocations)
-    if proposal_ids is not None:
-        alloc = alloc.join(proposal_ids.select("proposal_id"), "proposal_id", "left_semi")
-    return pair_minimums(alloc, eligible_receipt_minimums(receipts))
+    The keys pass through the joins themselves, so they are worked out once.  Repeated
+    keys repeat their payments, which changes no minimum.
+    """
+    return (keys.join(unbroadcast(eligible_allocation_keys(allocations)), "proposal_id")
+            .join(unbroadcast(eligible_receipt_minimums(receipts)), "receipt_id").select(*keys.columns, *DATES))
 
 
 def booked_payments(routing: DataFrame, ledger: DataFrame, allocations: DataFrame, receipts: DataFrame,
@@ -175,15 +170,14 @@ def first_nonlife_premium(routing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per non-life (proposal_id, contract_id) with a ledger payment: the contract's minimums."""
     keys = (routing.where((F.col("route") == "nonlife") & F.col("contract_id").isNotNull())
             .select("proposal_id", "contract_id").distinct())
-    return keys.join(nonlife_contract_minimums(ledger), "contract_id").select(
+    return keys.join(unbroadcast(nonlife_contract_minimums(ledger)), "contract_id").select(
         "proposal_id", "contract_id", *DATES)
 
 
 def first_life_premium(routing: DataFrame, allocations: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per life (proposal_id, contract_id) with an eligible payment; no contract is needed."""
-    keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id").distinct()
-    mins = life_proposal_minimums(allocations, receipts, keys)
-    return keys.join(mins, "proposal_id").select("proposal_id", "contract_id", *DATES)
+    keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id")
+    return earliest_dates(life_payments(keys, allocations, receipts), "proposal_id", "contract_id")
 
 
 def union_premiums(nonlife: DataFrame, life: DataFrame, with_route: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from periodclose import config
 from periodclose.functions.text import ascii_fold, channel_category
 from periodclose.operators.periods import current_period_value, with_periods
 from periodclose.operators.premiums import (
-    DATES, life_proposal_minimums, look_up_contract, nonlife_contract_minimums, split_by_contract,
+    DATES, earliest_dates, life_payments, look_up_contract, nonlife_contract_minimums, split_by_contract,
 )
 from periodclose.operators.proposals import in_closing_scope, proposals_since
 from periodclose.sources import storage
@@ -52,10 +52,8 @@ def first_premium_by_contract(scope: DataFrame, src: Sources,
     nonlife_contracts = (scope.where(pg.isNotNull() & (pg != life) & F.col("contract_id").isNotNull())
                          .select("contract_id").distinct())
     nonlife = nonlife_contracts.join(nonlife_contract_minimums(src.nonlife_ledger), "contract_id")
-    life_rows = scope.where(pg == life).select("proposal_id", "contract_id").distinct()
-    mins = life_proposal_minimums(src.life_allocations, src.life_receipts, life_rows)
-    life_by_contract = (life_rows.join(mins, "proposal_id").groupBy("contract_id")
-                        .agg(*[F.min(d).alias(d) for d in DATES]))
+    life_rows = scope.where(pg == life).select("proposal_id", "contract_id")
+    life_by_contract = earliest_dates(life_payments(life_rows, src.life_allocations, src.life_receipts), "contract_id")
     cols = ("contract_id",) + DATES
     return nonlife.select(*cols).unionByName(life_by_contract.select(*cols)).distinct()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from periodclose import schemas
 from periodclose.operators.periods import current_period_value
 from periodclose.operators.premiums import (
-    DATES, cohort_contracts, first_nonlife_premium, life_proposal_minimums, look_up_contract,
+    DATES, cohort_contracts, earliest_dates, first_nonlife_premium, life_payments, look_up_contract,
     premium_cohort, premiums_of_routing, product_routing, split_by_contract,
 )
 from periodclose.sources import storage
@@ -68,11 +68,9 @@ def premium_increment(routing: DataFrame, new_ledger: DataFrame, new_allocations
     and all allocations with the new receipts.
     """
     nonlife = first_nonlife_premium(routing, new_ledger).withColumn("route", F.lit("nonlife"))
-    keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id").distinct()
-    touched = (life_proposal_minimums(new_allocations, receipts, keys)
-               .unionByName(life_proposal_minimums(allocations, new_receipts, keys))
-               .groupBy("proposal_id").agg(*[F.min(d).alias(d) for d in DATES]))
-    life = keys.join(touched, "proposal_id").withColumn("route", F.lit("life"))
+    keys = routing.where(F.col("route") == "life").select("proposal_id", "contract_id")
+    touched = life_payments(keys, new_allocations, receipts).unionByName(life_payments(keys, allocations, new_receipts))
+    life = earliest_dates(touched, "proposal_id", "contract_id").withColumn("route", F.lit("life"))
     return nonlife.select(*STORED_COLUMNS).unionByName(life.select(*STORED_COLUMNS))
 
 

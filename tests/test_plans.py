@@ -65,3 +65,11 @@ def test_sql_period_functions_plan_as_hash_joins(spark, data_dir):
     text = plan_text(catalog.proposal_periods_sql(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     assert text.count("BroadcastHashJoin") >= 2
+
+
+@pytest.mark.parametrize("name, calendar_joins", [
+    ("premium_lag_by_route", 0)])
+def test_only_the_calendar_is_broadcast(spark, data_dir, name, calendar_joins):
+    """Proposals, contracts and payments grow: no task may hold one of them whole."""
+    text = plan_text(getattr(catalog, name)(spark, f"{data_dir}/sf0.001"))
+    assert text.count("BroadcastHashJoin") == calendar_joins
