@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from periodclose import config
 from periodclose.functions.text import ascii_fold, channel_category
 from periodclose.functions.time import as_timestamp, month_floor
+from periodclose.operators.common import unbroadcast
 from periodclose.operators.periods import (
     assign_arrival_period, assign_next_cutoff, current_period, lookback_start, proposal_periods,
 )
@@ -95,7 +96,7 @@ def commission_basis(members: DataFrame, first_premium: DataFrame) -> DataFrame:
         F.max(done).alias("processed"), F.max(~done).alias("pending"))
     paid = first_premium.where(F.col("booked_at").isNotNull()).select("proposal_id").distinct() \
         .withColumn("paid", F.lit(True))
-    return (per_proposal.join(paid, "proposal_id", "left").groupBy("channel_code")
+    return (per_proposal.join(unbroadcast(paid), "proposal_id", "left").groupBy("channel_code")
             .agg(F.count(F.lit(1)).alias("proposals"), F.count_if("processed").alias("processed"),
                  F.count_if(F.col("processed") & F.col("paid")).alias("processed_paid"),
                  F.count_if("pending").alias("pending"))
