@@ -63,7 +63,7 @@ def premium_coverage(cohort: DataFrame, first_premium: DataFrame, proposals: Dat
         "proposal_id", "arrival_period")
     booked = (first_premium.where(F.col("booked_at").isNotNull())
               .select("proposal_id").distinct().withColumn("_booked", F.lit(1)))
-    rows = cohort.join(arrival, "proposal_id", "left").join(booked, "proposal_id", "left")
+    rows = cohort.join(unbroadcast(arrival), "proposal_id", "left").join(unbroadcast(booked), "proposal_id", "left")
     # One row per (group, proposal) first, so a large group spreads over many tasks.
     per = rows.groupBy("product_group", "arrival_period", "proposal_id").agg(
         F.max(F.coalesce("_booked", F.lit(0))).alias("_booked"))

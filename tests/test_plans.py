@@ -68,7 +68,7 @@ def test_sql_period_functions_plan_as_hash_joins(spark, data_dir):
 
 
 @pytest.mark.parametrize("name, calendar_joins", [
-    ("premium_lag_by_route", 0), ("premium_lag_quantiles", 0), ("commission_basis", 2)])
+    ("premium_lag_by_route", 0), ("premium_lag_quantiles", 0), ("premium_coverage", 1), ("commission_basis", 2)])
 def test_only_the_calendar_is_broadcast(spark, data_dir, name, calendar_joins):
     """Proposals, contracts and payments grow: no task may hold one of them whole."""
     text = plan_text(getattr(catalog, name)(spark, f"{data_dir}/sf0.001"))
