@@ -10,6 +10,7 @@ from periodclose import config, schemas
 from periodclose.functions.numbers import strict_mean
 from periodclose.functions.text import ascii_fold, channel_category
 from periodclose.functions.time import as_timestamp, snapshot_hour
+from periodclose.operators.common import unbroadcast
 from periodclose.operators.periods import with_periods
 from periodclose.operators.proposals import in_closing_scope, snapshot_lookback
 from periodclose.sources.storage import materialize
@@ -31,7 +32,7 @@ def attach_first_premium(rows: DataFrame, first_premium: DataFrame) -> DataFrame
     """Left join by proposal: unpaid proposals keep null dates, several first
     premium rows give one row each."""
     fp = first_premium.select("proposal_id", *PREMIUM_DATES)
-    return rows.join(fp, "proposal_id", "left")
+    return rows.join(unbroadcast(fp), "proposal_id", "left")
 
 
 def _state_columns(snapshot_ts: Column) -> list[Column]:

@@ -32,8 +32,10 @@ def snapshot_sums(snapshot: DataFrame) -> DataFrame:
 
 def changed_proposals(before: DataFrame, after: DataFrame) -> DataFrame:
     """Ids of proposals whose rows differ between two extracts, for sources that do not name them."""
-    sides = before.distinct().withColumn("side", F.lit(-1)).unionByName(after.distinct().withColumn("side", F.lit(1)))
-    return sides.groupBy(*before.columns).agg(F.sum("side").alias("side")).where("side != 0").select("proposal_id").distinct()
+    # Whole rows are grouped once, repeats and all: a row found on one side only has changed.
+    sides = before.withColumn("after", F.lit(False)).unionByName(after.withColumn("after", F.lit(True)))
+    found = sides.groupBy(*before.columns).agg(F.min("after").alias("lowest"), F.max("after").alias("highest"))
+    return found.where("lowest = highest").select("proposal_id").distinct()
 
 
 def store_rollup(src: Sources, as_of, root: str, first_premium_root: str | None = None) -> str:

@@ -9,6 +9,7 @@ import pytest
 from periodclose.config import DEFAULT_AS_OF
 from periodclose.plans import catalog
 from periodclose.plans.contract_extract import contract_status
+from periodclose.plans.rollup_update import changed_proposals
 from periodclose.sources.tables import read_sources
 
 JOBS = ["first_premium_refresh", "period_snapshot", "snapshot_rollup", "closing_report",
@@ -73,3 +74,9 @@ def test_only_the_calendar_is_broadcast(spark, data_dir, name, calendar_joins):
     """Proposals, contracts and payments grow: no task may hold one of them whole."""
     text = plan_text(getattr(catalog, name)(spark, f"{data_dir}/sf0.001"))
     assert text.count("BroadcastHashJoin") == calendar_joins
+
+
+def test_changed_rows_are_grouped_once(spark, data_dir):
+    proposals = read_sources(spark, f"{data_dir}/sf0.001").proposals
+    text = plan_text(changed_proposals(proposals, proposals))
+    assert text.count("HashAggregate") == 4  # rows, then ids, each in two steps
